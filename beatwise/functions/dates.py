@@ -10,12 +10,12 @@ from beatwise.functions.validation import DAY_MONTH_YEAR_PATTERN
 
 def parse_day_month_year(c: Column) -> Column:
     """Date from exact ``DD/MM/YYYY`` text; null for other layouts or impossible dates."""
-    return F.when(c.rlike(DAY_MONTH_YEAR_PATTERN), F.try_to_date(c, F.lit("dd/MM/yyyy")))
+    return F.when(c.rlike(DAY_MONTH_YEAR_PATTERN), F.try_to_date(c, "dd/MM/yyyy"))
 
 
 def month_start(year_month: Column) -> Column:
     """First day of a ``YYYY-MM`` month, null when the text is not a month."""
-    return F.try_to_date(F.concat(year_month, F.lit("-01")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.concat(year_month, F.lit("-01")), "yyyy-MM-dd")
 
 
 def weekday_sunday_zero(d: Column) -> Column:
