@@ -18,8 +18,11 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatwise.session import checkpoint_dir
+
 
 def _save(df: DataFrame) -> DataFrame:
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
