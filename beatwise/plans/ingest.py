@@ -56,15 +56,16 @@ def row_digest(df: DataFrame) -> Column:
 def keep_latest(valid: DataFrame) -> DataFrame:
     """One row per non-empty key (latest ``loaded_at``), exact copies once for keyless rows.
 
-    Ties on ``loaded_at`` between different rows of one key are broken by the
-    row digest, so the choice is deterministic for a given input.
+    Ties on ``loaded_at`` between different rows of one key go to the larger
+    row digest, so the choice is deterministic for a given input and the
+    same as the streaming ingest's running maximum.
     """
     keyless = F.coalesce(F.col("crime_id"), F.lit("")) == ""
     digest = row_digest(valid)
     group = Window.partitionBy(
         F.col("crime_id"), F.col("fetch_month"), F.col("city"),
         F.when(keyless, digest),
-    ).orderBy(F.col("loaded_at").desc_nulls_last(), digest.asc())
+    ).orderBy(F.col("loaded_at").desc_nulls_last(), digest.desc())
     ranked = valid.withColumn("_pick", F.row_number().over(group))
     return ranked.filter(F.col("_pick") == 1).drop("_pick")
 

@@ -1,0 +1 @@
+"""Structured Streaming versions of the landing and upkeep jobs."""
