@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwise.functions.fingerprint import row_fingerprint
+
 
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Set columns where ``condition`` is true; expressions see the old row; null leaves rows alone."""
@@ -36,13 +38,13 @@ def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str], key
     Only rows where ``keyed`` holds take part in key matching. Rows without a
     key are added unless an identical row is already in the target, so
     applying the same batch twice changes nothing. Each side is one hash
-    shuffle: keyed rows on the key, keyless rows on a digest of the row.
+    shuffle: keyed rows on the key, keyless rows on a fingerprint of the row.
     The batch must hold each key at most once.
     """
     batch_keys = batch.filter(keyed).select(*keys)
     target_keyed = target.filter(keyed).join(batch_keys, on=list(keys), how="left_anti")
     target_rest = target.filter(~keyed)
-    digest = F.md5(F.to_json(F.struct(*[F.col(c) for c in target.columns])))
+    digest = row_fingerprint(target.columns)
     present = target_rest.select(digest.alias("_digest"))
     batch_rest = (batch.filter(~keyed).withColumn("_digest", digest)
                   .join(present, on="_digest", how="left_anti").drop("_digest"))

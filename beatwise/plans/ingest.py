@@ -9,7 +9,7 @@ the one loaded last. Rows with an empty ``crime_id`` (anti-social behaviour
 has no id) have no key and are all kept.
 
 Scale notes: the de-duplication is one hash shuffle on the key. Keyless rows
-are spread by a 128-bit digest of the whole row, so the hot keyless group
+are spread by a 128-bit fingerprint of the whole row, so the hot keyless group
 (a third of all rows may be anti-social behaviour in one city) is split
 across every task instead of landing in one. Only the digest, never the long
 ``context`` text, takes part in the ordering, and downstream reports that
@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from beatwise.functions.fingerprint import row_fingerprint
 from beatwise.functions.validation import coordinate_value, is_valid_coordinate, is_year_month
 from beatwise.sources import schemas
 from beatwise.sources.tables import new_location, read_incidents, write_parquet
@@ -49,8 +50,8 @@ def valid_rows(raw: DataFrame) -> DataFrame:
 
 
 def row_digest(df: DataFrame) -> Column:
-    """128-bit digest of the whole landed row; equal rows give equal digests."""
-    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in schemas.INCIDENT_COLUMNS]))))
+    """128-bit fingerprint of the whole landed row; equal rows give equal fingerprints."""
+    return row_fingerprint(schemas.INCIDENT_COLUMNS)
 
 
 def keep_latest(valid: DataFrame) -> DataFrame:

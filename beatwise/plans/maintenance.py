@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from beatwise.functions.fingerprint import row_fingerprint
 from beatwise.operators.changes import assign_serials, delete_where, replace_by_key, split_where, update_where
 from beatwise.plans import marts, reports
 from beatwise.plans.ingest import KEY, KEPT_INCIDENTS_CTE, kept_from_raw, load_kept_incidents
@@ -33,7 +34,7 @@ def _scratch(spark: SparkSession, prefix: str) -> str:
 
 
 def _row_digest(df: DataFrame):
-    return F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    return row_fingerprint(df.columns)
 
 
 # --- DataFrame functions -------------------------------------------------------------

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from beatwise.functions.fingerprint import row_fingerprint
 from beatwise.functions.validation import coordinate_value
 from beatwise.plans.ingest import rejection_reason
 from beatwise.session import checkpoint_dir
@@ -70,7 +71,7 @@ def read_latest(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
 
 
 def _digest(columns: list[str]) -> Column:
-    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in columns]))))
+    return row_fingerprint(columns)
 
 
 # --- the stream transformations --------------------------------------------------
