@@ -97,6 +97,9 @@ def duplicate_keys(kept: DataFrame) -> DataFrame:
 def run_ingest(spark: SparkSession, data_dir: str, output_root: str) -> dict[str, str]:
     """Land the incident table: write kept rows partitioned by month and the quarantine.
 
+    Within each month folder the files are sorted by city and crime id, so
+    reads for one city or one crime skip most row groups.
+
     Each run writes to fresh folders under ``output_root``; the load fails if
     any kept row repeats a non-empty key.
     """
@@ -104,7 +107,7 @@ def run_ingest(spark: SparkSession, data_dir: str, output_root: str) -> dict[str
     table_path = new_location(output_root, "incidents")
     quarantine_path = new_location(output_root, "incident-quarantine")
     write_parquet(quarantined_rows(raw), quarantine_path)
-    write_parquet(kept_from_raw(raw), table_path, partition_by=["month"])
+    write_parquet(kept_from_raw(raw), table_path, partition_by=["month"], sort_by=["city", "crime_id"])
     stored = spark.read.schema(schemas.INCIDENTS).parquet(table_path)
     if not duplicate_keys(stored).isEmpty():
         raise ValueError(f"kept incident table at {table_path} repeats a non-empty key")

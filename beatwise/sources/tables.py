@@ -46,12 +46,19 @@ def new_location(parent: str, prefix: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "errorifexists") -> str:
+                  mode: str = "errorifexists", sort_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to ``path`` and return the path.
 
     The default mode refuses to replace existing data, so a job can never
-    overwrite the location it reads from.
+    overwrite the location it reads from. ``sort_by`` clusters the rows of
+    each task's files by those columns (after the folder columns), so the
+    row-group min/max statistics are narrow and filters on them skip row
+    groups. The sort is per task: no extra shuffle, and no folder value is
+    forced into one task, so a month holding a large share of rows still
+    writes from every task.
     """
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
