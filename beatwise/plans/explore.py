@@ -266,6 +266,64 @@ def city_scorecard_report(kept: DataFrame) -> DataFrame:
                       "violent_pct", "flag", "dominant_category", "top_street")
 
 
+def street_hotspot_growth_report(kept: DataFrame, rises: int = 3) -> DataFrame:
+    """Streets whose incident count rose in each of their city's last ``rises`` months.
+
+    The window is the city's own last ``rises + 1`` calendar months ending at
+    the latest month the city has incidents in; a month with no incident on
+    the street counts zero, so a street new in the window can qualify. Rows
+    without a street name are not a street and are left out.
+
+    Plan: one partial/final count per (city, street, month); the city's last
+    month is a one-row-per-city aggregate of those counts joined back on city
+    (bounded by the number of cities, so Spark's size-checked broadcast takes
+    it); then one more partial/final aggregation per (city, street) spreads
+    the window's months into columns. No window function and no driver round
+    trip, and a street holding a large share of rows is reduced in every task
+    before its shuffle.
+    """
+    named = kept.filter(F.col("street_name").isNotNull())
+    per_month = (named.groupBy("city", "street_name", "month")
+                 .agg(F.count(F.lit(1)).alias("_n"))
+                 .withColumn("_day", month_start(F.col("month"))))
+    city_last = per_month.groupBy("city").agg(F.max("_day").alias("_last"))
+    back = F.months_between(F.col("_last"), F.col("_day")).cast("int")
+    recent = (per_month.join(city_last, "city").withColumn("_back", back)
+              .filter(F.col("_back").between(0, rises)))
+    oldest_first = list(range(rises, -1, -1))
+    counts = recent.groupBy("city", "street_name").agg(
+        F.max("_last").alias("_last"),
+        *[F.coalesce(F.sum(F.when(F.col("_back") == k, F.col("_n"))), F.lit(0)).cast("long").alias(f"_c{k}")
+          for k in oldest_first])
+    rising = F.lit(True)
+    for k in range(rises, 0, -1):
+        rising = rising & (F.col(f"_c{k - 1}") > F.col(f"_c{k}"))
+    return (counts.filter(rising)
+            .select("city", "street_name",
+                    F.date_format("_last", "yyyy-MM").alias("last_month"),
+                    F.concat_ws(", ", *[F.col(f"_c{k}").cast("string") for k in oldest_first])
+                    .alias("monthly_counts"),
+                    F.col(f"_c{rises}").alias("first_count"),
+                    F.col("_c0").alias("last_count"),
+                    (F.col("_c0") - F.col(f"_c{rises}")).alias("rise")))
+
+
+def category_outcome_mix_report(kept: DataFrame) -> DataFrame:
+    """Per category, each outcome status's count and share; the shares of a category sum to 100.
+
+    A missing outcome is its own status (null). The share is the unrounded
+    percentage, so the parts add up exactly (to floating-point precision)
+    rather than drifting through rounding. The window over a category runs
+    on the (category, status) counts only: one row per pair, never raw rows.
+    """
+    counts = kept.groupBy("category", "outcome_status").agg(F.count(F.lit(1)).alias("incident_count"))
+    category_total = F.sum("incident_count").over(Window.partitionBy("category"))
+    return counts.select(
+        "category", "outcome_status", "incident_count",
+        category_total.cast("long").alias("category_total"),
+        (F.col("incident_count") * F.lit(100.0) / category_total).alias("share_pct"))
+
+
 # --- (spark, data_dir) entry points --------------------------------------------------
 
 def _kept(spark, data_dir):
@@ -411,6 +469,16 @@ def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_scorecard_report(_kept(spark, data_dir))
 
 
+def street_hotspot_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streets rising in each of their city's last three months: early hotspot warnings."""
+    return street_hotspot_growth_report(_kept(spark, data_dir))
+
+
+def category_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each outcome status within each incident category."""
+    return category_outcome_mix_report(_kept(spark, data_dir))
+
+
 # --- DuckDB statements of the same analyses -----------------------------------------
 
 _K = marts.KEPT_INCIDENTS_CTE
@@ -547,3 +615,28 @@ SELECT city, fetch_month, first_loaded_at, last_loaded_at,
        CAST(date_diff('day', CAST(CAST(fetch_month || '-01' AS DATE) + INTERVAL 1 MONTH AS DATE),
                       CAST(first_loaded_at AS DATE)) AS BIGINT) AS days_after_month_end
 FROM r"""
+
+STREET_HOTSPOT_GROWTH_SQL = _K + """,
+pm AS (SELECT city, street_name, CAST(month || '-01' AS DATE) AS day, count(*) AS n
+       FROM kept WHERE street_name IS NOT NULL GROUP BY city, street_name, month),
+l AS (SELECT city, max(day) AS last_day FROM pm GROUP BY city),
+r AS (SELECT pm.city, street_name, n, last_day, date_diff('month', day, last_day) AS back
+      FROM pm JOIN l ON pm.city = l.city),
+c AS (SELECT city, street_name, max(last_day) AS last_day,
+             CAST(coalesce(sum(n) FILTER (WHERE back = 3), 0) AS BIGINT) AS c3,
+             CAST(coalesce(sum(n) FILTER (WHERE back = 2), 0) AS BIGINT) AS c2,
+             CAST(coalesce(sum(n) FILTER (WHERE back = 1), 0) AS BIGINT) AS c1,
+             CAST(coalesce(sum(n) FILTER (WHERE back = 0), 0) AS BIGINT) AS c0
+      FROM r WHERE back BETWEEN 0 AND 3 GROUP BY city, street_name)
+SELECT city, street_name, strftime(last_day, '%Y-%m') AS last_month,
+       concat_ws(', ', c3, c2, c1, c0) AS monthly_counts,
+       c3 AS first_count, c0 AS last_count, c0 - c3 AS rise
+FROM c WHERE c3 < c2 AND c2 < c1 AND c1 < c0"""
+
+CATEGORY_OUTCOME_MIX_SQL = _K + """,
+c AS (SELECT category, outcome_status, CAST(count(*) AS BIGINT) AS incident_count
+      FROM kept GROUP BY category, outcome_status)
+SELECT category, outcome_status, incident_count,
+       CAST(sum(incident_count) OVER (PARTITION BY category) AS BIGINT) AS category_total,
+       CAST(incident_count AS DOUBLE) * 100 / sum(incident_count) OVER (PARTITION BY category) AS share_pct
+FROM c"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from beatwise.functions.dates import month_start, parse_day_month_year
 from beatwise.functions.text import split_items
 from beatwise.operators.hierarchy import hierarchy_levels, subtree_totals
 from beatwise.plans.quality import distinct_messages
@@ -108,6 +109,29 @@ def unknown_officer_rows(officers: DataFrame, updates: DataFrame) -> DataFrame:
     return new_ids.select(*columns)
 
 
+def outcome_latency(updates: DataFrame) -> DataFrame:
+    """Per officer: messages with a valid outcome date, and the median, least and most days
+    from the first day of the incident's month to that outcome date.
+
+    Replayed copies of a message count once; messages with no officer, or
+    whose date text is not a valid ``DD/MM/YYYY`` date, are left out. The
+    median is exact: Spark's percentile keeps one counter per distinct day
+    value, so an officer with a third of all messages still needs only as
+    much memory as there are distinct delays (a few thousand at most), and
+    the counters are merged partially in every task before the shuffle.
+    """
+    dated = (distinct_messages(updates).filter(F.col("officer_id").isNotNull())
+             .select("officer_id",
+                     F.datediff(parse_day_month_year(F.col("outcome_date")), month_start(F.col("month")))
+                     .alias("delay_days"))
+             .filter(F.col("delay_days").isNotNull()))
+    return dated.groupBy("officer_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.median("delay_days").cast("double").alias("median_days"),
+        F.min("delay_days").cast("long").alias("min_days"),
+        F.max("delay_days").cast("long").alias("max_days"))
+
+
 # --- (spark, data_dir) entry points -------------------------------------------------
 
 def officer_hierarchy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +180,11 @@ def insert_unknown_officers(spark: SparkSession, data_dir: str) -> DataFrame:
     return officers.unionByName(unknown_officer_rows(officers, read_outcome_updates(spark, data_dir)))
 
 
+def officer_outcome_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the incident month each officer's recorded outcomes are dated."""
+    return outcome_latency(read_outcome_updates(spark, data_dir))
+
+
 _DEDUP = "(SELECT DISTINCT ON (update_id) * FROM outcome_updates)"
 
 OFFICER_HIERARCHY_LEVELS_SQL = """
@@ -221,3 +250,13 @@ SELECT DISTINCT u.officer_id, CAST(NULL AS BIGINT), 'Unknown', 'Unknown', CAST(N
        CAST(NULL AS VARCHAR), 'Constable', CAST(NULL AS VARCHAR), CAST(NULL AS DECIMAL(10,2)), CAST(NULL AS DATE), true
 FROM outcome_updates u
 WHERE u.officer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM officers o WHERE o.officer_id = u.officer_id)"""
+
+OFFICER_OUTCOME_LATENCY_SQL = f"""
+WITH d AS (SELECT officer_id,
+                  date_diff('day', CAST(try_strptime(month || '-01', '%Y-%m-%d') AS DATE),
+                            CASE WHEN regexp_full_match(outcome_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                                 THEN CAST(try_strptime(outcome_date, '%d/%m/%Y') AS DATE) END) AS delay_days
+           FROM {_DEDUP} WHERE officer_id IS NOT NULL)
+SELECT officer_id, CAST(count(*) AS BIGINT) AS messages, CAST(median(delay_days) AS DOUBLE) AS median_days,
+       CAST(min(delay_days) AS BIGINT) AS min_days, CAST(max(delay_days) AS BIGINT) AS max_days
+FROM d WHERE delay_days IS NOT NULL GROUP BY officer_id"""

@@ -31,6 +31,8 @@ CASES = [
     ("city_category_grid", explore.city_category_grid, explore.CITY_CATEGORY_GRID_SQL),
     ("street_name_parts", explore.street_name_parts, explore.STREET_NAME_PARTS_SQL),
     ("fetch_run_timing", explore.fetch_run_timing, explore.FETCH_RUN_TIMING_SQL),
+    ("street_hotspot_growth", explore.street_hotspot_growth, explore.STREET_HOTSPOT_GROWTH_SQL),
+    ("category_outcome_mix", explore.category_outcome_mix, explore.CATEGORY_OUTCOME_MIX_SQL),
 ]
 
 
@@ -47,3 +49,54 @@ RAW_CASES = [c for c in CASES if c[0] in ("monthly_load_totals", "street_name_pa
 @pytest.mark.parametrize("name,query,sql", RAW_CASES, ids=[c[0] for c in RAW_CASES])
 def test_matches_duckdb_odd(spark, odd_dir, name, query, sql):
     assert_matches(query(spark, odd_dir), odd_dir, sql)
+
+
+def _brute_force_growth(rows, rises=3):
+    """The growth rule by plain Python over (city, street, month) rows."""
+    def index(month):
+        year, mon = month.split("-")
+        return int(year) * 12 + int(mon) - 1
+    counts, last = {}, {}
+    for city, street, month in rows:
+        if street is None:
+            continue
+        counts[(city, street, index(month))] = counts.get((city, street, index(month)), 0) + 1
+        last[city] = max(last.get(city, -1), index(month))
+    out = set()
+    for city, street in {(c, s) for c, s, _ in counts}:
+        series = [counts.get((city, street, last[city] - k), 0) for k in range(rises, -1, -1)]
+        if all(a < b for a, b in zip(series, series[1:])):
+            out.add((city, street, ", ".join(map(str, series)), series[-1] - series[0]))
+    return out
+
+
+def test_street_hotspot_growth_matches_brute_force(spark):
+    # Made-up incidents: a steady riser, a street new in the window (rising from
+    # zero), a flat street, a street with a gap, a city whose data ends earlier,
+    # a year boundary and rows without a street name.
+    spec = [
+        ("A", "High St", {"2024-07": 1, "2024-08": 2, "2024-09": 3, "2024-10": 5}),
+        ("A", "New Rd", {"2024-08": 1, "2024-09": 2, "2024-10": 4}),
+        ("A", "Flat Ln", {"2024-07": 2, "2024-08": 2, "2024-09": 3, "2024-10": 4}),
+        ("A", "Gap Way", {"2024-07": 1, "2024-09": 2, "2024-10": 3}),
+        ("A", None, {"2024-07": 1, "2024-08": 2, "2024-09": 3, "2024-10": 4}),
+        ("B", "Old St", {"2023-11": 1, "2023-12": 2, "2024-01": 3, "2024-02": 4}),
+        ("B", "Late Rd", {"2024-02": 1}),
+        ("B", "Past Ave", {"2023-06": 1, "2023-07": 2, "2023-08": 3, "2023-09": 4}),
+    ]
+    rows = [(city, street, month) for city, street, months in spec for month, n in months.items()
+            for _ in range(n)]
+    kept = spark.createDataFrame(rows, "city string, street_name string, month string")
+    got = {(r.city, r.street_name, r.monthly_counts, r.rise)
+           for r in explore.street_hotspot_growth_report(kept).collect()}
+    assert got == _brute_force_growth(rows)
+    assert {g[1] for g in got} == {"High St", "New Rd", "Old St"}
+
+
+def test_category_outcome_shares_sum_to_100_on_odd_rows(spark, odd_dir):
+    mix = explore.category_outcome_mix(spark, odd_dir)
+    sums = mix.groupBy("category").agg(F.sum("share_pct").alias("s"), F.sum("incident_count").alias("n"),
+                                       F.max("category_total").alias("t")).collect()
+    assert sums
+    for row in sums:
+        assert abs(row.s - 100.0) < 1e-9 and row.n == row.t

@@ -25,6 +25,7 @@ CASES = [
     ("extract_force_dimension", officers.extract_force_dimension, officers.EXTRACT_FORCE_DIMENSION_SQL),
     ("dedupe_officers_keep_lowest", officers.dedupe_officers_keep_lowest, officers.DEDUPE_OFFICERS_KEEP_LOWEST_SQL),
     ("insert_unknown_officers", officers.insert_unknown_officers, officers.INSERT_UNKNOWN_OFFICERS_SQL),
+    ("officer_outcome_latency", officers.officer_outcome_latency, officers.OFFICER_OUTCOME_LATENCY_SQL),
 ]
 
 # incidents_without_updates reads kept rows; its result depends only on keys, so odd data is fine too.
