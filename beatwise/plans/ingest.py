@@ -60,6 +60,14 @@ def keep_latest(valid: DataFrame) -> DataFrame:
     Ties on ``loaded_at`` between different rows of one key go to the larger
     row digest, so the choice is deterministic for a given input and the
     same as the streaming ingest's running maximum.
+
+    The kept row is the first of its group in that order: the one with no
+    predecessor. Asking for "no predecessor" (``lag`` is null) rather than
+    ``row_number() == 1`` keeps the plan to one sort after the shuffle; a
+    row-number filter makes the optimizer add a map-side group limit, which
+    sorts every landed row before the shuffle only to drop the few copies
+    that happen to share a task (copies are a few percent of a fetch and
+    usually arrive in different files).
     """
     keyless = F.coalesce(F.col("crime_id"), F.lit("")) == ""
     digest = row_digest(valid)
@@ -67,8 +75,8 @@ def keep_latest(valid: DataFrame) -> DataFrame:
         F.col("crime_id"), F.col("fetch_month"), F.col("city"),
         F.when(keyless, digest),
     ).orderBy(F.col("loaded_at").desc_nulls_last(), digest.desc())
-    ranked = valid.withColumn("_pick", F.row_number().over(group))
-    return ranked.filter(F.col("_pick") == 1).drop("_pick")
+    ranked = valid.withColumn("_previous", F.lag(F.lit(1)).over(group))
+    return ranked.filter(F.col("_previous").isNull()).drop("_previous")
 
 
 def typed(df: DataFrame) -> DataFrame:
