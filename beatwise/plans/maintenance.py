@@ -179,15 +179,32 @@ def _commit_folder(spark: SparkSession, staging: str, final: str) -> None:
         raise OSError(f"could not move {staging} to {final}")
 
 
-def publish_reports(spark: SparkSession, kept: DataFrame, output_root: str) -> DataFrame:
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (never one named by a caller or the data)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def publish_reports(spark: SparkSession, kept: DataFrame, output_root: str,
+                    kept_is_stored: bool = False) -> DataFrame:
     """Build the summaries, then write each of the fourteen reports to its own folder.
 
-    Summaries are written (and read back) before any report runs. Each report
-    is written to a staging folder and renamed into place only when its write
-    has finished, so a failed report leaves no partial folder under its name.
-    Returns one row per report with its row count.
+    Unless ``kept_is_stored`` says ``kept`` already reads a stored table, the
+    kept rows are first written once to a working folder of this run, so the
+    de-duplication behind them runs once rather than once per summary and
+    per report that reads rows; the working copy is removed when every
+    report is in place. Summaries are written (and read back) before any
+    report runs. Each report is written to a staging folder and renamed into
+    place only when its write has finished, so a failed report leaves no
+    partial folder under its name. Returns one row per report with its row
+    count.
     """
     run = new_location(output_root, "reports")
+    working = None
+    if not kept_is_stored:
+        working = write_parquet(kept, os.path.join(run, "_kept"))
+        kept = spark.read.parquet(working)
     summaries = marts.write_summaries(kept, os.path.join(run, "_summaries"))
     inputs = {
         "kept": kept,
@@ -203,6 +220,8 @@ def publish_reports(spark: SparkSession, kept: DataFrame, output_root: str) -> D
         write_parquet(result, staging)
         _commit_folder(spark, staging, final)
         counts.append((name, final))
+    if working is not None:
+        _remove_own_folder(spark, working)
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("report"), F.col("row_count").cast("long"))
              for name, path in counts]

@@ -7,8 +7,10 @@
 "Unsolved" means the outcome is missing or exactly ``Under investigation``;
 it is a parameter so a team can change the definition in one place.
 
-All three are one partial/final hash aggregation each over the kept rows;
-their outputs are tiny (one row per group), so reports over them are cheap.
+Each is one partial/final hash aggregation over the kept rows; their
+outputs are tiny (one row per group), so reports over them are cheap. When
+stored together (:func:`write_summaries`) the rows are read once, into a
+street, category and month grain that all three are summed from.
 """
 
 from __future__ import annotations
@@ -60,9 +62,13 @@ def hotspots(kept: DataFrame, min_count: int = 5, limit: int | None = 100) -> Da
     plan as a per-partition top-k followed by a merge of at most ``limit``
     rows per task.
     """
-    groups = (kept.groupBy("city", "street_name", "category")
-              .agg(F.count(F.lit(1)).alias("incident_count"))
-              .filter(F.col("incident_count") >= min_count))
+    groups = kept.groupBy("city", "street_name", "category").agg(F.count(F.lit(1)).alias("incident_count"))
+    return top_hotspots(groups, min_count, limit)
+
+
+def top_hotspots(groups: DataFrame, min_count: int = 5, limit: int | None = 100) -> DataFrame:
+    """The largest of (city, street_name, category, incident_count) groups; see :func:`hotspots`."""
+    groups = groups.filter(F.col("incident_count") >= min_count)
     ordered = groups.orderBy(
         F.col("incident_count").desc(), F.col("city").asc_nulls_last(),
         F.col("street_name").asc_nulls_last(), F.col("category").asc_nulls_last())
@@ -84,12 +90,71 @@ def build_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots(load_kept_incidents(spark, data_dir))
 
 
+def street_category_month(kept: DataFrame, unsolved: Column | None = None) -> DataFrame:
+    """One row per (city, street_name, category, month): crime_count and unsolved_count.
+
+    The finest grain any summary needs. It is far smaller than the rows (a
+    street sees a handful of categories a month), and each of the three
+    summaries is a sum over it.
+    """
+    unsolved = default_unsolved() if unsolved is None else unsolved
+    return kept.groupBy("city", "street_name", "category", "month").agg(
+        F.count(F.lit(1)).alias("crime_count"),
+        F.count_if(unsolved).alias("unsolved_count"),
+    )
+
+
+def city_category_month_from_streets(streets: DataFrame) -> DataFrame:
+    """:func:`city_category_month`, summed from :func:`street_category_month` rows."""
+    grouped = streets.groupBy("city", "category", "month").agg(
+        F.sum("crime_count").cast("long").alias("crime_count"),
+        F.sum("unsolved_count").cast("long").alias("unsolved_count"),
+    )
+    return grouped.select(
+        "city", "category", "month", "crime_count", "unsolved_count",
+        exact_percent_decimal("unsolved_count", "crime_count", 4).alias("unsolved_pct"),
+    )
+
+
+def monthly_trend_from_summary(by_city: DataFrame) -> DataFrame:
+    """:func:`monthly_trend`, rolled up from the city, category and month summary.
+
+    That summary has one row per category, so counting its non-null
+    categories counts the distinct categories.
+    """
+    return by_city.groupBy("month", "city").agg(
+        F.sum("crime_count").cast("long").alias("total_crimes"),
+        F.count("category").alias("crime_types"),
+        F.sum("unsolved_count").cast("long").alias("unsolved"),
+    )
+
+
+def hotspots_from_streets(streets: DataFrame, min_count: int = 5, limit: int | None = 100) -> DataFrame:
+    """:func:`hotspots`, summed from :func:`street_category_month` rows."""
+    groups = streets.groupBy("city", "street_name", "category").agg(
+        F.sum("crime_count").cast("long").alias("incident_count"))
+    return top_hotspots(groups, min_count, limit)
+
+
 def write_summaries(kept: DataFrame, output_root: str) -> dict[str, str]:
-    """Write the three summaries to fresh folders and return their paths."""
+    """Write the three summaries to fresh folders and return their paths.
+
+    The kept rows are read once: they are reduced to the street, category and
+    month grain, which is stored, and the three summaries are sums over that
+    stored table (the monthly one over the stored city summary). So the
+    de-duplication behind ``kept`` runs once however many summaries there
+    are, and a lost executor recomputes from the stored grain, not the rows.
+    """
+    spark = kept.sparkSession
+    streets_path = write_parquet(street_category_month(kept), new_location(output_root, "street-category-month"))
+    streets = spark.read.parquet(streets_path)
+    by_city_path = write_parquet(city_category_month_from_streets(streets),
+                                 new_location(output_root, "city-category-month"))
+    by_city = spark.read.parquet(by_city_path)
     return {
-        "city_category_month": write_parquet(city_category_month(kept), new_location(output_root, "city-category-month")),
-        "monthly_trend": write_parquet(monthly_trend(kept), new_location(output_root, "monthly-trend")),
-        "hotspots": write_parquet(hotspots(kept), new_location(output_root, "hotspots")),
+        "city_category_month": by_city_path,
+        "monthly_trend": write_parquet(monthly_trend_from_summary(by_city), new_location(output_root, "monthly-trend")),
+        "hotspots": write_parquet(hotspots_from_streets(streets), new_location(output_root, "hotspots")),
     }
 
 

@@ -88,3 +88,17 @@ def test_archive_table_moves_and_empties_staging(spark, sf0001, scratch):
     assert archived.filter(F.col("month") >= "2024-07").count() == 0
     assert spark.table("upkeep.staging_incidents").count() == 0
     assert spark.table("upkeep.staging_incidents").schema == kept.schema
+
+
+def test_stored_summaries_equal_direct_ones_on_odd_rows(spark, odd_dir, scratch):
+    from beatwise.plans import marts
+    kept = load_kept_incidents(spark, odd_dir)
+    paths = marts.write_summaries(kept, scratch)
+    direct = {"city_category_month": marts.city_category_month(kept),
+              "monthly_trend": marts.monthly_trend(kept),
+              "hotspots": marts.hotspots(kept)}
+    for name, expected in direct.items():
+        stored = spark.read.parquet(paths[name])
+        assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in expected.schema], name
+        assert stored.count() == expected.count() > 0, name
+        assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0, name
