@@ -324,6 +324,35 @@ def category_outcome_mix_report(kept: DataFrame) -> DataFrame:
         (F.col("incident_count") * F.lit(100.0) / category_total).alias("share_pct"))
 
 
+def region_resolution_report(kept: DataFrame, forces: DataFrame) -> DataFrame:
+    """Per force region: cities, forces, incidents, unsolved count and rate, and
+    incidents per 1000 residents.
+
+    Incidents are first reduced to one row per city, so only that small table
+    meets the force table (one force per city, as :func:`forces_by_city`
+    picks it). Cities with no force fall in a null region, so the regions'
+    totals add up to all kept incidents. The per-1000 figure uses only cities
+    whose force states a population; it is null when none does.
+    """
+    per_city = kept.groupBy("city").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count_if(marts.default_unsolved()).alias("unsolved"))
+    dim = forces_by_city(forces).select("city", "force_code", "region_name", "population")
+    joined = per_city.join(dim, on="city", how="left")
+    known = F.col("population").isNotNull()
+    regions = joined.groupBy("region_name").agg(
+        F.count(F.lit(1)).alias("cities"),
+        F.count("force_code").alias("forces"),
+        F.sum("incidents").cast("long").alias("incidents"),
+        F.sum("unsolved").cast("long").alias("unsolved"),
+        F.sum(F.when(known, F.col("incidents"))).alias("_counted"),
+        F.sum("population").alias("_residents"))
+    return regions.select(
+        "region_name", "cities", "forces", "incidents", "unsolved",
+        exact_percent(F.col("unsolved"), F.col("incidents")).alias("unsolved_rate"),
+        (F.col("_counted") * F.lit(1000.0) / F.col("_residents")).alias("incidents_per_1000"))
+
+
 # --- (spark, data_dir) entry points --------------------------------------------------
 
 def _kept(spark, data_dir):
@@ -479,6 +508,11 @@ def category_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_outcome_mix_report(_kept(spark, data_dir))
 
 
+def region_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents, unsolved rate and incidents per 1000 residents per force region."""
+    return region_resolution_report(_kept(spark, data_dir), read_forces(spark, data_dir))
+
+
 # --- DuckDB statements of the same analyses -----------------------------------------
 
 _K = marts.KEPT_INCIDENTS_CTE
@@ -640,3 +674,18 @@ SELECT category, outcome_status, incident_count,
        CAST(sum(incident_count) OVER (PARTITION BY category) AS BIGINT) AS category_total,
        CAST(incident_count AS DOUBLE) * 100 / sum(incident_count) OVER (PARTITION BY category) AS share_pct
 FROM c"""
+
+REGION_RESOLUTION_SQL = _K + f""",
+pc AS (SELECT city, count(*) AS incidents,
+              count(*) FILTER (WHERE outcome_status IS NULL OR outcome_status = 'Under investigation') AS unsolved
+       FROM kept GROUP BY city),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY force_code) AS rn
+                     FROM forces WHERE city IS NOT NULL) WHERE rn = 1),
+j AS (SELECT pc.*, f.force_code, f.region_name, f.population FROM pc LEFT JOIN f ON pc.city = f.city),
+r AS (SELECT region_name, CAST(count(*) AS BIGINT) AS cities, CAST(count(force_code) AS BIGINT) AS forces,
+             CAST(sum(incidents) AS BIGINT) AS incidents, CAST(sum(unsolved) AS BIGINT) AS unsolved,
+             sum(incidents) FILTER (WHERE population IS NOT NULL) AS counted, sum(population) AS residents
+      FROM j GROUP BY region_name)
+SELECT region_name, cities, forces, incidents, unsolved, {_pct('unsolved', 'incidents')} AS unsolved_rate,
+       CAST(counted AS DOUBLE) * 1000 / residents AS incidents_per_1000
+FROM r"""

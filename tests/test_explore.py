@@ -33,6 +33,7 @@ CASES = [
     ("fetch_run_timing", explore.fetch_run_timing, explore.FETCH_RUN_TIMING_SQL),
     ("street_hotspot_growth", explore.street_hotspot_growth, explore.STREET_HOTSPOT_GROWTH_SQL),
     ("category_outcome_mix", explore.category_outcome_mix, explore.CATEGORY_OUTCOME_MIX_SQL),
+    ("region_resolution", explore.region_resolution, explore.REGION_RESOLUTION_SQL),
 ]
 
 
@@ -100,3 +101,10 @@ def test_category_outcome_shares_sum_to_100_on_odd_rows(spark, odd_dir):
     assert sums
     for row in sums:
         assert abs(row.s - 100.0) < 1e-9 and row.n == row.t
+
+
+def test_region_totals_cover_every_kept_incident_on_odd_rows(spark, odd_dir):
+    from beatwise.plans.ingest import load_kept_incidents
+    regions = explore.region_resolution(spark, odd_dir)
+    total = regions.agg(F.sum("incidents")).first()[0]
+    assert total == load_kept_incidents(spark, odd_dir).count() > 0
