@@ -197,16 +197,17 @@ def force_coverage_report(kept: DataFrame, forces: DataFrame) -> DataFrame:
 def city_category_grid_report(kept: DataFrame) -> DataFrame:
     """Every (city, category) pair of the distinct cities and non-null categories, 0 where absent.
 
-    The grid is the product of two small dimensions: the distinct categories
-    are gathered into one array row (bounded by the number of categories) and
-    each city's row explodes it, so no data-sized product is formed.
+    The distinct categories are gathered into one array (bounded by the
+    number of categories, not by the rows) as a scalar subquery that Spark
+    evaluates once; each distinct city's row explodes it. No join of the two
+    dimensions is planned, and the counts per pair come from one partial/final
+    aggregation that every other step reads.
     """
     pairs = kept.groupBy("city", "category").agg(F.count(F.lit(1)).alias("incident_count"))
-    categories = pairs.filter(F.col("category").isNotNull()).agg(
-        F.collect_set("category").alias("all_categories"))
+    all_categories = (pairs.filter(F.col("category").isNotNull())
+                      .agg(F.array_sort(F.collect_set("category"))).scalar())
     cities = pairs.select(F.col("city").alias("grid_city")).distinct()
-    grid = (cities.crossJoin(categories)
-            .select("grid_city", F.explode("all_categories").alias("grid_category")))
+    grid = cities.select("grid_city", F.explode(all_categories).alias("grid_category"))
     matched = grid.join(pairs, on=[grid["grid_city"].eqNullSafe(pairs["city"]),
                                    grid["grid_category"] == pairs["category"]], how="left")
     return matched.select(F.col("grid_city").alias("city"), F.col("grid_category").alias("category"),
