@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beatwise.functions.dates import (
     calendar_age, display_day_mon_year, month_start, parse_day_month_year, weekday_sunday_zero,
 )
+from beatwise.operators.sequences import consecutive_step_counts
 from beatwise.plans.ingest import KEPT_INCIDENTS_CTE, load_kept_incidents
 from beatwise.plans.quality import distinct_messages
 from beatwise.sources import schemas
@@ -103,6 +104,21 @@ def run_apply_outcome_updates(spark: SparkSession, data_dir: str, output_root: s
     return {"table": table, "unmatched": unmatched}
 
 
+def status_transitions(messages: DataFrame) -> DataFrame:
+    """How often each outcome status follows another between consecutive messages of one crime.
+
+    Messages of a crime are taken in recording order (``recorded_at``, then
+    ``update_id``); replayed copies count once. A crime's first message has
+    no earlier status and starts no step. The ordering is range-partitioned
+    rather than grouped by crime, so a crime with a large share of all
+    messages is spread over many tasks (see :mod:`beatwise.operators.sequences`).
+    """
+    steps = consecutive_step_counts(distinct_messages(messages), "crime_id", ["recorded_at", "update_id"],
+                                    "outcome_status")
+    return steps.select(F.col("prev_value").alias("from_status"), F.col("value").alias("to_status"),
+                        F.col("steps").alias("transitions"))
+
+
 # --- (spark, data_dir) entry points ------------------------------------------------
 
 def _messages(spark, data_dir):
@@ -139,6 +155,11 @@ def apply_outcome_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_updates(load_kept_incidents(spark, data_dir), _messages(spark, data_dir))
 
 
+def outcome_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each status-to-status step in the outcome message history of crimes."""
+    return status_transitions(read_outcome_updates(spark, data_dir))
+
+
 _DEDUP = "(SELECT DISTINCT ON (update_id) * FROM outcome_updates)"
 _DAY = ("CASE WHEN regexp_full_match(outcome_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
         "THEN CAST(try_strptime(outcome_date, '%d/%m/%Y') AS DATE) END")
@@ -189,3 +210,12 @@ SELECT crime_id, fetch_month, city, category, location_type, latitude, longitude
             THEN CAST(try_strptime(dt, '%d/%m/%Y') AS DATE) END AS outcome_date,
        CASE WHEN newer THEN rec END AS outcome_recorded_at
 FROM j"""
+
+OUTCOME_STATUS_TRANSITIONS_SQL = f"""
+WITH m AS (SELECT crime_id, recorded_at, update_id, outcome_status FROM {_DEDUP}),
+s AS (SELECT crime_id, outcome_status AS to_status,
+             lag(crime_id) OVER (ORDER BY crime_id, recorded_at, update_id) AS prev_crime,
+             lag(outcome_status) OVER (ORDER BY crime_id, recorded_at, update_id) AS from_status
+      FROM m)
+SELECT from_status, to_status, CAST(count(*) AS BIGINT) AS transitions
+FROM s WHERE prev_crime = crime_id GROUP BY from_status, to_status"""

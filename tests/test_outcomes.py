@@ -16,7 +16,9 @@ CASES = [
     ("parse_outcome_dates", outcomes.parse_outcome_dates, outcomes.PARSE_OUTCOME_DATES_SQL),
     ("outcome_delay_age", outcomes.outcome_delay_age, outcomes.OUTCOME_DELAY_AGE_SQL),
     ("apply_outcome_updates", outcomes.apply_outcome_updates, outcomes.APPLY_OUTCOME_UPDATES_SQL),
+    ("outcome_status_transitions", outcomes.outcome_status_transitions, outcomes.OUTCOME_STATUS_TRANSITIONS_SQL),
 ]
+ODD_CASES = [c for c in CASES if c[0] != "apply_outcome_updates"]
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
@@ -24,7 +26,7 @@ def test_matches_duckdb_sf001(spark, sf001, name, query, sql):
     assert_matches(query(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name,query,sql", CASES[:5], ids=[c[0] for c in CASES[:5]])
+@pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_matches_duckdb_odd(spark, odd_dir, name, query, sql):
     assert_matches(query(spark, odd_dir), odd_dir, sql)
 
