@@ -19,7 +19,7 @@ from beatwise.functions.numeric import exact_percent
 from beatwise.functions.text import capitalise_words, collapse_spaces
 from beatwise.functions.validation import is_year_month
 from beatwise.operators.patterns import (
-    count_label, dominant_by, keep_frequent_groups, ordered_join, period_change,
+    conditional_counts, count_label, dominant_by, keep_frequent_groups, ordered_join, period_change,
     running_total, top_n_per_group,
 )
 from beatwise.plans import marts, reports
@@ -354,6 +354,30 @@ def region_resolution_report(kept: DataFrame, forces: DataFrame) -> DataFrame:
         (F.col("_counted") * F.lit(1000.0) / F.col("_residents")).alias("incidents_per_1000"))
 
 
+# The location types a landed incident can carry: recorded by the local force,
+# or by the British Transport Police on the rail network.
+LOCAL_FORCE = "Force"
+TRANSPORT_POLICE = "BTP"
+
+
+def location_type_split_report(kept: DataFrame) -> DataFrame:
+    """Per city and month: incidents, how many the local force and the transport
+    police recorded, how many carry another or no location type, and the
+    transport share.
+
+    One partial/final aggregation with a conditional count per type; the four
+    counts add up to the total, and the share is of all the month's incidents.
+    """
+    location = F.col("location_type")
+    counts = conditional_counts(kept, ["city", "month"], "incidents", {
+        "force_incidents": location == LOCAL_FORCE,
+        "transport_incidents": location == TRANSPORT_POLICE,
+        "other_incidents": location.isNotNull() & ~location.isin(LOCAL_FORCE, TRANSPORT_POLICE),
+        "untyped_incidents": location.isNull(),
+    })
+    return counts.withColumn("transport_pct", exact_percent(F.col("transport_incidents"), F.col("incidents")))
+
+
 # --- (spark, data_dir) entry points --------------------------------------------------
 
 def _kept(spark, data_dir):
@@ -514,6 +538,11 @@ def region_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_resolution_report(_kept(spark, data_dir), read_forces(spark, data_dir))
 
 
+def location_type_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local force and transport police shares of each city's monthly incidents."""
+    return location_type_split_report(_kept(spark, data_dir))
+
+
 # --- DuckDB statements of the same analyses -----------------------------------------
 
 _K = marts.KEPT_INCIDENTS_CTE
@@ -690,3 +719,12 @@ r AS (SELECT region_name, CAST(count(*) AS BIGINT) AS cities, CAST(count(force_c
 SELECT region_name, cities, forces, incidents, unsolved, {_pct('unsolved', 'incidents')} AS unsolved_rate,
        CAST(counted AS DOUBLE) * 1000 / residents AS incidents_per_1000
 FROM r"""
+
+LOCATION_TYPE_SPLIT_SQL = _K + f""",
+c AS (SELECT city, month, CAST(count(*) AS BIGINT) AS incidents,
+             CAST(count(*) FILTER (WHERE location_type = 'Force') AS BIGINT) AS force_incidents,
+             CAST(count(*) FILTER (WHERE location_type = 'BTP') AS BIGINT) AS transport_incidents,
+             CAST(count(*) FILTER (WHERE location_type NOT IN ('Force', 'BTP')) AS BIGINT) AS other_incidents,
+             CAST(count(*) FILTER (WHERE location_type IS NULL) AS BIGINT) AS untyped_incidents
+      FROM kept GROUP BY city, month)
+SELECT *, {_pct('transport_incidents', 'incidents')} AS transport_pct FROM c"""

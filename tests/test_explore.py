@@ -34,6 +34,7 @@ CASES = [
     ("street_hotspot_growth", explore.street_hotspot_growth, explore.STREET_HOTSPOT_GROWTH_SQL),
     ("category_outcome_mix", explore.category_outcome_mix, explore.CATEGORY_OUTCOME_MIX_SQL),
     ("region_resolution", explore.region_resolution, explore.REGION_RESOLUTION_SQL),
+    ("location_type_split", explore.location_type_split, explore.LOCATION_TYPE_SPLIT_SQL),
 ]
 
 
@@ -108,3 +109,11 @@ def test_region_totals_cover_every_kept_incident_on_odd_rows(spark, odd_dir):
     regions = explore.region_resolution(spark, odd_dir)
     total = regions.agg(F.sum("incidents")).first()[0]
     assert total == load_kept_incidents(spark, odd_dir).count() > 0
+
+
+def test_location_types_add_up_on_odd_rows(spark, odd_dir):
+    split = explore.location_type_split(spark, odd_dir)
+    parts = (F.col("force_incidents") + F.col("transport_incidents") + F.col("other_incidents")
+             + F.col("untyped_incidents"))
+    assert split.count() > 0
+    assert split.filter(parts != F.col("incidents")).count() == 0
