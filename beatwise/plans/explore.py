@@ -378,6 +378,29 @@ def location_type_split_report(kept: DataFrame) -> DataFrame:
     return counts.withColumn("transport_pct", exact_percent(F.col("transport_incidents"), F.col("incidents")))
 
 
+def persistent_street_categories_report(kept: DataFrame, min_months: int = 4) -> DataFrame:
+    """Runs of at least ``min_months`` consecutive calendar months in which a street
+    had incidents of one category: standing problem locations.
+
+    Rows without a street name or category are left out. Counts are reduced
+    to one row per (city, street, category, month) first, so the window that
+    numbers a group's months holds at most one row per month of data however
+    many incidents the street has; a run is the months whose month number
+    minus their position in the group is the same.
+    """
+    named = kept.filter(F.col("street_name").isNotNull() & F.col("category").isNotNull())
+    monthly = (named.groupBy("city", "street_name", "category", "month")
+               .agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_day", month_start(F.col("month"))))
+    month_number = F.year("_day") * 12 + F.month("_day")
+    in_group = Window.partitionBy("city", "street_name", "category").orderBy("_day")
+    runs = monthly.withColumn("_run", month_number - F.row_number().over(in_group))
+    grouped = runs.groupBy("city", "street_name", "category", "_run").agg(
+        F.min("month").alias("run_start"), F.max("month").alias("run_end"),
+        F.count(F.lit(1)).alias("run_months"), F.sum("_n").cast("long").alias("run_incidents"))
+    return grouped.filter(F.col("run_months") >= min_months).drop("_run")
+
+
 # --- (spark, data_dir) entry points --------------------------------------------------
 
 def _kept(spark, data_dir):
@@ -543,6 +566,11 @@ def location_type_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return location_type_split_report(_kept(spark, data_dir))
 
 
+def persistent_street_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street and category pairs with incidents in four or more consecutive months."""
+    return persistent_street_categories_report(_kept(spark, data_dir))
+
+
 # --- DuckDB statements of the same analyses -----------------------------------------
 
 _K = marts.KEPT_INCIDENTS_CTE
@@ -728,3 +756,13 @@ c AS (SELECT city, month, CAST(count(*) AS BIGINT) AS incidents,
              CAST(count(*) FILTER (WHERE location_type IS NULL) AS BIGINT) AS untyped_incidents
       FROM kept GROUP BY city, month)
 SELECT *, {_pct('transport_incidents', 'incidents')} AS transport_pct FROM c"""
+
+PERSISTENT_STREET_CATEGORIES_SQL = _K + """,
+m AS (SELECT city, street_name, category, month, count(*) AS n,
+             CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS mn
+      FROM kept WHERE street_name IS NOT NULL AND category IS NOT NULL
+      GROUP BY city, street_name, category, month),
+r AS (SELECT *, mn - row_number() OVER (PARTITION BY city, street_name, category ORDER BY mn) AS grp FROM m)
+SELECT city, street_name, category, min(month) AS run_start, max(month) AS run_end,
+       CAST(count(*) AS BIGINT) AS run_months, CAST(sum(n) AS BIGINT) AS run_incidents
+FROM r GROUP BY city, street_name, category, grp HAVING count(*) >= 4"""

@@ -35,6 +35,8 @@ CASES = [
     ("category_outcome_mix", explore.category_outcome_mix, explore.CATEGORY_OUTCOME_MIX_SQL),
     ("region_resolution", explore.region_resolution, explore.REGION_RESOLUTION_SQL),
     ("location_type_split", explore.location_type_split, explore.LOCATION_TYPE_SPLIT_SQL),
+    ("persistent_street_categories", explore.persistent_street_categories,
+     explore.PERSISTENT_STREET_CATEGORIES_SQL),
 ]
 
 
@@ -117,3 +119,20 @@ def test_location_types_add_up_on_odd_rows(spark, odd_dir):
              + F.col("untyped_incidents"))
     assert split.count() > 0
     assert split.filter(parts != F.col("incidents")).count() == 0
+
+
+def test_persistent_runs_on_made_up_rows(spark):
+    # Made-up incidents: a four-month run across a year end, a three-month run
+    # (too short), a gap that splits five months into two short runs, and rows
+    # without a street or category.
+    spec = [
+        ("A", "High St", "burglary", ["2023-11", "2023-12", "2024-01", "2024-02"]),
+        ("A", "High St", "drugs", ["2024-01", "2024-02", "2024-03"]),
+        ("A", "Mill Ln", "burglary", ["2024-01", "2024-02", "2024-04", "2024-05", "2024-06"]),
+        ("A", None, "burglary", ["2024-01", "2024-02", "2024-03", "2024-04"]),
+        ("A", "Mill Ln", None, ["2024-01", "2024-02", "2024-03", "2024-04"]),
+    ]
+    rows = [(c, st, cat, m) for c, st, cat, months in spec for m in months for _ in range(2)]
+    kept = spark.createDataFrame(rows, "city string, street_name string, category string, month string")
+    got = [tuple(r) for r in explore.persistent_street_categories_report(kept).collect()]
+    assert got == [("A", "High St", "burglary", "2023-11", "2024-02", 4, 8)]
