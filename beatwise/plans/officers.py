@@ -132,6 +132,33 @@ def outcome_latency(updates: DataFrame) -> DataFrame:
         F.max("delay_days").cast("long").alias("max_days"))
 
 
+def force_workload(officers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per force and recording month: messages, officers who recorded any, active
+    officers on the force, and messages per active officer.
+
+    Replayed copies count once. Messages are reduced to one row per officer
+    and month before they meet the officer table, and the active headcount is
+    one row per force, so no join sees raw messages. Messages whose officer is
+    missing from the officer table (or have none) fall in a null force, so the
+    forces' totals add up to all messages.
+    """
+    per_officer = (distinct_messages(updates)
+                   .groupBy("officer_id", F.date_format("recorded_at", "yyyy-MM").alias("recorded_month"))
+                   .agg(F.count(F.lit(1)).alias("_n")))
+    roster = officers.select("officer_id", "force_code")
+    with_force = per_officer.join(roster, on="officer_id", how="left")
+    per_force = with_force.groupBy("force_code", "recorded_month").agg(
+        F.sum("_n").cast("long").alias("messages"),
+        F.count_distinct("officer_id").alias("recording_officers"))
+    active = (officers.filter(F.col("is_active")).groupBy("force_code")
+              .agg(F.count(F.lit(1)).alias("active_officers")))
+    joined = per_force.join(active, per_force["force_code"].eqNullSafe(active["force_code"]), "left")
+    return joined.select(
+        per_force["force_code"], "recorded_month", "messages", "recording_officers",
+        F.coalesce(F.col("active_officers"), F.lit(0)).cast("long").alias("active_officers"),
+        (F.col("messages") / F.col("active_officers")).alias("messages_per_active_officer"))
+
+
 # --- (spark, data_dir) entry points -------------------------------------------------
 
 def officer_hierarchy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +212,11 @@ def officer_outcome_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_latency(read_outcome_updates(spark, data_dir))
 
 
+def force_officer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome messages per active officer, per force and month of recording."""
+    return force_workload(read_officers(spark, data_dir), read_outcome_updates(spark, data_dir))
+
+
 _DEDUP = "(SELECT DISTINCT ON (update_id) * FROM outcome_updates)"
 
 OFFICER_HIERARCHY_LEVELS_SQL = """
@@ -260,3 +292,16 @@ WITH d AS (SELECT officer_id,
 SELECT officer_id, CAST(count(*) AS BIGINT) AS messages, CAST(median(delay_days) AS DOUBLE) AS median_days,
        CAST(min(delay_days) AS BIGINT) AS min_days, CAST(max(delay_days) AS BIGINT) AS max_days
 FROM d WHERE delay_days IS NOT NULL GROUP BY officer_id"""
+
+FORCE_OFFICER_WORKLOAD_SQL = f"""
+WITH p AS (SELECT officer_id, strftime(recorded_at, '%Y-%m') AS recorded_month, count(*) AS n
+           FROM {_DEDUP} GROUP BY officer_id, recorded_month),
+w AS (SELECT o.force_code, p.recorded_month, CAST(sum(p.n) AS BIGINT) AS messages,
+             CAST(count(DISTINCT p.officer_id) AS BIGINT) AS recording_officers
+      FROM p LEFT JOIN officers o ON p.officer_id = o.officer_id
+      GROUP BY o.force_code, p.recorded_month),
+a AS (SELECT force_code, count(*) AS active_officers FROM officers WHERE is_active GROUP BY force_code)
+SELECT w.force_code, w.recorded_month, w.messages, w.recording_officers,
+       CAST(coalesce(a.active_officers, 0) AS BIGINT) AS active_officers,
+       CAST(w.messages AS DOUBLE) / a.active_officers AS messages_per_active_officer
+FROM w LEFT JOIN a ON w.force_code IS NOT DISTINCT FROM a.force_code"""

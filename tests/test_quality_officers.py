@@ -26,6 +26,7 @@ CASES = [
     ("dedupe_officers_keep_lowest", officers.dedupe_officers_keep_lowest, officers.DEDUPE_OFFICERS_KEEP_LOWEST_SQL),
     ("insert_unknown_officers", officers.insert_unknown_officers, officers.INSERT_UNKNOWN_OFFICERS_SQL),
     ("officer_outcome_latency", officers.officer_outcome_latency, officers.OFFICER_OUTCOME_LATENCY_SQL),
+    ("force_officer_workload", officers.force_officer_workload, officers.FORCE_OFFICER_WORKLOAD_SQL),
 ]
 
 # incidents_without_updates reads kept rows; its result depends only on keys, so odd data is fine too.
@@ -39,3 +40,10 @@ def test_matches_duckdb_sf001(spark, sf001, name, query, sql):
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb_odd(spark, odd_dir, name, query, sql):
     assert_matches(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_force_workload_covers_every_message_on_odd_rows(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from beatwise.sources.tables import read_outcome_updates
+    total = officers.force_officer_workload(spark, odd_dir).agg(F.sum("messages")).first()[0]
+    assert total == read_outcome_updates(spark, odd_dir).select("update_id").distinct().count() > 0
