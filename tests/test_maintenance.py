@@ -102,3 +102,17 @@ def test_stored_summaries_equal_direct_ones_on_odd_rows(spark, odd_dir, scratch)
         assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in expected.schema], name
         assert stored.count() == expected.count() > 0, name
         assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0, name
+
+
+def test_report_suite_removes_only_its_working_copy(spark, odd_dir, scratch):
+    from beatwise.plans import reports
+    kept = load_kept_incidents(spark, odd_dir)
+    first_root, second_root = os.path.join(scratch, "first"), os.path.join(scratch, "second")
+    counts = {r.report: r.row_count for r in maintenance.publish_reports(spark, kept, first_root).collect()}
+    (run,) = [os.path.join(first_root, d) for d in os.listdir(first_root)]
+    left = set(os.listdir(run))
+    assert "_kept" not in left and "_summaries" in left
+    assert set(reports.REPORTS) <= left and set(counts) == set(reports.REPORTS)
+    # A caller whose kept rows are already stored skips the working copy; the reports are the same.
+    again = maintenance.publish_reports(spark, kept, second_root, kept_is_stored=True)
+    assert {r.report: r.row_count for r in again.collect()} == counts
