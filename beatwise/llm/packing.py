@@ -24,7 +24,9 @@ from beatwise.session import checkpoint_dir
 SEQUENCE = 2048
 END_OF_DOCUMENT = 1
 #: Lengths are rounded up to multiples of this for planning; it bounds the padding and the size of the program.
-GRAIN = 8
+GRAIN = 16
+#: Patterns are priced until the plan is proven to be within this part of the best one.
+GAP = 0.002
 #: Pieces ranked in one task on average.
 RANKED = 50_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -109,7 +111,7 @@ def cutting_patterns(demand: dict[int, int], room: int) -> list[tuple[dict[int,
     for _ in range(20 * len(sizes) + 100):
         prices = np.linalg.solve(basis.T, np.ones(len(sizes)))
         pattern = _best_pattern(prices, sizes, room)
-        if prices @ pattern <= 1 + 1e-7:
+        if prices @ pattern <= 1 + GAP:
             break
         change = np.linalg.solve(basis, pattern)
         ratio = np.where(change > 1e-9, used / np.where(change > 1e-9, change, 1), np.inf)
