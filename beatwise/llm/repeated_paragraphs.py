@@ -8,79 +8,114 @@ the same. The first of each stays where it is; all later ones are cut out.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from beatwise.llm.components import connected_components
 from beatwise.llm.groups import jaccard_links, links_within
 from beatwise.llm.text_arrays import (
-    lower_ascii, min_hashes, mix, permutations, prefix_hash, row_shingle_sets, shingles, sorted_set, span_hash, text_slices, words,
+    BASE, grouped_min_hashes, lower_ascii, mix, packed_texts, permutations, prefix_hash, row_shingle_sets, shingles, span_hash,
+    text_slices, unpacked, words,
 )
 from beatwise.session import checkpoint_dir
 
 #: Shorter paragraphs, such as headings and licence lines, may repeat.
 LEAST_WORDS = 25
 PERCENT = 80
-#: Two paragraphs at 80% similarity meet in one of 12 bands of 3 with a probability of 0.9998.
-BANDS, ROWS = 12, 3
+#: Two paragraphs at 80% similarity meet in one of 8 bands of 2 with a probability of 0.9997.
+BANDS, ROWS = 8, 2
 PARAGRAPHS = "doc_id long, line int, key binary, bands array<long>"
 
 
 def _paragraph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     multipliers = permutations(BANDS * ROWS)
     for batch in batches:
-        doc_ids = batch.column("doc_id")
+        doc_ids = batch.column("doc_id").to_numpy()
         for first_row, data, offsets in text_slices(batch.column("text")):
             # Lines take the part of rows: each begins after a line break or where a text begins.
-            breaks = np.flatnonzero(data == 10) + 1
-            starts = np.union1d(offsets[:-1], breaks)
+            starts = np.union1d(offsets[:-1], np.flatnonzero(data == 10) + 1)
+            starts = starts[starts < len(data)]
+            if not len(starts):
+                continue
             owner = np.searchsorted(offsets, starts, side="right") - 1
             line = np.arange(len(starts)) - np.searchsorted(starts, offsets[owner])
             lowered = lower_ascii(data)
             begin, end, rows = words(lowered, np.append(starts, len(data)))
             word_hash = span_hash(prefix_hash(lowered), begin, end)
             hashes, first = shingles(word_hash, rows)
-            out: tuple[list, ...] = ([], [], [], [])
-            for i in np.flatnonzero(np.diff(rows) >= LEAST_WORDS).tolist():
-                least = min_hashes(sorted_set(hashes[first[i]:first[i + 1]]), multipliers).astype(np.uint64).reshape(BANDS, ROWS)
-                band = np.arange(BANDS, dtype=np.uint64)
-                for j in range(ROWS):
-                    band = mix(band * np.uint64(0x9E3779B97F4A7C15) + least[:, j] + np.uint64(1))
-                out[0].append(doc_ids[first_row + int(owner[i])].as_py())
-                out[1].append(int(line[i]))
-                out[2].append(hashlib.blake2b(word_hash[rows[i]:rows[i + 1]].tobytes(), digest_size=16).digest())
-                out[3].append(band.view(np.int64))
+            long = np.flatnonzero(np.diff(rows) >= LEAST_WORDS)
+            if not len(long):
+                continue
+            # Only the shingles of long enough lines count; each of those lines has some.
+            inside = np.repeat(np.diff(rows) >= LEAST_WORDS, np.diff(first))
+            counts = np.diff(first)[long]
+            least = grouped_min_hashes(hashes[inside], np.cumsum(counts) - counts, multipliers).astype(np.uint64)
+            bands = np.arange(BANDS, dtype=np.uint64)[None, :] + np.zeros((len(long), 1), np.uint64)
+            for j in range(ROWS):
+                bands = mix(bands * np.uint64(BASE) + least[:, j * BANDS:(j + 1) * BANDS] + np.uint64(1))
+            # 128 bits name a sequence of words.
+            order = np.arange(len(word_hash), dtype=np.uint64) - np.repeat(rows[:-1], np.diff(rows)).astype(np.uint64)
+            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(word_hash + order * np.uint64(m)))]) for m in (BASE, 0xD6E8FEB86659FD93)]
+            keys = np.stack([s[rows[long + 1]] - s[rows[long]] for s in sums], axis=1)
+            n = len(long)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.binary()), pa.array(out[3], pa.list_(pa.int64()))],
+                [pa.array(doc_ids[first_row + owner[long]]), pa.array(line[long].astype(np.int32)),
+                 pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(np.arange(0, 16 * n + 1, 16, dtype=np.int32)), pa.py_buffer(keys.tobytes())]),
+                 pa.ListArray.from_arrays(np.arange(0, BANDS * n + 1, BANDS, dtype=np.int32), pa.array(bands.ravel().view(np.int64)))],
                 ["doc_id", "line", "key", "bands"])
 
 
+def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingle sets of the wanted lines of each text."""
+    for batch in batches:
+        ids, lines = [], []
+        for text, wanted in zip(batch.column("text"), batch.column("lines")):
+            paragraphs = unpacked(text.as_py()).split(b"\n")
+            for w in wanted.as_py():
+                ids.append(w["id"])
+                lines.append(paragraphs[w["line"]] if w["line"] < len(paragraphs) else b"")
+        sets = [s.view(np.int64) for s in row_shingle_sets(pa.array(lines, pa.binary()))]
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+
+
+def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for text, removed in zip(batch.column("text"), batch.column("removed_lines")):
+            rest = unpacked(text.as_py()) if text.is_valid else None
+            if removed.is_valid:
+                gone = set(removed.as_py())
+                rest = b"\n".join(x for i, x in enumerate(rest.split(b"\n")) if i not in gone)
+            texts.append(rest)
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()).cast(pa.string()))
+
+
 def _first_places(found: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """(key, first): where the first paragraph of its kind stands, for each key that stands for more than one paragraph."""
-    place = F.struct("doc_id", "line")
     distinct = found.groupBy("key").agg(
-        F.min(place).alias("place"), F.min_by("bands", place).alias("bands"), F.count(F.lit(1)).alias("times"))
-    banded = distinct.select("key", "place", F.explode("bands").alias("band"))
+        F.min(F.struct("doc_id", "line")).alias("place"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("times"))
+    distinct = distinct.withColumn("id", F.xxhash64("key"))
+    banded = distinct.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
-    # Only paragraphs that meet another one get a number, so 64 bits are ample.
-    meeting = banded.join(shared, "band").select(F.xxhash64("key").alias("id"), "key", "place", "band").checkpoint()
+    meeting = banded.join(shared, "band").join(distinct.select("id", "key", "place"), "id")
+    meeting = meeting.select("id", "key", "place", "band").checkpoint()
 
-    wanted = meeting.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set(F.struct("place.line", "id")).alias("lines"))
-    texts = (
-        docs.select("doc_id", "text").join(wanted, "doc_id")
-        .select(F.split("text", "\n").alias("text"), F.explode("lines").alias("l"))
-        .select(F.col("l.id").alias("id"), F.get("text", F.col("l.line")).alias("paragraph"))
-        .groupBy("id").agg(F.first("paragraph").alias("paragraph"))
-    )
+    wanted = meeting.select("place", "id").distinct().groupBy(F.col("place.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("place.line", "id")).alias("lines"))
+    texts = docs.select("doc_id", "text").mapInArrow(packed_texts, "doc_id long, text binary").join(wanted, "doc_id")
+    # Rows that share a doc_id may name a line twice; either will do.
+    sets = texts.mapInArrow(_paragraph_sets, "id long, shingles array<long>").dropDuplicates(["id"])
 
     def similar(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return jaccard_links(list(row_shingle_sets(table["paragraph"])), percent)
+        column = table["shingles"].combine_chunks()
+        at = column.offsets.to_numpy()
+        values = column.values.to_numpy()
+        return jaccard_links([values[a:b] for a, b in zip(at[:-1], at[1:])], percent)
 
-    links = links_within(meeting.select("id", "band").join(texts, "id"), "band", "id", similar)
+    links = links_within(meeting.select("id", "band").join(sets, "id"), "band", "id", similar)
     near = connected_components(links)
     kinds = meeting.select("id", "key", "place").distinct().join(near, "id")
     firsts = kinds.groupBy("component").agg(F.min("place").alias("first"))
@@ -115,14 +150,15 @@ def cut_repeated_paragraphs(docs: DataFrame, percent: int = PERCENT) -> DataFram
     A column `n_chars` is brought up to date.
     """
     repeated = repeated_lines(docs, percent).select(F.col("doc_id").alias("_id"), F.col("lines").alias("removed_lines"))
-    joined = docs.join(repeated, docs["doc_id"] == F.col("_id"), "left").drop("_id")
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed_lines", i)), "\n")
-    cut = joined.withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(rest))
+    columns = docs.schema.fields
+    packed = T.StructType([T.StructField("text", T.BinaryType()) if f.name == "text" else f for f in columns])
+    joined = docs.mapInArrow(packed_texts, packed).join(repeated, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    cut = joined.mapInArrow(_without_lines, T.StructType([*columns, T.StructField("removed_lines", T.ArrayType(T.IntegerType()))]))
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the paragraphs that an earlier one has: doc_id, n_removed, removed_lines, text."""
-    cut = cut_repeated_paragraphs(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    cut = cut_repeated_paragraphs(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     lines = F.coalesce(F.array_sort("removed_lines"), F.array().cast("array<int>"))
     return cut.select("doc_id", F.size(lines).cast("long").alias("n_removed"), lines.alias("removed_lines"), "text")

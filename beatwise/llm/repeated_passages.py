@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from beatwise.llm.groups import whole_groups
-from beatwise.llm.text_arrays import prefix_hash, span_hash, text_slices
+from beatwise.llm.text_arrays import packed_texts, prefix_hash, span_hash, text_slices, unpacked
 from beatwise.session import checkpoint_dir
 
 LENGTH = 400
@@ -124,6 +124,20 @@ def _repeated_suffixes(length: int):
     return run
 
 
+def _wanted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the phrases that are still to be compared out of their texts."""
+    for batch in batches:
+        rows = []
+        for text, wanted in zip(batch.column("text"), batch.column("wanted")):
+            data = unpacked(text.as_py())
+            for w in wanted.as_py():
+                piece = data[w["at"]:w["at"] + w["size"]]
+                rows.extend((w["row"], w["trigger"], w["at"], w["slices"], i, piece) for i in range(w["slices"]))
+        columns = list(zip(*rows)) if rows else [()] * 6
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.binary())],
+                                         ["row", "trigger", "at", "slices", "slice", "text"])
+
+
 def _merged(spans: np.ndarray) -> np.ndarray:
     """Overlapping and touching spans joined, in order."""
     spans = spans[np.argsort(spans[:, 0], kind="stable")]
@@ -137,9 +151,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, removed, spans, rest = [], [], [], []
         for text, found in zip(batch.column("text"), batch.column("spans")):
-            data = (text.as_py() or "").encode()
+            data = unpacked(text.as_py())
             merged = np.zeros((0, 2), np.int64)
-            if found.is_valid:
+            if len(found):
                 merged = _merged(np.stack([v.to_numpy() for v in found.values.flatten()], axis=1))
             kept, at = [], 0
             for a, b in merged.tolist():
@@ -151,8 +165,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(len(data) - len(rest[-1]))
             spans.append(merged.tolist())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.list_(pa.list_(pa.int64()))),
-             pa.array(rest, pa.binary())], ["doc_id", "n_bytes", "n_removed", "spans", "rest"])
+            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.list_(pa.list_(pa.int64()))),
+             pa.array(rest, pa.binary())], ["id", "n_bytes", "n_removed", "spans", "rest"])
 
 
 def cut_repeated_passages(docs: DataFrame, length: int = LENGTH, trigger: int = TRIGGER) -> DataFrame:
@@ -170,8 +184,9 @@ def cut_repeated_passages(docs: DataFrame, length: int = LENGTH, trigger: int =
     """
     checkpoint_dir(docs.sparkSession)
     # Rows with equal ids are told apart by their texts; equal texts have equal spans.
-    keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("tie"), "text")
-    parsed = keyed.select("id", "tie", "text").mapInArrow(_parse_texts(length, trigger), f"id long, tie long, {PARSE}").checkpoint()
+    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("tie"), "text")
+    texts = keyed.mapInArrow(packed_texts, "id long, tie long, text binary")
+    parsed = keyed.mapInArrow(_parse_texts(length, trigger), f"id long, tie long, {PARSE}").checkpoint()
     parsed = parsed.withColumn("row", F.monotonically_increasing_id())
     occurrences = parsed.select("row", F.explode("phrases").alias("p")).select("row", "p.*")
     dictionary = occurrences.groupBy("trigger", "phrase").agg(
@@ -188,20 +203,18 @@ def cut_repeated_passages(docs: DataFrame, length: int = LENGTH, trigger: int =
         "row", "trigger", at.alias("at"), (count + length - 1).alias("size"), F.ceil(F.col("phrases") / COMPARED).alias("slices"))
     wanted = differing.groupBy("row").agg(F.collect_list(F.struct("trigger", "at", "size", "slices")).alias("wanted"))
     wanted = wanted.join(parsed.select("row", "id", "tie"), "row").groupBy("id", "tie").agg(
-        F.flatten(F.collect_list(F.transform("wanted", lambda w: F.struct(F.col("row").alias("row"), w.alias("w"))))).alias("wanted"))
-    pieces = (
-        keyed.select("id", "tie", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).join(wanted, ["id", "tie"])
-        .select("text", F.explode("wanted").alias("x"))
-        .select("x.row", "x.w.*", F.substring("text", (F.col("x.w.at") + 1).cast("int"), F.col("x.w.size").cast("int")).alias("text"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-    )
+        F.flatten(F.collect_list(F.transform("wanted", lambda w: F.struct(F.col("row").alias("row"), *[w[c].alias(c) for c in ("trigger", "at", "size", "slices")])))).alias("wanted"))
+    pieces = texts.join(wanted, ["id", "tie"]).mapInArrow(
+        _wanted_pieces, "row long, trigger long, at long, slices long, slice long, text binary")
     compared = pieces.repartition("trigger", "slice").sortWithinPartitions("trigger", "slice").mapInArrow(
         _repeated_suffixes(length), "row long, from long, to long")
 
     spans = settled.unionAll(compared).groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
-    spans = spans.join(parsed.select("row", "id", "tie"), "row").groupBy("id", "tie").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    return keyed.join(spans, ["id", "tie"], "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, spans array<array<bigint>>, rest binary")
+    # Every document has an entry here, so this join can share the shuffled texts of the one above.
+    spans = parsed.select("row", "id", "tie").join(spans, "row", "left").groupBy("id", "tie").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    cut = texts.join(spans, ["id", "tie"]).select("id", "text", "spans").mapInArrow(
+        _cut, "id long, n_bytes long, n_removed long, spans array<array<bigint>>, rest binary")
+    return cut.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "n_removed", "spans", "rest")
 
 
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,3 +138,28 @@ def min_hashes(values: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
         part = values[i:i + 4096]
         least = np.minimum(least, (part[None, :] * multipliers[:, None]).min(axis=1))
     return (least >> np.uint64(32)).astype(np.uint32)
+
+
+def packed(data: bytes) -> bytes:
+    """Bytes compressed, after their number."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unpacked(stored: bytes | None) -> bytes:
+    """The bytes that `packed` was given; null stands for none."""
+    if stored is None:
+        return b""
+    return pa.decompress(stored[8:], decompressed_size=int.from_bytes(stored[:8], "little"), codec="zstd", asbytes=True)
+
+
+def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with `text` as compressed bytes, since texts make up most of what is shuffled. Null stays null."""
+    for batch in batches:
+        texts = pa.array([packed(text.as_py().encode()) if text.is_valid else None for text in batch.column("text")], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+
+def grouped_min_hashes(values: np.ndarray, first: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """MinHash signatures, one row for each group of values that begins at `first`; no group may be empty."""
+    high = (values >> np.uint64(32)).astype(np.uint32)
+    return np.stack([np.minimum.reduceat(high * m, first) for m in (multipliers >> np.uint64(32)).astype(np.uint32) | np.uint32(1)], axis=1)
