@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def collapse_spaces(c: Column) -> Column:
-    """Trim surrounding white space and squeeze inner runs to one space."""
-    return F.trim(F.regexp_replace(c, r"\s+", " "))
+    """Trim surrounding white space and squeeze inner runs to one space; white space of any script counts."""
+    return F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
 
 
 def capitalise_words(c: Column) -> Column:
@@ -18,12 +18,15 @@ def capitalise_words(c: Column) -> Column:
 
     A word is a maximal run of letters and digits in any script; every other
     character separates words, so ``sports/recreation`` becomes
-    ``Sports/Recreation``. Spark's ``initcap`` splits on spaces only.
+    ``Sports/Recreation``. Spark's ``initcap`` splits on spaces only. A letter
+    whose upper-case form is longer, like ``ß``, stays as it is, so the result
+    does not change when it is capitalised again.
     """
     lowered = F.lower(c)
     pieces = F.regexp_extract_all(lowered, F.lit(r"([\p{L}\p{N}]+|[^\p{L}\p{N}]+)"), 1)
-    titled = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)))
+    first = lambda p: F.substring(p, 1, 1)
+    titled = F.transform(pieces, lambda p: F.concat(
+        F.when(F.length(F.upper(first(p))) == 1, F.upper(first(p))).otherwise(first(p)), F.substring(p, 2, 1 << 30)))
     return F.when(c.isNotNull(), F.array_join(titled, ""))
 
 

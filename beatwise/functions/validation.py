@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# All patterns end at \z, the very end of the text; $ would let a final line break through.
 # YYYY-MM with a month from 01 to 12.
-YEAR_MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+YEAR_MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # A plain decimal number: optional sign, digits with an optional fraction, no spaces.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Two-digit day, two-digit month, four-digit year separated by slashes.
-DAY_MONTH_YEAR_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DAY_MONTH_YEAR_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def is_year_month(c: Column) -> Column:

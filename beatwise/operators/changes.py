@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from beatwise.functions.fingerprint import row_fingerprint
 
 
+# Enough buckets that one of them stays small in a table of many billion rows; their sizes still fit anywhere.
+SERIAL_BUCKETS = 1 << 14
+
+
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Set columns where ``condition`` is true; expressions see the old row; null leaves rows alone."""
     hit = F.coalesce(condition, F.lit(False))
@@ -35,37 +39,25 @@ def split_where(df: DataFrame, condition: Column, name: str, when_true: str, whe
 def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str], keyed: Column) -> DataFrame:
     """Upsert: batch rows replace target rows with the same key; other batch rows are added.
 
-    Only rows where ``keyed`` holds take part in key matching. Rows without a
-    key are added unless an identical row is already in the target, so
-    applying the same batch twice changes nothing. Each side is one hash
-    shuffle: keyed rows on the key, keyless rows on a fingerprint of the row.
-    The batch must hold each key at most once.
+    Only rows where ``keyed`` is true take part in key matching, in which null
+    is a value like any other. Rows without a key (``keyed`` false or null) are
+    added unless an identical row is already in the target, so applying the
+    same batch twice changes nothing. Both sides go through one shuffle, on
+    the key or, for keyless rows, on a fingerprint of the row. The batch must
+    hold each key at most once.
     """
-    batch_keys = batch.filter(keyed).select(*keys)
-    target_keyed = target.filter(keyed).join(batch_keys, on=list(keys), how="left_anti")
-    target_rest = target.filter(~keyed)
-    digest = row_fingerprint(target.columns)
-    present = target_rest.select(digest.alias("_digest"))
-    batch_rest = (batch.filter(~keyed).withColumn("_digest", digest)
-                  .join(present, on="_digest", how="left_anti").drop("_digest"))
-    return (target_keyed.unionByName(target_rest)
-            .unionByName(batch.filter(keyed))
-            .unionByName(batch_rest))
-
-
-def fill_defaults(df: DataFrame, schema_fields, defaults: Mapping[str, object]) -> DataFrame:
-    """Add absent columns with their default (or null); an explicit null already present stays null."""
-    cols = []
-    for field in schema_fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType))
-        else:
-            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    has_key = F.coalesce(keyed, F.lit(False))
+    match = F.when(has_key, row_fingerprint(keys)).otherwise(row_fingerprint(target.columns))
+    rows = target.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
+    same = Window.partitionBy("_keyed", "_match")
+    ranked = (rows.withColumn("_keyed", has_key).withColumn("_match", match)
+              .withColumn("_any_new", F.max("_new").over(same)).withColumn("_all_new", F.min("_new").over(same)))
+    winner = F.when(F.col("_keyed"), F.col("_new") == F.col("_any_new")).otherwise(F.col("_new") == F.col("_all_new"))
+    return ranked.filter(winner).select(*target.columns)
 
 
 def assign_serials(df: DataFrame, order: Sequence[Column], name: str, start_after: int = 0,
-                   buckets: int | None = None, bucket_key: Column | None = None) -> DataFrame:
+                   buckets: int = SERIAL_BUCKETS, bucket_key: Column | None = None) -> DataFrame:
     """Give every row a unique serial ``start_after + 1 .. start_after + n``.
 
     Rows are spread over ``buckets`` by a hash of ``bucket_key``, numbered
@@ -75,8 +67,6 @@ def assign_serials(df: DataFrame, order: Sequence[Column], name: str, start_afte
     task re-run after a lost executor assigns the same serials. ``order`` must
     identify rows uniquely for the result to be deterministic.
     """
-    spark = df.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = bucket_key if bucket_key is not None else F.struct(*order)
     with_bucket = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
     numbered = with_bucket.withColumn("_n", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))

@@ -27,8 +27,12 @@ def key_violations(df: DataFrame, keys: Sequence[str], count_name: str = "row_co
 
 
 def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """Child rows whose non-null reference matches no parent key (left anti join)."""
-    parents = parent.select(F.col(parent_key).alias("_parent_key")).filter(F.col("_parent_key").isNotNull())
+    """Child rows whose non-null reference matches no parent key (left anti join).
+
+    Parent keys are reduced to distinct ones first, so a value that fills much
+    of the parent table is one row in the join.
+    """
+    parents = parent.select(F.col(parent_key).alias("_parent_key")).filter(F.col("_parent_key").isNotNull()).distinct()
     refs = child.filter(F.col(child_key).isNotNull())
     return refs.join(parents, refs[child_key] == parents["_parent_key"], "left_anti")
 

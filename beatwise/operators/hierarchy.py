@@ -32,15 +32,17 @@ def hierarchy_levels(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     frontier = _save(edges.filter(F.col("parent").isNull()).select(F.col("child").alias(node)).distinct()
                      .withColumn("level", F.lit(1).cast("long")))
     levels = [frontier]
+    reached = frontier.select(node)
     depth = 1
     while True:
         children = (edges.join(frontier, edges["parent"] == frontier[node], "inner")
-                    .select(edges["child"].alias(node)).distinct()
+                    .select(edges["child"].alias(node)).distinct().join(reached, on=node, how="left_anti")
                     .withColumn("level", F.lit(depth + 1).cast("long")))
         children = _save(children)
         if children.isEmpty():
             break
         levels.append(children)
+        reached = reached.unionByName(children.select(node))
         frontier = children
         depth += 1
     return functools.reduce(DataFrame.unionByName, levels)

@@ -157,7 +157,7 @@ def first_vs_last_tenths(first: Column, last: Column) -> tuple[Column, Column]:
 
 __all__ = [
     "share_of_total", "top_n_per_group", "period_change", "next_period_change",
-    "running_total", "conditional_counts", "label_bands", "keep_frequent_groups",
+    "running_total", "conditional_counts", "keep_frequent_groups",
     "ordered_join", "count_label", "dominant_by", "first_vs_last_tenths",
     "rounded_tenths", "exact_percent",
 ]

@@ -33,6 +33,11 @@ def _scratch(spark: SparkSession, prefix: str) -> str:
     return new_location(os.path.join(checkpoint_dir(spark), "beatwise"), prefix)
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write the table's next state to a new location, ready to be published, and read it from there."""
+    return spark.read.schema(df.schema).parquet(write_parquet(df, _scratch(spark, name)))
+
+
 def _row_digest(df: DataFrame):
     return row_fingerprint(df.columns)
 
@@ -74,7 +79,7 @@ def snapshot_rows(monthly: DataFrame, snapshot_date: datetime.date) -> DataFrame
 
 def merge_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a validated, de-duplicated batch into the kept table by incident key."""
-    keyed = F.col("crime_id") != ""
+    keyed = F.coalesce(F.col("crime_id"), F.lit("")) != ""
     return replace_by_key(target, batch, KEY, keyed)
 
 
@@ -112,8 +117,7 @@ def store_with_new_column(spark: SparkSession, kept: DataFrame, location: str, c
 
     Parquet resolves columns by name, so files written before the change read
     the new column as null and nothing is rewritten. For a catalog table the
-    same change is ``ALTER TABLE t ADD COLUMNS (column type)``; see
-    :func:`add_column_to_table`.
+    same change is ``ALTER TABLE t ADD COLUMNS (column type)``.
     """
     write_parquet(kept, location, partition_by=["month"])
     evolved = T.StructType(schemas.INCIDENTS.fields + [T.StructField(column, data_type)])
@@ -121,11 +125,6 @@ def store_with_new_column(spark: SparkSession, kept: DataFrame, location: str, c
     return stored.select(*[f.name for f in evolved.fields])
 
 
-def add_column_to_table(spark: SparkSession, table: str, column: str, sql_type: str) -> None:
-    """Add a column to a catalog table's schema; existing files are not rewritten."""
-    spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({column} {sql_type})")
-
-
 def archive_table(spark: SparkSession, staging_table: str, output_root: str,
                   before_month: str = "2024-07") -> dict[str, str]:
     """Move rows of months before the cut-off to an archive folder and the rest to a live folder.
@@ -186,42 +185,40 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+# What the summaries and the reports read of the kept rows.
+REPORTED_COLUMNS = ["city", "street_name", "category", "month", "outcome_status"]
+
+
 def publish_reports(spark: SparkSession, kept: DataFrame, output_root: str,
                     kept_is_stored: bool = False) -> DataFrame:
     """Build the summaries, then write each of the fourteen reports to its own folder.
 
     Unless ``kept_is_stored`` says ``kept`` already reads a stored table, the
-    kept rows are first written once to a working folder of this run, so the
+    columns that reports use are first written once to a working folder of this run, so the
     de-duplication behind them runs once rather than once per summary and
     per report that reads rows; the working copy is removed when every
     report is in place. Summaries are written (and read back) before any
     report runs. Each report is written to a staging folder and renamed into
-    place only when its write has finished, so a failed report leaves no
-    partial folder under its name. Returns one row per report with its row
+    place only when its write has finished; a failed one leaves neither a partial
+    folder nor the working copy behind. Returns one row per report with its row
     count.
     """
     run = new_location(output_root, "reports")
-    working = None
-    if not kept_is_stored:
-        working = write_parquet(kept, os.path.join(run, "_kept"))
-        kept = spark.read.parquet(working)
-    summaries = marts.write_summaries(kept, os.path.join(run, "_summaries"))
-    inputs = {
-        "kept": kept,
-        "city_category_month": spark.read.parquet(summaries["city_category_month"]),
-        "monthly_trend": spark.read.parquet(summaries["monthly_trend"]),
-        "hotspots": spark.read.parquet(summaries["hotspots"]),
-    }
-    counts = []
-    for name, build in reports.REPORTS.items():
-        result = build(inputs[reports.REPORT_INPUTS[name]])
-        staging = os.path.join(run, f"_staging-{name}")
-        final = os.path.join(run, name)
-        write_parquet(result, staging)
-        _commit_folder(spark, staging, final)
-        counts.append((name, final))
-    if working is not None:
-        _remove_own_folder(spark, working)
+    own, counts = [], []
+    try:
+        if not kept_is_stored:
+            own.append(os.path.join(run, "_kept"))
+            kept = spark.read.parquet(write_parquet(kept.select(*REPORTED_COLUMNS), own[-1]))
+        summaries = marts.write_summaries(kept, os.path.join(run, "_summaries"))
+        inputs = {"kept": kept} | {name: spark.read.parquet(summaries[name]) for name in SUMMARY_VIEWS}
+        for name, build in reports.REPORTS.items():
+            own.append(os.path.join(run, f"_staging-{name}"))
+            write_parquet(build(inputs[reports.REPORT_INPUTS[name]]), own[-1])
+            _commit_folder(spark, own.pop(), os.path.join(run, name))
+            counts.append((name, os.path.join(run, name)))
+    finally:
+        for folder in own:
+            _remove_own_folder(spark, folder)
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("report"), F.col("row_count").cast("long"))
              for name, path in counts]
@@ -240,12 +237,12 @@ def assign_incident_serials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_stale_investigations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept incidents with old open investigations set to 'Status update unavailable'."""
-    return expire_stale(load_kept_incidents(spark, data_dir))
+    return _stored(spark, expire_stale(load_kept_incidents(spark, data_dir)), "incidents-expired")
 
 
 def delete_out_of_window_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept incidents without the months before the reporting window."""
-    return delete_before_window(load_kept_incidents(spark, data_dir))
+    return _stored(spark, delete_before_window(load_kept_incidents(spark, data_dir)), "incidents-in-window")
 
 
 def archive_old_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,10 +275,9 @@ MERGE_CUTOFF = datetime.datetime(2024, 11, 1)
 def merge_monthly_fetch(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = MERGE_CUTOFF) -> DataFrame:
     """Kept rows loaded before the cut-off, upserted with the batch landed after it."""
     raw = read_incidents(spark, data_dir)
-    boundary = F.lit(cutoff).cast("timestamp_ntz")
-    target = kept_from_raw(raw.filter(F.col("loaded_at") < boundary))
-    batch = kept_from_raw(raw.filter(F.col("loaded_at") >= boundary))
-    return merge_batch(target, batch)
+    # A row without a load time counts as an old one.
+    fresh = F.coalesce(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    return _stored(spark, merge_batch(kept_from_raw(raw.filter(~fresh)), kept_from_raw(raw.filter(fresh))), "incidents-merged")
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:

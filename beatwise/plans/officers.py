@@ -82,9 +82,8 @@ def split_multivalued(df: DataFrame, key: str, column: str, sep: str, item_name:
 def extract_dimension(df: DataFrame, key: str, attribute: str) -> DataFrame:
     """Distinct (key, attribute) pairs, flagging keys seen with more than one attribute value."""
     pairs = df.select(key, attribute).distinct()
-    per_key = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_values"))
-    return (pairs.join(per_key, on=key, how="inner")
-            .select(key, attribute, (F.col("_values") > 1).alias("conflicting")))
+    values = F.count(F.lit(1)).over(Window.partitionBy(key))
+    return pairs.select(key, attribute, (values > 1).alias("conflicting"))
 
 
 def keep_lowest_per_value(df: DataFrame, column: str, id_column: str, keep: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatwise.functions.fingerprint import row_fingerprint
 from beatwise.functions.dates import (
     calendar_age, display_day_mon_year, month_start, parse_day_month_year, weekday_sunday_zero,
 )
@@ -15,6 +16,9 @@ from beatwise.sources import schemas
 from beatwise.sources.tables import new_location, read_outcome_updates, write_parquet
 
 
+FINGERPRINT = "struct<h1: bigint, h2: bigint>"
+
+
 def with_outcome_day(messages: DataFrame) -> DataFrame:
     return messages.withColumn("outcome_day", parse_day_month_year(F.col("outcome_date")))
 
@@ -65,32 +69,28 @@ def latest_per_crime(messages: DataFrame) -> DataFrame:
 def apply_updates(kept: DataFrame, messages: DataFrame) -> DataFrame:
     """Bring kept incident outcomes up to date from each crime's latest message.
 
-    Rows with an empty crime_id (a third of the table may be keyless) never
-    match a message, so they bypass the join instead of forming one hot key.
+    Rows with an empty or null crime_id match no message. They join on a
+    fingerprint of the row instead, so they spread evenly and none is lost.
     """
     latest = latest_per_crime(messages.filter(F.col("crime_id") != "")).select(
-        F.col("crime_id").alias("_crime_id"), F.col("outcome_status").alias("_status"),
-        F.col("outcome_date").alias("_date"), F.col("recorded_at").alias("_recorded_at"))
-    keyed = kept.filter(F.col("crime_id") != "")
-    keyless = kept.filter(F.col("crime_id") == "")
-    joined = keyed.join(latest, keyed["crime_id"] == latest["_crime_id"], "left")
+        F.struct(F.col("crime_id").alias("id"), F.lit(None).cast(FINGERPRINT).alias("row")).alias("_match"),
+        F.col("outcome_status").alias("_status"), F.col("outcome_date").alias("_date"), F.col("recorded_at").alias("_recorded_at"))
+    keyless = F.coalesce(F.col("crime_id"), F.lit("")) == ""
+    own = F.struct(F.when(~keyless, F.col("crime_id")).alias("id"),
+                   F.when(keyless, row_fingerprint(kept.columns)).alias("row"))
+    joined = kept.withColumn("_own", own).join(latest, F.col("_own") == F.col("_match"), "left")
     newer = F.coalesce(F.col("_recorded_at") > F.col("loaded_at"), F.lit(False))
-    base = [c for c in schemas.INCIDENT_COLUMNS if c != "outcome_status"]
-    updated = joined.select(
-        *[F.col(c) for c in base],
+    return joined.select(
+        *[F.col(c) for c in schemas.INCIDENT_COLUMNS if c != "outcome_status"],
         F.when(newer, F.col("_status")).otherwise(F.col("outcome_status")).alias("outcome_status"),
         F.when(newer, parse_day_month_year(F.col("_date"))).alias("outcome_date"),
-        F.when(newer, F.col("_recorded_at")).alias("outcome_recorded_at"))
-    untouched = keyless.select(*[F.col(c) for c in schemas.INCIDENT_COLUMNS],
-                               F.lit(None).cast("date").alias("outcome_date"),
-                               F.lit(None).cast("timestamp_ntz").alias("outcome_recorded_at"))
-    columns = schemas.INCIDENT_COLUMNS + ["outcome_date", "outcome_recorded_at"]
-    return updated.select(*columns).unionByName(untouched.select(*columns))
+        F.when(newer, F.col("_recorded_at")).alias("outcome_recorded_at"),
+    ).select(*schemas.INCIDENT_COLUMNS, "outcome_date", "outcome_recorded_at")
 
 
 def unmatched_messages(kept: DataFrame, messages: DataFrame) -> DataFrame:
     """Messages whose crime_id matches no kept incident; they change nothing and are reported."""
-    ids = kept.filter(F.col("crime_id") != "").select(F.col("crime_id").alias("_id"))
+    ids = kept.filter(F.col("crime_id") != "").select(F.col("crime_id").alias("_id")).distinct()
     return messages.join(ids, messages["crime_id"] == ids["_id"], "left_anti")
 
 

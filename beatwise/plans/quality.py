@@ -20,9 +20,9 @@ INCIDENT_KEY = ["crime_id", "fetch_month", "city"]
 # violating row. Kept as data so rules can be added or dropped by configuration.
 INCIDENT_ROW_RULES = {
     "category_not_null": "category IS NULL",
-    "month_format": f"NOT (fetch_month RLIKE '{YEAR_MONTH_PATTERN}' AND month RLIKE '{YEAR_MONTH_PATTERN}')",
-    "coordinates_numeric": (f"(latitude <> '' AND NOT latitude RLIKE '{DECIMAL_PATTERN}')"
-                            f" OR (longitude <> '' AND NOT longitude RLIKE '{DECIMAL_PATTERN}')"),
+    "month_format": f"NOT (fetch_month RLIKE r'{YEAR_MONTH_PATTERN}' AND month RLIKE r'{YEAR_MONTH_PATTERN}')",
+    "coordinates_numeric": (f"(latitude <> '' AND NOT latitude RLIKE r'{DECIMAL_PATTERN}')"
+                            f" OR (longitude <> '' AND NOT longitude RLIKE r'{DECIMAL_PATTERN}')"),
     "asb_no_outcome": "category = 'anti-social-behaviour' AND outcome_status IS NOT NULL",
 }
 INCIDENT_KEY_RULES = {"key_unique": INCIDENT_KEY}

@@ -20,6 +20,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from beatwise.functions.fingerprint import row_fingerprint
@@ -38,8 +39,10 @@ def stream_source(spark: SparkSession, path: str, schema: StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        return reader.option("basePath", os.path.dirname(path)).parquet(path + "*")
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(location):
+        # A stream reads folders or patterns; this pattern matches the one file only.
+        return reader.option("basePath", os.path.dirname(path)).parquet(f"{path[:-1]}[{path[-1]}]")
     return reader.parquet(path)
 
 
@@ -121,14 +124,21 @@ def quarantine_stream(incidents: DataFrame) -> DataFrame:
 
 def run_incident_ingest(spark: SparkSession, source: str, checkpoint_root: str, table_sink: str,
                         quarantine_sink: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None) -> None:
-    """Ingest landed incident files: kept rows into an upsert log, invalid rows to a quarantine folder."""
+                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Ingest landed incident files: kept rows into an upsert log, invalid rows to a quarantine folder.
+
+    Returns both queries. Without ``available_now`` both keep running until stopped.
+    """
     incidents = stream_source(spark, source, schemas.RAW_INCIDENTS, max_files_per_trigger)
-    run_to_sink(incident_ingest_stream(incidents), os.path.join(checkpoint_root, "kept"), table_sink,
-                "update", available_now)
-    (quarantine_stream(incidents).writeStream.outputMode("append").format("parquet")
-     .option("checkpointLocation", os.path.join(checkpoint_root, "quarantine"))
-     .option("path", quarantine_sink).trigger(availableNow=True).start().awaitTermination())
+    rejects = (quarantine_stream(incidents).writeStream.outputMode("append").format("parquet")
+               .option("checkpointLocation", os.path.join(checkpoint_root, "quarantine"))
+               .option("path", quarantine_sink))
+    rejects = (rejects.trigger(availableNow=True) if available_now else rejects).start()
+    kept = run_to_sink(incident_ingest_stream(incidents), os.path.join(checkpoint_root, "kept"), table_sink,
+                       "update", available_now)
+    if available_now:
+        rejects.awaitTermination()
+    return [kept, rejects]
 
 
 def read_ingested(spark: SparkSession, table_sink: str) -> DataFrame:
