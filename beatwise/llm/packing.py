@@ -28,7 +28,7 @@ GRAIN = 16
 #: Patterns are priced until the plan is proven to be within this part of the best one.
 GAP = 0.002
 #: Pieces ranked in one task on average.
-RANKED = 50_000
+RANKED = 500
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
