@@ -8,6 +8,11 @@ carries the rest to the next meeting. So each document keeps its chance, while
 the words taken stay near the target. Meetings happen in small blocks; what a
 block has left joins the next level of a reduction tree until each source has
 one fraction left.
+
+That keeps the number of copies even. Documents differ in length, though, so a
+source may still miss its target by some long ones. A last step takes a few
+documents once more or once less, long ones first, until no change brings the
+words closer.
 """
 
 from __future__ import annotations
@@ -105,6 +110,42 @@ def round_fractions(units: DataFrame) -> DataFrame:
     return result
 
 
+#: Changes to a source's copies, from the longest document to the shortest: each is made if it brings the words nearer to the target.
+CHANGES = """
+aggregate(
+  array_sort(options, (a, b) -> CAST(sign(if(abs(a.words) <> abs(b.words), abs(b.words) - abs(a.words), a.words - b.words)) AS INT)),
+  named_struct('missing', missing, 'made', filter(options, o -> false)),
+  (state, o) -> if(abs(state.missing - o.words) < abs(state.missing),
+                   named_struct('missing', state.missing - o.words, 'made', array_append(state.made, o)), state),
+  state -> state.made)
+"""
+
+
+def closing_changes(planned: DataFrame) -> DataFrame:
+    """(source, id, nth, change): documents to take once more (1) or once less (-1) to come nearer to each source's target.
+
+    One document of each length class and direction is on offer, so a source
+    has some hundred options at most, whatever its size.
+    """
+    change = F.when(F.col("copies") > F.floor("rate"), -1).otherwise(1)
+    option = F.struct(F.xxhash64("id", "nth").alias("draw"), "id", "nth", (F.col("size") * F.col("change")).alias("words"), "change")
+    offers = (
+        planned.filter("rate > floor(rate)").withColumn("change", change)
+        .groupBy("source", "change", F.floor(F.log2("size") * 8).alias("kind"))
+        .agg(F.min(option).alias("option"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
+    )
+    by_source = offers.groupBy("source").agg(
+        F.collect_list("option").alias("options"), (F.first("target") - F.sum("taken")).alias("missing"))
+    return by_source.select("source", F.explode(F.expr(CHANGES)).alias("o")).select("source", "o.id", "o.nth", "o.change")
+
+
+def _with_unit(units: DataFrame, found: DataFrame) -> DataFrame:
+    """`units` with what was found for some of them; a null source or id is a value like any other."""
+    key = F.struct("source", "id", "nth")
+    found = found.select(key.alias("_found"), found.columns[-1])
+    return units.withColumn("_unit", key).join(found, F.col("_unit").eqNullSafe(F.col("_found")), "left").drop("_unit", "_found")
+
+
 def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """Per document: doc_id, size, source_size, target, taken, and source, nth, copies.
 
@@ -126,10 +167,9 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
     whole = F.floor("rate").cast("int")
     extra = round_fractions(
         units.select("source", "id", "nth", "size", (F.col("rate") - whole).alias("part")).filter("part > 0"))
-    extra = extra.select(F.struct("source", "id", "nth").alias("unit"), "extra")
+    planned = _with_unit(units, extra).withColumn("copies", whole + F.coalesce("extra", F.lit(0))).drop("extra").checkpoint()
     return (
-        units.withColumn("unit", F.struct("source", "id", "nth")).join(extra.withColumnRenamed("unit", "_unit"), F.col("unit").eqNullSafe(F.col("_unit")), "left")
-        .withColumn("copies", whole + F.coalesce("extra", F.lit(0)))
+        _with_unit(planned, closing_changes(planned)).withColumn("copies", F.col("copies") + F.coalesce("change", F.lit(0)))
         .select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "nth", "copies")
     )
 

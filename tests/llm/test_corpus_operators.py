@@ -159,6 +159,18 @@ def test_mixing(docs, nothing):
     assert mixing.mixing_plan(nothing).count() == 0
 
 
+def test_mixed_words_come_near_their_targets(spark):
+    rng = random.Random(4)
+    sizes = [rng.choice([5, 20, 80, 300]) for _ in range(240)] + [4000, 2500, 0]
+    rows = [(i, "w " * n, f"s{i % 4}") for i, n in enumerate(sizes)]
+    plan = mixing.mixing_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken, target = collections.Counter(), {r.source: r.target for r in plan}
+    for r in plan:
+        taken[r.source] += r.taken
+        assert 0 <= r.copies <= 3
+    assert all(abs(taken[s] - t) <= 5 for s, t in target.items())
+
+
 def test_capped_targets(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 990), (None, 0)], "source string, size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
