@@ -110,6 +110,8 @@ def round_fractions(units: DataFrame) -> DataFrame:
     return result
 
 
+#: Documents of one length class that may still be taken once more, or once less.
+OFFERS = 8
 #: Changes to a source's copies, from the longest document to the shortest: each is made if it brings the words nearer to the target.
 CHANGES = """
 aggregate(
@@ -124,14 +126,14 @@ aggregate(
 def closing_changes(planned: DataFrame) -> DataFrame:
     """(source, id, nth, change): documents to take once more (1) or once less (-1) to come nearer to each source's target.
 
-    One document of each length class and direction is on offer, so a source
-    has some hundred options at most, whatever its size.
+    Up to OFFERS documents of each length class and direction are on offer, so
+    a source has some thousand options at most, whatever its size.
     """
     change = F.when(F.col("copies") > F.floor("rate"), -1).otherwise(1)
     option = F.struct(F.xxhash64("id", "nth").alias("draw"), "id", "nth", (F.col("size") * F.col("change")).alias("words"), "change")
     offers = (
         planned.filter("rate > floor(rate)").withColumn("change", change)
-        .groupBy("source", "change", F.floor(F.log2("size") * 8).alias("kind"))
+        .groupBy("source", "change", F.floor(F.log2("size") * 8).alias("kind"), F.pmod(F.xxhash64("nth", "id"), F.lit(OFFERS)).alias("offer"))
         .agg(F.min(option).alias("option"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
     )
     by_source = offers.groupBy("source").agg(
