@@ -1,11 +1,13 @@
 """Streaming jobs over landing folders.
 
-Each job reads its source as a stream with the declared schema, keeps its
-state in the stateful operators of a checkpointed query (so a stopped or
-failed run resumes where it left off, without losing or repeating input),
-and upserts every micro-batch into an epoch-keyed Parquet log: batch ``n`` is
-written to ``<sink>/epoch=n``, replacing only its own folder if the batch is
-retried. The current table is the latest row per key across the log.
+Each job reads its source as a stream with the declared schema in a
+checkpointed query (so a stopped or failed run resumes where it left off,
+without losing or repeating input), and writes every micro-batch into an
+epoch-keyed Parquet log: batch ``n`` goes to ``<sink>/epoch=n``, replacing
+only its own folder if the batch is retried. The incident ingest keeps no
+state at all: its rows are de-duplicated when the log is read. The counting
+jobs keep theirs in stateful operators, and their current table is the latest
+row per key across the log.
 
 Results never depend on arrival order: every state update is a maximum or a
 count over de-duplicated rows, both order-independent. No watermark is set,
@@ -17,6 +19,7 @@ with the RocksDB state store provider
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from beatwise.functions.fingerprint import row_fingerprint
 from beatwise.functions.validation import coordinate_value
-from beatwise.plans.ingest import rejection_reason
+from beatwise.plans.ingest import keep_latest, rejection_reason, typed, valid_rows
 from beatwise.session import checkpoint_dir
 from beatwise.sources import schemas
 from beatwise.sources.tables import new_location
@@ -46,16 +49,20 @@ def stream_source(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def _epoch_writer(sink: str):
+def _epoch_writer(sink: str, reduce: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"{EPOCH}={epoch_id}"))
+        reduce(batch).write.mode("overwrite").parquet(os.path.join(sink, f"{EPOCH}={epoch_id}"))
     return write
 
 
 def run_to_sink(stream: DataFrame, checkpoint: str, sink: str, output_mode: str = "update",
-                available_now: bool = True, name: str | None = None):
-    """Start the query with its checkpoint; with ``available_now`` process what has landed and stop."""
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(_epoch_writer(sink))
+                available_now: bool = True, name: str | None = None,
+                reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """Start the query with its checkpoint; with ``available_now`` process what has landed and stop.
+
+    ``reduce`` is applied to each micro-batch before it is written.
+    """
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(_epoch_writer(sink, reduce))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
@@ -99,23 +106,6 @@ def daily_outcome_counts_stream(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"))
 
 
-INGEST_GROUP = ["crime_id", "fetch_month", "city", "_keyless"]
-
-
-def incident_ingest_stream(incidents: DataFrame) -> DataFrame:
-    """Running ingest: valid rows, latest ``loaded_at`` per key, keyless rows once per exact copy.
-
-    Ties on ``loaded_at`` go to the larger row digest, as in the batch ingest.
-    """
-    digest = _digest(schemas.INCIDENT_COLUMNS)
-    valid = incidents.filter(rejection_reason(incidents).isNull()).withColumn("_row", digest)
-    keyless = F.coalesce(F.col("crime_id"), F.lit("")) == ""
-    grouped = valid.withColumn("_keyless", F.when(keyless, F.col("_row")))
-    others = [c for c in schemas.INCIDENT_COLUMNS if c not in ("crime_id", "fetch_month", "city", "loaded_at")]
-    return grouped.groupBy(*INGEST_GROUP).agg(
-        F.max(F.struct("loaded_at", "_row", *others)).alias("latest"))
-
-
 def quarantine_stream(incidents: DataFrame) -> DataFrame:
     return incidents.withColumn("reason", rejection_reason(incidents)).filter(F.col("reason").isNotNull())
 
@@ -125,7 +115,10 @@ def quarantine_stream(incidents: DataFrame) -> DataFrame:
 def run_incident_ingest(spark: SparkSession, source: str, checkpoint_root: str, table_sink: str,
                         quarantine_sink: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Ingest landed incident files: kept rows into an upsert log, invalid rows to a quarantine folder.
+    """Ingest landed incident files: kept rows into a log of batches, invalid rows to a quarantine folder.
+
+    The stream holds no state: each micro-batch is reduced to its own kept
+    rows, and rows of different batches meet when the log is read.
 
     Returns both queries. Without ``available_now`` both keep running until stopped.
     """
@@ -134,21 +127,17 @@ def run_incident_ingest(spark: SparkSession, source: str, checkpoint_root: str,
                .option("checkpointLocation", os.path.join(checkpoint_root, "quarantine"))
                .option("path", quarantine_sink))
     rejects = (rejects.trigger(availableNow=True) if available_now else rejects).start()
-    kept = run_to_sink(incident_ingest_stream(incidents), os.path.join(checkpoint_root, "kept"), table_sink,
-                       "update", available_now)
+    kept = run_to_sink(valid_rows(incidents), os.path.join(checkpoint_root, "kept"), table_sink,
+                       "append", available_now, reduce=keep_latest)
     if available_now:
         rejects.awaitTermination()
     return [kept, rejects]
 
 
 def read_ingested(spark: SparkSession, table_sink: str) -> DataFrame:
-    """The kept incident table held in the ingest's upsert log, typed like the batch ingest."""
-    current = read_latest(spark, table_sink, INGEST_GROUP)
-    return current.select(*[
-        coordinate_value(F.col(f"latest.{c}")).alias(c) if c in ("latitude", "longitude")
-        else F.col(c) if c in ("crime_id", "fetch_month", "city") else F.col(f"latest.{c}").alias(c)
-        for c in schemas.INCIDENT_COLUMNS
-    ])
+    """The kept incident table: the same choice among all logged rows that each batch made among its own."""
+    log = spark.read.schema(schemas.RAW_INCIDENTS).parquet(table_sink)
+    return typed(keep_latest(log))
 
 
 def read_outcome_latest(spark: SparkSession, sink: str) -> DataFrame:

@@ -75,3 +75,28 @@ def test_fetch_counts_resume_without_double_counting(spark, sf001, scratch):
     expected = (read_incidents(spark, sf001).distinct().groupBy("city", "fetch_month")
                 .agg(F.count(F.lit(1)).alias("incident_count")))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_continuous_ingest_quarantines_rows_that_land_late(spark, odd_dir, scratch):
+    landing = os.path.join(scratch, "landing")
+    raw = read_incidents(spark, odd_dir).limit(50).withColumn("month", F.lit("2024-05"))
+    raw.write.parquet(landing)
+    late = raw.limit(3).withColumn("month", F.lit("2024-5"))  # a month made invalid for the test
+    queries = jobs.run_incident_ingest(
+        spark, landing, *(os.path.join(scratch, n) for n in ("ckpt", "table", "quarantine")), available_now=False)
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        late.write.mode("append").parquet(landing)
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert spark.read.parquet(os.path.join(scratch, "quarantine")).filter("month = '2024-5'").count() == 3
+
+
+def test_ingest_stream_keeps_no_state(spark, sf001, scratch):
+    checkpoint, table, quarantine = (os.path.join(scratch, n) for n in ("ckpt", "table", "quarantine"))
+    jobs.run_incident_ingest(spark, os.path.join(sf001, "incidents.parquet"), checkpoint, table, quarantine)
+    assert not glob.glob(os.path.join(checkpoint, "*", "state"))
