@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -85,6 +85,16 @@ def constraint_report(df: DataFrame, row_rules: Mapping[str, str],
     return report.select("rule", F.col("violations").cast("long").alias("violations"))
 
 
+def read_row_rules(spark: SparkSession, path: str) -> tuple[dict[str, str], list[str]]:
+    """Row rules from a JSON-lines file, and the names of those that stop a load.
+
+    Each line has ``rule``, ``violated_when`` (a SQL condition that is true for
+    a violating row) and, optionally, ``stops_load``.
+    """
+    rules = spark.read.schema("rule string, violated_when string, stops_load boolean").json(path).collect()
+    return {r["rule"]: r["violated_when"] for r in rules}, [r["rule"] for r in rules if r["stops_load"]]
+
+
 def enforce(report: DataFrame, fail_on: Sequence[str]) -> DataFrame:
     """Raise when any rule in ``fail_on`` has violations; return the report otherwise."""
     failing = report.filter(F.col("rule").isin(list(fail_on)) & (F.col("violations") > 0)).collect()

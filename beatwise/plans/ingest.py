@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.fingerprint import row_fingerprint
 from beatwise.functions.validation import coordinate_value, is_valid_coordinate, is_year_month
+from beatwise.operators.checks import constraint_report, enforce, read_row_rules
 from beatwise.sources import schemas
 from beatwise.sources.tables import new_location, read_incidents, write_parquet
 
@@ -102,16 +103,22 @@ def duplicate_keys(kept: DataFrame) -> DataFrame:
             .groupBy(*KEY).count().filter(F.col("count") > 1))
 
 
-def run_ingest(spark: SparkSession, data_dir: str, output_root: str) -> dict[str, str]:
+def run_ingest(spark: SparkSession, data_dir: str, output_root: str, rules: str | None = None) -> dict[str, str]:
     """Land the incident table: write kept rows partitioned by month and the quarantine.
 
     Within each month folder the files are sorted by city and crime id, so
     reads for one city or one crime skip most row groups.
 
     Each run writes to fresh folders under ``output_root``; the load fails if
-    any kept row repeats a non-empty key.
+    any kept row repeats a non-empty key. ``rules`` names a file of row rules
+    (see :func:`beatwise.operators.checks.read_row_rules`); landed rows that
+    violate one marked to stop a load end the run before anything is written.
     """
     raw = read_incidents(spark, data_dir)
+    if rules:
+        conditions, stopping = read_row_rules(spark, rules)
+        if stopping:
+            enforce(constraint_report(raw, {name: conditions[name] for name in stopping}), stopping)
     table_path = new_location(output_root, "incidents")
     quarantine_path = new_location(output_root, "incident-quarantine")
     write_parquet(quarantined_rows(raw), quarantine_path)

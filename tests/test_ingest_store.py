@@ -1,9 +1,11 @@
 """Landing the incident table to storage: what is written equals what the ingest keeps."""
 
 import glob
+import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from beatwise.plans.ingest import kept_from_raw, quarantined_rows, run_ingest
 from beatwise.sources import schemas
@@ -30,3 +32,17 @@ def test_stored_files_are_clustered_by_city_and_crime(spark, odd_dir, scratch):
         rows = pq.read_table(path, columns=["city", "crime_id"]).to_pylist()
         keys = [(r["city"], r["crime_id"] is not None, r["crime_id"] or "") for r in rows]
         assert keys == sorted(keys), path
+
+
+def test_rules_from_a_file_can_stop_a_load(spark, odd_dir, scratch):
+    def rules(name, stops):
+        path = os.path.join(scratch, name)
+        with open(path, "w") as file:
+            for rule, condition in (("street_known", "street_name IS NULL"), ("category_text", "length(category) = 0")):
+                file.write(json.dumps({"rule": rule, "violated_when": condition, "stops_load": rule == stops}) + "\n")
+        return path
+
+    with pytest.raises(ValueError, match="street_known"):
+        run_ingest(spark, odd_dir, os.path.join(scratch, "stopped"), rules("strict.json", "street_known"))
+    assert not os.path.exists(os.path.join(scratch, "stopped"))
+    assert run_ingest(spark, odd_dir, os.path.join(scratch, "landed"), rules("loose.json", "category_text"))["table"]
