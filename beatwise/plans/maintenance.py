@@ -143,7 +143,8 @@ def archive_table(spark: SparkSession, staging_table: str, output_root: str,
 
 
 def _publish_view(spark: SparkSession, view: str, path: str) -> None:
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    """Point a catalog view at a stored snapshot; every session on the catalog reads it."""
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
 
 
 SUMMARY_VIEWS = {"city_category_month": "crime_count", "monthly_trend": "total_crimes", "hotspots": "incident_count"}

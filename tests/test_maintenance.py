@@ -116,3 +116,9 @@ def test_report_suite_removes_only_its_working_copy(spark, odd_dir, scratch):
     # A caller whose kept rows are already stored skips the working copy; the reports are the same.
     again = maintenance.publish_reports(spark, kept, second_root, kept_is_stored=True)
     assert {r.report: r.row_count for r in again.collect()} == counts
+
+
+def test_refreshed_summaries_are_visible_to_other_sessions(spark, sf001):
+    refreshed = {r["mart"]: r["row_count"] for r in maintenance.refresh_marts(spark, sf001).collect()}
+    other = spark.newSession()
+    assert refreshed == {view: other.table(view).count() for view in maintenance.SUMMARY_VIEWS}
