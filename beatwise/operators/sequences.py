@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from beatwise.session import checkpoint_dir
 
+RANGE_ROWS = 2_000_000
 _PARTS = "kind string, range_id long, key string, prev_value string, value string, steps long"
 
 
@@ -54,17 +55,18 @@ def _range_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def consecutive_step_counts(df: DataFrame, key: str, order: Sequence[str], value: str,
-                            ranges: int | None = None) -> DataFrame:
+                            ranges: int | None = None, rows: int = 0) -> DataFrame:
     """``(prev_value, value, steps)``: how often ``value`` follows ``prev_value`` between
     consecutive rows of one ``key`` in ``order`` (``order`` must make rows of a key distinct).
 
     ``key`` and ``value`` are strings; null values are values like any other,
     while rows with a null key have no neighbours.
-    ``ranges`` is the number of range partitions (the shuffle partition count
-    by default).
+    ``ranges`` is the number of range partitions. By default it is the shuffle
+    partition count, or more where ``rows``, the rough size of ``df``, would
+    put over RANGE_ROWS rows in each.
     """
     spark = df.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // RANGE_ROWS + 1)
     sort = ["_key", *order]
     ranged = (df.select(F.col(key).alias("_key"), *order, F.col(value).alias("_value"))
               .repartitionByRange(ranges, *sort)

@@ -24,6 +24,7 @@ from beatwise.operators.patterns import (
 )
 from beatwise.plans import marts, reports
 from beatwise.plans.ingest import load_kept_incidents
+from beatwise.session import checkpoint_dir
 from beatwise.sources.tables import read_forces, read_incidents
 
 
@@ -67,8 +68,10 @@ def city_month_unsolved_bands_report(monthly: DataFrame) -> DataFrame:
 
 
 def incidents_on_frequent_streets_report(kept: DataFrame, more_than: int = 100) -> DataFrame:
-    return (keep_frequent_groups(kept, "street_name", more_than)
-            .select("crime_id", "fetch_month", "city", "street_name", "category", "loaded_at"))
+    """Rows on streets with more than ``more_than`` of them; stored once, since both the count and the result read them."""
+    checkpoint_dir(kept.sparkSession)
+    rows = kept.select("crime_id", "fetch_month", "city", "street_name", "category", "loaded_at").checkpoint()
+    return keep_frequent_groups(rows, "street_name", more_than).select(*rows.columns)
 
 
 def city_category_breakdown_report(kept: DataFrame) -> DataFrame:
@@ -249,9 +252,12 @@ def city_scorecard_report(kept: DataFrame) -> DataFrame:
     """One row per city joining the share, rank, violent share, dominant category and top street.
 
     Every input is one row per city, so the null-safe joins are between tiny tables.
+    The kept rows are read once, for a stored count per street, category and month.
     """
-    by_city = marts.city_category_month(kept)
-    hot = marts.hotspots(kept)
+    checkpoint_dir(kept.sparkSession)
+    streets = marts.street_category_month(kept).checkpoint()
+    by_city = marts.city_category_month_from_streets(streets)
+    hot = marts.hotspots_from_streets(streets)
     share = reports.city_share_report(by_city)
     rank = reports.city_unsolved_rank_report(by_city).select("city", "unsolved_rate", "rank_worst_resolution")
     violent = reports.city_violent_share_report(by_city).select("city", "violent_pct", "flag")

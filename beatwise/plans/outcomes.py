@@ -113,8 +113,9 @@ def status_transitions(messages: DataFrame) -> DataFrame:
     rather than grouped by crime, so a crime with a large share of all
     messages is spread over many tasks (see :mod:`beatwise.operators.sequences`).
     """
+    # Counting stored rows reads file footers only.
     steps = consecutive_step_counts(distinct_messages(messages), "crime_id", ["recorded_at", "update_id"],
-                                    "outcome_status")
+                                    "outcome_status", rows=messages.count())
     return steps.select(F.col("prev_value").alias("from_status"), F.col("value").alias("to_status"),
                         F.col("steps").alias("transitions"))
 

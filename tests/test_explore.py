@@ -136,3 +136,30 @@ def test_persistent_runs_on_made_up_rows(spark):
     kept = spark.createDataFrame(rows, "city string, street_name string, category string, month string")
     got = [tuple(r) for r in explore.persistent_street_categories_report(kept).collect()]
     assert got == [("A", "High St", "burglary", "2023-11", "2024-02", 4, 8)]
+
+
+def test_scorecard_agrees_with_the_reports_it_combines(spark, sf001):
+    card = {r["city"]: r for r in explore.city_scorecard(spark, sf001).collect()}
+    parts = [
+        (reports.city_share, {"total_crimes": "total_crimes", "pct_of_total": "pct_of_total"}),
+        (reports.city_unsolved_rank, {"unsolved_rate": "unsolved_rate", "rank_worst_resolution": "rank_worst_resolution"}),
+        (reports.city_violent_share, {"violent_pct": "violent_pct", "flag": "flag"}),
+        (reports.city_dominant_category, {"category": "dominant_category"}),
+    ]
+    for report, columns in parts:
+        rows = {r["city"]: r for r in report(spark, sf001).collect()}
+        assert rows and rows.keys() <= card.keys()
+        for city, row in card.items():
+            for theirs, ours in columns.items():
+                assert row[ours] == (rows[city][theirs] if city in rows else None)
+    top = {r["city"]: r["street_name"] for r in reports.city_top_streets(spark, sf001).filter("street_rank = 1").collect()}
+    assert {c: r["top_street"] for c, r in card.items()} == {c: top.get(c) for c in card}
+
+
+def test_clean_street_names_are_stable(spark):
+    # Street names made up for the test, with white space and letters of several scripts.
+    names = ["  On or near  HIGH street ", "on\u00a0or near\u3000stra\u00dfe", "\u00dfa lane", "a/b", None]
+    clean = lambda rows: explore.normalise_street_names_report(spark.createDataFrame([(n,) for n in rows], "street_name string")).collect()
+    first = {r["street_name_raw"]: r["street_name_clean"] for r in clean(names)}
+    assert first == {names[0]: "On Or Near High Street", names[1]: "On Or Near Stra\u00dfe", names[2]: "\u00dfa Lane", "a/b": "A/B"}
+    assert all(r["street_name_raw"] == r["street_name_clean"] for r in clean(first.values()))
