@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from beatwise.llm.url_rules import url_parts
+from beatwise.session import checkpoint_dir
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
 NAMING = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -41,6 +42,8 @@ CONTENT_WORDS = {"article", "content", "post", "entry", "story", "main", "text"}
 #: A start tag ends an open element of these kinds, up to the nearest element of the second set.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
+#: A host with more than one part in so many of all pages is large.
+LARGE_HOSTS = 1000
 SCORES = "host string, path string, score double"
 TEXTS = "page_id long, url string, text string, n_chars long"
 
@@ -186,9 +189,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     container. Null or empty html gives an empty text; addresses without host
     vote together. Repeated rows stay repeated, further columns are ignored.
     """
+    checkpoint_dir(pages.sparkSession)
     hosted = pages.select("page_id", "url", "html", url_parts(F.col("url"))["host"].alias("host"))
-    located = hosted.join(host_paths(hosted), F.col("host") == F.col("_host"), "left")
-    return located.select("page_id", "url", "html", "winner").mapInArrow(_page_texts, TEXTS)
+    winners = host_paths(hosted).checkpoint()
+    # Pages of a large host stay where they are. At most LARGE_HOSTS hosts can be that large.
+    least = hosted.count() / LARGE_HOSTS
+    large = hosted.groupBy(F.col("host").alias("_large")).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > least)
+    large = F.broadcast(large.join(winners, F.col("_large") == F.col("_host"), "left").select("_large", "winner"))
+    of_large = hosted.join(large, F.col("host") == F.col("_large"))
+    others = hosted.join(large, F.col("host") == F.col("_large"), "left_anti").join(winners, F.col("host") == F.col("_host"), "left")
+    columns = ["page_id", "url", "html", "winner"]
+    return of_large.select(*columns).unionAll(others.select(*columns)).mapInArrow(_page_texts, TEXTS)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

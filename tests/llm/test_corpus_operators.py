@@ -226,7 +226,9 @@ def test_urls(spark):
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
 
 
-def test_main_text(spark):
+@pytest.mark.parametrize("parts", [1000, 4, 1])  # all hosts are large, one is, none is
+def test_main_text(spark, monkeypatch, parts):
+    monkeypatch.setattr(main_text, "LARGE_HOSTS", parts)
     layout = ('<html><body><div id="cookie-notice"><p>We use cookies</div><div class="side sidebar"><p>aside</div><div class="post{n}"><h1>Title {n}</h1>'
               '<p>One&nbsp;two &amp; three<p>Four<br>five<script>var x = "</p>";</script><form>name <input></form></div>{more}<footer>end</footer>')
     comment = '<div class="reactions"><p>' + "a long reaction " * 40 + "</p></div>"
