@@ -1,9 +1,15 @@
-"""Remove paragraphs that a corpus repeats, exactly or nearly.
+"""Remove paragraphs and passages that a corpus repeats.
 
 Equal paragraphs are grouped by their words. One of each is banded by MinHash,
 paragraphs that collide in a band are compared on their exact shingles, and
 connected components over the confirmed links say which paragraphs are one and
 the same. The first of each stays where it is; all later ones are cut out.
+
+Passages may also repeat inside paragraphs that differ otherwise. Every run of
+LEAST_WORDS words is named by its smallest shingle, as equal runs have the same
+one. Runs around one shingle make up a phrase: equal phrases repeat as a whole,
+and only phrases that share their shingle but differ further out are compared
+run by run.
 """
 
 from __future__ import annotations
@@ -16,18 +22,42 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from beatwise.llm.components import connected_components
 from beatwise.llm.groups import jaccard_links, links_within
+from beatwise.llm.repeated_passages import parse
 from beatwise.llm.text_arrays import (
     BASE, grouped_min_hashes, lower_ascii, mix, packed_texts, permutations, prefix_hash, row_shingle_sets, shingles, span_hash,
     text_slices, unpacked, words,
 )
 from beatwise.session import checkpoint_dir
 
-#: Shorter paragraphs, such as headings and licence lines, may repeat.
+#: Shorter paragraphs and passages, such as headings and licence lines, may repeat.
 LEAST_WORDS = 25
+#: Words of the shingle that names a run.
+NAMING = 5
 PERCENT = 80
 #: Two paragraphs at 80% similarity meet in one of 8 bands of 2 with a probability of 0.9997.
 BANDS, ROWS = 8, 2
-PARAGRAPHS = "doc_id long, line int, key binary, bands array<long>"
+PARAGRAPHS = "doc_id long, line int, n_lines int, key binary, bands array<long>"
+PHRASES = "doc_id long, line int, trigger long, phrase long, at int, runs int"
+
+
+def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Word hashes of several texts, the first word of each paragraph, and its text, first line and number of lines.
+
+    A line of LEAST_WORDS words or more is a paragraph; shorter neighbouring lines make up one together.
+    """
+    # Lines take the part of rows: each begins after a line break or where a text begins.
+    starts = np.union1d(offsets[:-1], np.flatnonzero(data == 10) + 1)
+    starts = starts[starts < len(data)]
+    owner = np.searchsorted(offsets, starts, side="right") - 1
+    line = np.arange(len(starts)) - np.searchsorted(starts, offsets[owner])
+    lowered = lower_ascii(data)
+    begin, end, rows = words(lowered, np.append(starts, len(data)))
+    short = np.diff(rows) < LEAST_WORDS
+    opens = np.ones(len(starts), bool)
+    opens[1:] = ~(short[1:] & short[:-1] & (owner[1:] == owner[:-1]))
+    first = np.flatnonzero(opens)
+    return (span_hash(prefix_hash(lowered), begin, end), np.append(rows[first], rows[-1]),
+            owner[first], line[first], np.diff(np.append(first, len(starts))))
 
 
 def _paragraph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,21 +65,14 @@ def _paragraph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         doc_ids = batch.column("doc_id").to_numpy()
         for first_row, data, offsets in text_slices(batch.column("text")):
-            # Lines take the part of rows: each begins after a line break or where a text begins.
-            starts = np.union1d(offsets[:-1], np.flatnonzero(data == 10) + 1)
-            starts = starts[starts < len(data)]
-            if not len(starts):
+            if not len(data):
                 continue
-            owner = np.searchsorted(offsets, starts, side="right") - 1
-            line = np.arange(len(starts)) - np.searchsorted(starts, offsets[owner])
-            lowered = lower_ascii(data)
-            begin, end, rows = words(lowered, np.append(starts, len(data)))
-            word_hash = span_hash(prefix_hash(lowered), begin, end)
+            word_hash, rows, owner, line, n_lines = _paragraphs(data, offsets)
             hashes, first = shingles(word_hash, rows)
             long = np.flatnonzero(np.diff(rows) >= LEAST_WORDS)
             if not len(long):
                 continue
-            # Only the shingles of long enough lines count; each of those lines has some.
+            # Only the shingles of long enough paragraphs count; each of those has some.
             inside = np.repeat(np.diff(rows) >= LEAST_WORDS, np.diff(first))
             counts = np.diff(first)[long]
             least = grouped_min_hashes(hashes[inside], np.cumsum(counts) - counts, multipliers).astype(np.uint64)
@@ -62,41 +85,99 @@ def _paragraph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             keys = np.stack([s[rows[long + 1]] - s[rows[long]] for s in sums], axis=1)
             n = len(long)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids[first_row + owner[long]]), pa.array(line[long].astype(np.int32)),
+                [pa.array(doc_ids[first_row + owner[long]]), pa.array(line[long].astype(np.int32)), pa.array(n_lines[long].astype(np.int32)),
                  pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(np.arange(0, 16 * n + 1, 16, dtype=np.int32)), pa.py_buffer(keys.tobytes())]),
                  pa.ListArray.from_arrays(np.arange(0, BANDS * n + 1, BANDS, dtype=np.int32), pa.array(bands.ravel().view(np.int64)))],
-                ["doc_id", "line", "key", "bands"])
+                ["doc_id", "line", "n_lines", "key", "bands"])
 
 
 def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingle sets of the wanted lines of each text."""
+    """Shingle sets of the wanted paragraphs of each text."""
     for batch in batches:
         ids, lines = [], []
         for text, wanted in zip(batch.column("text"), batch.column("lines")):
-            paragraphs = unpacked(text.as_py()).split(b"\n")
+            rows = unpacked(text.as_py()).split(b"\n")
             for w in wanted.as_py():
                 ids.append(w["id"])
-                lines.append(paragraphs[w["line"]] if w["line"] < len(paragraphs) else b"")
+                lines.append(b"\n".join(rows[w["line"]:w["line"] + w["n_lines"]]))
         sets = [s.view(np.int64) for s in row_shingle_sets(pa.array(lines, pa.binary()))]
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
-def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Phrases of each text: first word, counted from the start of the text, and number of runs."""
+    for batch in batches:
+        doc_ids = batch.column("doc_id").to_numpy()
+        for first_row, data, offsets in text_slices(batch.column("text")):
+            if not len(data):
+                continue
+            word_hash, rows, owner, line, _ = _paragraphs(data, offsets)
+            first, runs, triggers, phrases = parse(word_hash, rows, LEAST_WORDS, NAMING)
+            paragraph = np.searchsorted(rows, first, side="right") - 1
+            opening = rows[np.searchsorted(owner, owner[paragraph])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_ids[first_row + owner[paragraph]]), pa.array(line[paragraph].astype(np.int32)), pa.array(triggers.view(np.int64)),
+                 pa.array(phrases.view(np.int64)), pa.array((first - opening).astype(np.int32)), pa.array(runs.astype(np.int32))],
+                ["doc_id", "line", "trigger", "phrase", "at", "runs"])
+
+
+def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run of the wanted phrases with its hash."""
+    for batch in batches:
+        found = [[np.zeros(0, t)] for t in (np.int64, np.int32, np.int32, np.int64)]
+        for doc_id, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("phrases")):
+            data = lower_ascii(np.frombuffer(unpacked(text.as_py()), np.uint8))
+            begin, end, _ = words(data, np.array([0, len(data)]))
+            sums = prefix_hash(span_hash(prefix_hash(data), begin, end))
+            line, first, runs = (wanted.values.field(c).to_numpy() for c in ("line", "at", "runs"))
+            at = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+            # Another text with the same doc_id may be shorter.
+            line, at = (x[at + LEAST_WORDS <= len(begin)] for x in (np.repeat(line, runs), at))
+            hashes = span_hash(sums, at, at + LEAST_WORDS).view(np.int64)
+            for column, values in zip(found, (np.full(len(at), doc_id), line, at.astype(np.int32), hashes)):
+                column.append(values)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], ["doc_id", "line", "at", "run"])
+
+
+def _without_words(data: bytes, passages: list[dict], gone: set[int]) -> bytes:
+    """The lines of a text that are not `gone`, without the words of the passages. Lines left blank go too."""
+    array = np.frombuffer(data, np.uint8)
+    begin, _, _ = words(array, np.array([0, len(array)]))
+    begin = np.append(begin, len(array))
+    cut = np.zeros(len(array), bool)
+    for p in passages:
+        cut[begin[min(p["from"], len(begin) - 1)]:begin[min(p["to"], len(begin) - 1)]] = True
+    rest, at = [], 0
+    for i, line in enumerate(data.split(b"\n")):
+        mask = cut[at:at + len(line)]
+        if i not in gone:
+            left = array[at:at + len(line)][~mask].tobytes().rstrip() if mask.any() else line
+            if left or not mask.any():
+                rest.append(left)
+        at += len(line) + 1
+    return b"\n".join(rest)
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for text, removed in zip(batch.column("text"), batch.column("removed_lines")):
+        for text, removed, passages in zip(batch.column("text"), batch.column("removed_lines"), batch.column("_passages")):
             rest = unpacked(text.as_py()) if text.is_valid else None
-            if removed.is_valid:
+            if rest and removed.is_valid:
                 gone = set(removed.as_py())
-                rest = b"\n".join(x for i, x in enumerate(rest.split(b"\n")) if i not in gone)
+                if len(passages):
+                    rest = _without_words(rest, passages.as_py(), gone)
+                else:
+                    rest = b"\n".join(x for i, x in enumerate(rest.split(b"\n")) if i not in gone)
             texts.append(rest)
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()).cast(pa.string()))
+        batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()).cast(pa.string()))
+        yield batch.drop_columns(["_passages"])
 
 
 def _first_places(found: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """(key, first): where the first paragraph of its kind stands, for each key that stands for more than one paragraph."""
     distinct = found.groupBy("key").agg(
-        F.min(F.struct("doc_id", "line")).alias("place"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("times"))
+        F.min(F.struct("doc_id", "line", "n_lines")).alias("place"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("times"))
     distinct = distinct.withColumn("id", F.xxhash64("key"))
     banded = distinct.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
@@ -104,9 +185,9 @@ def _first_places(found: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     meeting = meeting.select("id", "key", "place", "band").checkpoint()
 
     wanted = meeting.select("place", "id").distinct().groupBy(F.col("place.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("place.line", "id")).alias("lines"))
+        F.collect_list(F.struct("place.line", "place.n_lines", "id")).alias("lines"))
     texts = docs.select("doc_id", "text").mapInArrow(packed_texts, "doc_id long, text binary").join(wanted, "doc_id")
-    # Rows that share a doc_id may name a line twice; either will do.
+    # Rows that share a doc_id may name a paragraph twice; either will do.
     sets = texts.mapInArrow(_paragraph_sets, "id long, shingles array<long>").dropDuplicates(["id"])
 
     def similar(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -125,40 +206,66 @@ def _first_places(found: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, lines): the numbers, from 0, of the lines that repeat an earlier paragraph.
+    """(doc_id, line): the numbers, from 0, of the lines of paragraphs that repeat an earlier one.
 
     Earlier means a smaller doc_id, or a smaller line number in the same document.
     """
-    checkpoint_dir(docs.sparkSession)
-    named = docs.filter("doc_id is not null")
-    found = named.select("doc_id", "text").mapInArrow(_paragraph_rows, PARAGRAPHS).checkpoint()
-    later = found.select("doc_id", "line", "key").join(_first_places(found, named, percent), "key")
+    found = docs.select("doc_id", "text").mapInArrow(_paragraph_rows, PARAGRAPHS).checkpoint()
+    later = found.select("doc_id", "line", "n_lines", "key").join(_first_places(found, docs, percent), "key")
     later = later.filter(F.struct("doc_id", "line") != F.struct("first.doc_id", "first.line"))
-    return later.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    return later.select("doc_id", F.explode(F.sequence("line", F.col("line") + F.col("n_lines") - 1)).alias("line"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """(doc_id, from, to): words, counted from 0, of runs of LEAST_WORDS or more that an earlier paragraph has."""
+    place = F.struct("doc_id", "line")
+    phrases = docs.select("doc_id", "text").mapInArrow(_phrase_rows, PHRASES)
+    dictionary = phrases.groupBy("trigger", "phrase").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+    triggers = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("variants"), F.sum("times").alias("seen")).filter("seen > 1")
+    shared = dictionary.join(triggers.select("trigger", "variants"), "trigger").filter("times > 1 or variants > 1")
+    met = phrases.join(shared, ["trigger", "phrase"]).select("doc_id", "line", "at", "runs", "variants", (place != F.col("first")).alias("later")).checkpoint()
+    whole = met.filter("later").select("doc_id", F.col("at").alias("from"), (F.col("at") + F.col("runs") + (LEAST_WORDS - 1)).alias("to"))
+
+    differing = met.filter("not later and variants > 1").groupBy("doc_id").agg(F.collect_set(F.struct("line", "at", "runs")).alias("phrases"))
+    texts = docs.select("doc_id", "text").mapInArrow(packed_texts, "doc_id long, text binary")
+    runs = texts.join(differing, "doc_id").mapInArrow(_run_rows, "doc_id long, line int, at int, run long").checkpoint()
+    firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").select("run", "first")
+    single = runs.join(firsts, "run").filter(place != F.col("first"))
+    return whole.unionAll(single.select("doc_id", F.col("at").alias("from"), (F.col("at") + LEAST_WORDS).alias("to")))
 
 
 def cut_repeated_paragraphs(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """`docs` with repeated paragraphs cut out of `text`, and a column `removed_lines` with their numbers.
+    """`docs` with repeated paragraphs and passages cut out of `text`, and a column `removed_lines` with the lines of the paragraphs.
 
-    A paragraph is a line of at least LEAST_WORDS words. Two are the same where
-    their sets of 5-word shingles, with A-Z lower-cased, have a Jaccard
-    similarity of `percent` or more, directly or over others; the one with the
-    smallest doc_id and line number stays. All other lines are left as they are.
+    A paragraph is a line of at least LEAST_WORDS words, or shorter neighbouring
+    lines that have as many together. Two are the same where their sets of
+    5-word shingles, with A-Z lower-cased, have a Jaccard similarity of
+    `percent` or more, directly or over others; the one with the smallest doc_id
+    and line number stays.
+
+    From the other paragraphs, every run of at least LEAST_WORDS words goes that
+    also stands in an earlier paragraph, word for word with A-Z lower-cased. A
+    run that only repeats within its own paragraph stays. All else is left as it is.
 
     Null and empty texts stay so. Rows without doc_id take no part; rows that
     share a doc_id count as one place. An empty table gives an empty result.
     A column `n_chars` is brought up to date.
     """
-    repeated = repeated_lines(docs, percent).select(F.col("doc_id").alias("_id"), F.col("lines").alias("removed_lines"))
+    checkpoint_dir(docs.sparkSession)
+    named = docs.filter("doc_id is not null")
+    lines = repeated_lines(named, percent).select("doc_id", "line", F.lit(None).cast("struct<from: int, to: int>").alias("run"))
+    runs = repeated_runs(named).select("doc_id", F.lit(None).cast("int").alias("line"), F.struct("from", "to").alias("run"))
+    repeated = lines.unionAll(runs).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_set("line").alias("removed_lines"), F.collect_list("run").alias("_passages"))
     columns = docs.schema.fields
     packed = T.StructType([T.StructField("text", T.BinaryType()) if f.name == "text" else f for f in columns])
     joined = docs.mapInArrow(packed_texts, packed).join(repeated, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    cut = joined.mapInArrow(_without_lines, T.StructType([*columns, T.StructField("removed_lines", T.ArrayType(T.IntegerType()))]))
+    cut = joined.mapInArrow(_without_repeats, T.StructType([*columns, T.StructField("removed_lines", T.ArrayType(T.IntegerType()))]))
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the paragraphs that an earlier one has: doc_id, n_removed, removed_lines, text."""
+    """Every document without the paragraphs and passages that an earlier one has: doc_id, n_removed, removed_lines, text."""
     cut = cut_repeated_paragraphs(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     lines = F.coalesce(F.array_sort("removed_lines"), F.array().cast("array<int>"))
     return cut.select("doc_id", F.size(lines).cast("long").alias("n_removed"), lines.alias("removed_lines"), "text")

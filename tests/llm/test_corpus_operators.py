@@ -111,6 +111,18 @@ def test_repeated_paragraphs(docs, nothing):
     assert repeated_paragraphs.cut_repeated_paragraphs(nothing).count() == 0
 
 
+def test_passages_inside_paragraphs(spark):
+    rng = random.Random(8)
+    a, b, c, d, e, f = (sentence(rng, 30) for _ in range(6))
+    passage, listed = sentence(rng, 30), "\n".join(sentence(rng, 6) for _ in range(6))
+    before, after = sentence(rng, 20), sentence(rng, 20)
+    rows = [(1, f"{a} {passage} {b}"), (2, f"{c} {passage.upper()} {d}\nend"), (3, f"{e}\n{listed}"), (4, f"{f}\n{listed}"),
+            (5, f"{passage[:60]} {sentence(rng, 3)}"), (6, f"{before}\n{listed}\n{after}"), (7, f"{passage} x {passage}")]
+    cut = repeated_paragraphs.cut_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    found = {r.doc_id: r.text for r in cut.collect()}
+    assert found == dict(rows) | {2: f"{c} {d}\nend", 4: f, 6: f"{before}\n{after}", 7: "x"}
+
+
 def test_fingerprints(docs, nothing):
     known = sorted({r[:2] for r in corpus() if r[0] is not None})
     found = {r.doc_id: r for r in fingerprints.fingerprint_stability(docs.filter("doc_id is not null").dropDuplicates(["doc_id"])).collect()}
