@@ -5,7 +5,8 @@ document against its own group. Plain means and covariances would be bent by
 the very documents to be found; the minimum covariance determinant fits them
 to the most consistent part of each group instead, by repeating "fit, keep the
 nearest part, fit again". Groups are aggregated, never gathered, and a fit is a
-row of sums, so a group may hold any share of the documents.
+row of sums, so a group may hold any share of the documents. Where a group is
+too small to show what is usual, its language does, or else the whole corpus.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ CORE_PART, CORE_TO_ALL = 0.75, 1.486
 ROUNDS = 3
 #: Squared distance beyond which a document is rejected: less than one in ten million of normally spread ones.
 CUTOFF = 40.0
-#: A group with fewer documents has no reliable usual; there only the fixed limits hold.
+#: A group with fewer documents has no reliable usual; the next wider one stands in. The whole corpus is never too small.
 LEAST_GROUP = 50
 
 
@@ -79,12 +80,29 @@ def _cholesky(fits: DataFrame) -> DataFrame:
     return fits
 
 
+def _levels() -> Column:
+    """The groups that a row belongs to, from the narrowest (0) to the whole corpus (2)."""
+    none = F.lit(None).cast("string")
+    levels = [(F.col("lang"), F.col("source")), (F.col("lang"), none), (none, none)]
+    return F.explode(F.array(*[F.struct(F.lit(i).alias("level"), a.alias("in_lang"), b.alias("in_source")) for i, (a, b) in enumerate(levels)])).alias("_in")
+
+
+def usual_fits(measures: DataFrame) -> DataFrame:
+    """For each lang and source, the fit of the narrowest group that is large enough."""
+    level = ["level", "in_lang", "in_source"]
+    fits = group_fits(measures.select(*MEASURES, _levels()).select(*MEASURES, "_in.*"), level)
+    parts = [c for c in fits.columns if c not in level]
+    own = measures.select("lang", "source").distinct().select("lang", "source", _levels()).select("lang", "source", "_in.*")
+    found = _with_fit(own, fits, level).groupBy("lang", "source").agg(F.min_by(F.struct(*parts), "level").alias("fit"))
+    return found.select("lang", "source", "fit.*")
+
+
 def group_fits(measures: DataFrame, groups: list[str]) -> DataFrame:
-    """Location and spread of the consistent part of each group, one row per group of LEAST_GROUP rows or more."""
+    """Location and spread of the consistent part of each group: those of LEAST_GROUP rows or more, and the whole corpus."""
     names = list(MEASURES)
     quartiles = measures.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"), *[F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(f"_q{i}") for i, n in enumerate(names)])
-    fits = quartiles.filter(F.col("_n") >= LEAST_GROUP).select(
+    fits = quartiles.filter((F.col("_n") >= LEAST_GROUP) | (F.col("level") == 2)).select(
         *groups, *[F.col(f"_q{i}")[1].alias(f"_m{i}") for i in range(len(names))],
         *[(((F.col(f"_q{i}")[2] - F.col(f"_q{i}")[0]) / 1.349) + floor if i == j else F.lit(0.0)).alias(f"_l{i}{j}")
           for i, floor in enumerate(MEASURES.values()) for j in range(i + 1)]).checkpoint()
@@ -112,7 +130,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     30% of its words in 8-word windows that its text repeats. The others are
     rejected where their size, word length, symbols and repetition together lie
     far from what is usual in their language and source; null is a group like
-    any other. Groups below LEAST_GROUP documents only have the fixed limits.
+    any other. Where these have fewer than LEAST_GROUP documents that pass the
+    limits, what is usual in the language counts, or else in the whole corpus.
 
     A null or empty text has no words and fails. Repeated rows stay repeated,
     an empty table gives an empty result, further columns are ignored.
@@ -129,7 +148,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "symbols": share("n_symbols", "word_chars"),
         "repetition": share("n_repeat_words", "n_words"),
     }).checkpoint()
-    fits = group_fits(judged.filter("not base_failed"), groups)
+    fits = usual_fits(judged.filter("not base_failed"))
     usual = F.coalesce(_squared_distance() <= CUTOFF, F.lit(True))
     return _with_fit(judged, fits, groups, "left").select("doc_id", *counts, "base_failed", (~F.col("base_failed") & usual).alias("kept"))
 

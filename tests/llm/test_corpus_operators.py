@@ -215,6 +215,15 @@ def test_outliers_are_rejected(spark):
     assert {r.doc_id for r in judged if not r.kept} == set(range(1000, 1010))
 
 
+def test_outliers_of_small_groups_are_rejected(spark):
+    rng = random.Random(3)
+    rows = [(i, sentence(rng, rng.randint(50, 300)), "en" if i < 90 else f"l{i}", f"s{i % 30}") for i in range(120)]
+    rows += [(1000 + i, " ".join(w + "###" for w in sentence(rng, 100).split()), lang, f"s{i}") for i, lang in enumerate(["en", "en", "xx", None])]
+    for part in (rows, rows[:20] + rows[-1:]):
+        judged = quality_rules.judge_quality(spark.createDataFrame(part, "doc_id long, text string, lang string, source string")).collect()
+        assert {r.doc_id for r in judged if not r.kept} == {r[0] for r in part if r[0] >= 1000}
+
+
 def test_licenses(docs, nothing, spark):
     filler = sentence(random.Random(1), 300)
     rows = [(1, f"{filler}\nReleased under the MIT License.\n{filler}"), (2, "ALL RIGHTS RESERVED"), (3, filler), (4, None), (5, "under the license")]
