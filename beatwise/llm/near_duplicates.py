@@ -1,12 +1,12 @@
 """Near-duplicate documents by an inverted join over MinHash signature coordinates.
 
 Documents are posted under (coordinate, value) pairs of their signatures. A
-pair worth confirming agrees in at least MATCHES of COORDINATES coordinates, so
+pair worth confirming agrees in a least number of the COORDINATES coordinates, so
 
 * a document that shares fewer coordinates than that with the whole corpus has
   no partner and is dropped before any comparison (counted by one aggregation);
 * the others need to meet under a short prefix of the coordinates only: two
-  documents at the similarity looked for differ in all PREFIX of them with a
+  documents at the similarity looked for differ in all of it with a
   probability below one in a million;
 * within a posting, documents already connected are skipped: only a spanning
   forest of the candidate links goes on, never all pairs.
@@ -19,7 +19,9 @@ blocks, so a group of copies never has to fit one task.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,24 @@ from beatwise.llm.text_arrays import min_hashes, permutations, row_shingle_sets
 from beatwise.session import checkpoint_dir
 
 COORDINATES = 64
-#: At 85% similarity 54 of 64 coordinates agree on average, with a deviation of 2.9.
-MATCHES = 40
-PREFIX = 9
+#: Pairs that agree in fewer coordinates than usual by so many standard deviations are not confirmed.
+DEVIATIONS = 5.04
+#: Probability at which two documents at the similarity looked for may miss each other in the prefix.
+MISSED = 4e-8
 PERCENT = 85
 
 
+def least_matches(percent: int) -> int:
+    """Coordinates in which two documents of this similarity agree at least."""
+    share = percent / 100
+    return max(1, math.floor(COORDINATES * share - DEVIATIONS * math.sqrt(COORDINATES * share * (1 - share))))
+
+
+def prefix_length(percent: int) -> int:
+    """Coordinates under which two documents of this similarity meet."""
+    return min(COORDINATES, math.ceil(math.log(MISSED) / math.log(max(1 - percent / 100, MISSED))))
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     multipliers = permutations(COORDINATES)
     for batch in batches:
@@ -50,32 +64,33 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(signatures, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "set_key", "signature"])
 
 
-def _similar_signatures(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _similar_signatures(table: pa.Table, matches: int) -> tuple[np.ndarray, np.ndarray]:
     column = table["signature"].combine_chunks()
     signatures = column.flatten().to_numpy().reshape(len(column), COORDINATES)
     if len(column) == 2:
-        hit = (signatures[0] == signatures[1]).sum() >= MATCHES
+        hit = (signatures[0] == signatures[1]).sum() >= matches
         return (np.array([0]), np.array([1])) if hit else (np.zeros(0, int), np.zeros(0, int))
     agree = np.zeros((len(column), len(column)), np.uint8)
     for i in range(COORDINATES):
         agree += signatures[:, i][:, None] == signatures[:, i][None, :]
-    return np.nonzero(np.triu(agree >= MATCHES, 1))
+    return np.nonzero(np.triu(agree >= matches, 1))
 
 
-def candidate_clusters(sets: DataFrame) -> DataFrame:
+def candidate_clusters(sets: DataFrame, percent: int) -> DataFrame:
     """(id, component) of the sets (id, signature) that may have a partner."""
+    matches = least_matches(percent)
     posted = sets.select("id", F.posexplode("signature").alias("coordinate", "value"))
     shared = posted.groupBy("coordinate", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     partnered = (
         posted.join(shared, ["coordinate", "value"])
-        .groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MATCHES).select("id")
+        .groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= matches).select("id")
     )
     prefix = (
         sets.join(partnered, "id")
-        .select("id", "signature", F.posexplode(F.slice("signature", 1, PREFIX)).alias("coordinate", "value"))
+        .select("id", "signature", F.posexplode(F.slice("signature", 1, prefix_length(percent))).alias("coordinate", "value"))
         .select("id", "signature", (F.col("coordinate") * F.lit(1 << 32) + F.col("value")).alias("posting"))
     )
-    return connected_components(links_within(prefix, "posting", "id", _similar_signatures))
+    return connected_components(links_within(prefix, "posting", "id", partial(_similar_signatures, matches=matches)))
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -100,7 +115,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame
         .groupBy("set_key").agg(F.min("doc_id").alias("id"), F.min_by("signature", "doc_id").alias("signature"))
         .groupBy("id").agg(F.min("set_key").alias("set_key"), F.min("signature").alias("signature"))
     )
-    clusters = candidate_clusters(sets.select("id", "signature")).checkpoint()
+    clusters = candidate_clusters(sets.select("id", "signature"), percent).checkpoint()
 
     def similar(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return jaccard_links(list(row_shingle_sets(table["text"])), percent)

@@ -21,8 +21,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group of near copies, at least 80% alike."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def paragraph_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

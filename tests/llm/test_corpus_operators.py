@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from beatwise.llm import (
     fingerprints, license_scan, main_text, mixing, near_duplicates, packing, quality_rules, repeated_paragraphs, repeated_passages, url_rules,
 )
@@ -77,6 +78,16 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def test_pipeline_drops_copies_from_80_percent(spark):
+    words = sentence(random.Random(6), 104).split()
+    texts = [words, words[:50] + ["changed"] + words[51:70] + ["changed"] + words[71:], ["x"] + words[5:], words[:20] + ["a"] * 40]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    assert [round(100 * len(shingle_set(rows[0][1]) & shingle_set(t)) / len(shingle_set(rows[0][1]) | shingle_set(t))) for _, t in rows[1:2]] == [82]
+    kept = corpus_pipeline.near_duplicate_removal(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 3]
+    assert [(near_duplicates.least_matches(p), near_duplicates.prefix_length(p)) for p in (80, 85, 100)] == [(35, 11), (40, 9), (64, 1)]
+
+
 def test_repeated_passages(docs, nothing):
     data = [(r[0], (r[1] or "").encode()) for r in corpus()]
     seen = collections.Counter(b[i:i + 400] for _, b in data for i in range(len(b) - 399))
