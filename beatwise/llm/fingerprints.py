@@ -28,7 +28,11 @@ SLACK = 64
 
 
 def closed_syncmers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the closed syncmers of a text's bytes; a text shorter than K is its own anchor."""
+    """Places and hashes of the closed syncmers of a text's bytes.
+
+    A text shorter than K is its own anchor. A slightly longer one may have no
+    closed syncmer; then its k-mer with the smallest hash is the anchor.
+    """
     if len(data) < K:
         whole = np.array([len(data)])
         return np.zeros(min(len(data), 1), int), span_hash(prefix_hash(data), whole * 0, whole)[:len(data)]
@@ -45,6 +49,8 @@ def closed_syncmers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             step *= 2
         least = np.minimum(least[:n], least[width - step:width - step + n])
         chosen = np.flatnonzero((inner[:n] == least) | (inner[width - 1:width - 1 + n] == least))
+        if len(data) == len(part) and not len(chosen):
+            chosen = np.argmin(span_hash(sums, at[:n], at[:n] + K), keepdims=True)
         places.append(chosen + low)
         hashes.append(span_hash(sums, chosen, chosen + K))
     return np.concatenate(places), np.concatenate(hashes)

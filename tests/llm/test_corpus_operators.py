@@ -150,6 +150,14 @@ def test_fingerprints(docs, nothing):
     assert fingerprints.fingerprint_stability(nothing).count() == 0
 
 
+def test_short_texts_have_anchors():
+    rng = random.Random(7)
+    marks = [fingerprints.fingerprint(sentence(rng, 20)[:n]) for n in range(1, 45) for _ in range(20)]
+    long = [m for i, m in enumerate(marks) if i >= 20 * 15]
+    assert all(marks) and len(set(long)) == len(long)
+    assert fingerprints.likeness(long[0], long[1]) == 0 and fingerprints.fingerprint("") == ""
+
+
 def test_packing(docs, nothing):
     from tokenizers import Tokenizer
 
