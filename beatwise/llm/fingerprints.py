@@ -9,6 +9,7 @@ each with its place in the text.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 from collections.abc import Iterator
 
@@ -23,8 +24,6 @@ K, S = 24, 8
 #: Anchors kept. The likeness of two half alike texts is off by about 0.06 on average.
 ANCHORS = 64
 ANCHOR = np.dtype([("hash", ">u4"), ("place", ">u4")])
-#: Anchors match where their distance has shifted as that of the others has, give or take this many bytes.
-SLACK = 64
 
 
 def closed_syncmers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,11 +65,29 @@ def fingerprint(text: str) -> str:
     return anchors.tobytes().hex()
 
 
+def _longest_chain(places: np.ndarray) -> list[int]:
+    """Indices of the longest rising series among the places."""
+    ends: list[int] = []
+    tails: list[int] = []
+    before = []
+    for i, place in enumerate(places.tolist()):
+        n = bisect.bisect_left(ends, place)
+        before.append(tails[n - 1] if n else -1)
+        ends[n:n + 1] = [place]
+        tails[n:n + 1] = [i]
+    chain, i = [], tails[-1] if tails else -1
+    while i >= 0:
+        chain.append(i)
+        i = before[i]
+    return chain
+
+
 def likeness(a: str, b: str) -> float:
-    """Estimated share of their anchors that two texts have in common at matching places, from 0 to 1.
+    """Estimated share of their anchors that two texts have in common in the same order, from 0 to 1.
 
     A text and a copy with a quarter of it replaced score about 0.75. The
-    smallest hashes of both texts together are a fair sample of all anchors.
+    smallest hashes of both texts together are a fair sample of all anchors. Text
+    inserted or left out anywhere moves the anchors behind it, not their order.
     Two empty texts are alike, an empty and another one are not.
     """
     if a == b:
@@ -80,9 +97,9 @@ def likeness(a: str, b: str) -> float:
     both, i, j = np.intersect1d(left["hash"], right["hash"], return_indices=True)
     if not len(both):
         return 0.0
-    shift = left["place"][i].astype(np.int64) - right["place"][j]
-    known = np.isin(both, sample) & (np.abs(shift - np.median(shift)) <= SLACK)
-    shared = known.sum() / len(sample)
+    order = np.argsort(left["place"][i])
+    chain = order[_longest_chain(right["place"][j][order])]
+    shared = np.isin(both[chain], sample).sum() / len(sample)
     return float(2 * shared / (1 + shared))
 
 

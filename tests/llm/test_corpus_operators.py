@@ -158,6 +158,14 @@ def test_short_texts_have_anchors():
     assert fingerprints.likeness(long[0], long[1]) == 0 and fingerprints.fingerprint("") == ""
 
 
+def test_insertions_keep_anchors():
+    rng = random.Random(9)
+    first, second, inserted = sentence(rng, 150), sentence(rng, 150), sentence(rng, 40)
+    whole, longer, swapped = (fingerprints.fingerprint(" ".join(t)) for t in ([first, second], [first, inserted, second], [second, first]))
+    assert fingerprints.likeness(whole, longer) > 0.85
+    assert 0.4 < fingerprints.likeness(whole, swapped) < 0.85
+
+
 def test_packing(docs, nothing):
     from tokenizers import Tokenizer
 
