@@ -39,6 +39,8 @@ UNWANTED_WORDS = {
     "subscribe", "signup", "login", "search", "share", "sharing", "social", "related", "recommended", "comment", "comments",
     "respond", "reply", "replies", "disqus", "hidden"}
 CONTENT_WORDS = {"article", "content", "post", "entry", "story", "main", "text"}
+#: Words that name a part of a page only together with another one, as in "comment-list".
+PART_WORDS = {"area", "list", "section", "item", "box", "block", "thread", "body", "title", "form", "text", "left", "right", "top", "bottom"}
 #: A start tag ends an open element of these kinds, up to the nearest element of the second set.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -49,16 +51,30 @@ TEXTS = "page_id long, url string, text string, n_chars long"
 
 
 class Element:
-    """An open or closed block element: its path, nearest container, and whether an article would not hold it."""
+    """An open or closed block element: its path, nearest container, and whether an article would not hold it.
 
-    __slots__ = ("tag", "path", "parent", "container", "unwanted", "weight")
+    A tag settles that at once. Names may also describe what an element holds or
+    lacks, as "has-sidebar" around a whole article does, so elements that are
+    `marked` by them are judged when the page has been read: see judge_marked.
+    """
+
+    __slots__ = ("tag", "path", "parent", "container", "unwanted", "weight", "marked", "plain", "article", "held")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         names = {k.lower(): a or b or c for k, a, b, c in NAMING.findall(attributes)} if attributes else {}
         words = set(WORD.findall(CAMEL.sub(" ", " ".join(names.values())).lower()))
         self.tag, self.parent = tag, parent
-        self.unwanted = (parent is not None and parent.unwanted) or tag in UNWANTED_TAGS or (
-            tag not in ("html", "body") and bool(words & UNWANTED_WORDS))
+        self.unwanted = (parent is not None and parent.unwanted) or tag in UNWANTED_TAGS
+        self.marked = tag not in ("html", "body") and bool(words & UNWANTED_WORDS)
+        self.plain = self.marked and any(
+            UNWANTED_WORDS & (own := set(WORD.findall(CAMEL.sub(" ", name).lower()))) and own <= UNWANTED_WORDS | PART_WORDS
+            for value in names.values() for name in value.split())
+        self.article, self.held = False, 0
+        if tag in ("article", "main") and not self.marked and not self.unwanted:
+            while parent:
+                parent.article = True
+                parent = parent.parent
+            parent = self.parent
         first = re.sub(r"\d+", "", names.get("class", "").split(" ")[0])
         above = parent.path if parent else ""
         self.path = f"{above}>{tag}.{first}" if first else f"{above}>{tag}"
@@ -66,6 +82,33 @@ class Element:
         self.container = self if tag in CONTAINERS else parent.container if parent else self
 
 
+def judge_marked(blocks: list[tuple[Element, str, int]]) -> None:
+    """Set `unwanted` for what lies in marked elements, except in those that hold the article itself.
+
+    These have most of the page's text outside links, or an article or main
+    element. An element that is named as an unwanted part and nothing else, such
+    as "comments", needs both.
+    """
+    total, around = 0, []
+    for element, text, linked in blocks:
+        if element.unwanted:
+            continue
+        total += len(text) - linked
+        above, box = [], element
+        while box:
+            if box.marked:
+                box.held += len(text) - linked
+                above.append(box)
+            box = box.parent
+        if above:
+            around.append((element, above))
+    for element, above in around:
+        for box in above:
+            most = 2 * box.held > total
+            if not (most and box.article if box.plain else most or box.article):
+                element.unwanted = True
+
+
 def read_blocks(page: str) -> list[tuple[Element, str, int]]:
     """The text blocks of a page in order: innermost element, text, and how much of it is links."""
     open_elements = [Element("html", "", None)]
@@ -120,6 +163,7 @@ def read_blocks(page: str) -> list[tuple[Element, str, int]]:
     if at < len(page):
         parts.append(page[at:])
     finish()
+    judge_marked(blocks)
     return blocks
 
 

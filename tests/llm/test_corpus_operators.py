@@ -283,3 +283,17 @@ def test_main_text(spark, monkeypatch, parts):
     rows = [(n, "http://h.net/", layout.format(n=n, more=comment if n == 3 else "")) for n in range(6)] + [(7, None, None), (8, "x", "")]
     found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {n: f"Title {n}\nOne two & three\nFour five" for n in range(6)} | {7: "", 8: ""}
+
+
+@pytest.mark.parametrize("wrapper", ['<div class="content-sidebar-wrap">', '<div class="has-sidebar">', '<section id="no-comments">', '<div class="sidebar"><main>'])
+def test_wrappers_named_after_other_parts(wrapper):
+    aside = '<div class="sidebar widget"><p>Also read this</p></div><div class="comment-list"><p>A reader comments</p></div>'
+    page = f'<html><body>{wrapper}<div class="story"><h1>Title</h1><p>{"The article has some words. " * 5}</div>{aside}</body></html>'
+    blocks = main_text.read_blocks(page)
+    assert main_text.text_at(blocks, None) == "Title\n" + " ".join(["The article has some words."] * 5)
+
+
+def test_long_comments_stay_out():
+    comments = '<div id="comments" class="comments-area"><p>' + "a long comment " * 40 + "</p></div>"
+    blocks = main_text.read_blocks(f'<html><body><div class="post"><p>A short article.</p>{comments}</div></body></html>')
+    assert main_text.text_at(blocks, None) == "A short article."
