@@ -14,8 +14,9 @@ dictionary holds each distinct phrase once, with the number of its occurrences:
   together.
 
 The suffix order is that of 64-bit hashes of the first LENGTH bytes, not the
-alphabet: only equality at that length matters, and hashes can be dealt out
-evenly, so that a trigger with any number of phrases is spread over many tasks.
+alphabet: only equality at that length matters. Phrases of a common trigger are
+not gathered at all: each of their strings is sent on once, as its hash, and
+equal hashes are counted, so any number of phrases is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from beatwise.session import checkpoint_dir
 LENGTH = 400
 #: Bytes that a trigger's hash covers. Longer ones leave fewer phrases to compare, but make more phrases.
 TRIGGER = 64
-#: Phrases around one trigger that are compared in one task, on average.
+#: Phrases around one trigger that are compared in one task, at most.
 COMPARED = 5000
 NO_ID = -(1 << 63)
 PARSE = "phrases array<struct<trigger: bigint, phrase: bigint, place: bigint>>"
@@ -90,8 +91,7 @@ def _parse_texts(length: int, trigger: int):
 def _repeated_suffixes(length: int):
     """Spans of phrases in which strings equal those of other phrases of the same trigger."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["trigger", "slice"]):
-            slices, own = table["slices"][0].as_py(), table["slice"][0].as_py()
+        for table in whole_groups(batches, ["trigger"]):
             hashes, owners, at = [], [], []
             for first_row, data, offsets in text_slices(table["text"]):
                 sums = prefix_hash(data)
@@ -99,11 +99,9 @@ def _repeated_suffixes(length: int):
                 owner = np.repeat(np.arange(len(count)), count)
                 inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 start = offsets[owner] + inner
-                value = span_hash(sums, start, start + length)
-                mine = value % np.uint64(slices) == own if slices > 1 else slice(None)
-                hashes.append(value[mine])
-                owners.append(owner[mine] + first_row)
-                at.append(inner[mine])
+                hashes.append(span_hash(sums, start, start + length))
+                owners.append(owner + first_row)
+                at.append(inner)
             values, owner, inner = np.concatenate(hashes), np.concatenate(owners), np.concatenate(at)
             order = np.argsort(values, kind="stable")
             same = values[order][1:] == values[order][:-1]
@@ -132,10 +130,27 @@ def _wanted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             data = unpacked(text.as_py())
             for w in wanted.as_py():
                 piece = data[w["at"]:w["at"] + w["size"]]
-                rows.extend((w["row"], w["trigger"], w["at"], w["slices"], i, piece) for i in range(w["slices"]))
-        columns = list(zip(*rows)) if rows else [()] * 6
-        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.binary())],
-                                         ["row", "trigger", "at", "slices", "slice", "text"])
+                rows.append((w["row"], w["trigger"], w["at"], piece))
+        columns = list(zip(*rows)) if rows else [()] * 4
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
+                                         ["row", "trigger", "at", "text"])
+
+
+def _hashed_strings(length: int):
+    """Each string of the phrases of common triggers once, as its hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in _wanted_pieces(batches):
+            for first_row, data, offsets in text_slices(pieces.column("text")):
+                sums = prefix_hash(data)
+                count = np.diff(offsets) - length + 1
+                owner = np.repeat(np.arange(len(count)), count)
+                inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                start = offsets[owner] + inner
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pieces.column("row").to_numpy()[owner + first_row]), pa.array(pieces.column("at").to_numpy()[owner + first_row] + inner),
+                     pa.array(span_hash(sums, start, start + length).view(np.int64))], ["row", "from", "string"])
+
+    return run
 
 
 def _merged(spans: np.ndarray) -> np.ndarray:
@@ -200,17 +215,24 @@ def cut_repeated_passages(docs: DataFrame, length: int = LENGTH, trigger: int =
     settled = settled.select("row", at.alias("from"), (at + count + length - 1).alias("to"))
 
     differing = shared.filter("least = 1").select(
-        "row", "trigger", at.alias("at"), (count + length - 1).alias("size"), F.ceil(F.col("phrases") / COMPARED).alias("slices"))
-    wanted = differing.groupBy("row").agg(F.collect_list(F.struct("trigger", "at", "size", "slices")).alias("wanted"))
-    wanted = wanted.join(parsed.select("row", "id", "tie"), "row").groupBy("id", "tie").agg(
-        F.flatten(F.collect_list(F.transform("wanted", lambda w: F.struct(F.col("row").alias("row"), *[w[c].alias(c) for c in ("trigger", "at", "size", "slices")])))).alias("wanted"))
-    pieces = texts.join(wanted, ["id", "tie"]).mapInArrow(
-        _wanted_pieces, "row long, trigger long, at long, slices long, slice long, text binary")
-    compared = pieces.repartition("trigger", "slice").sortWithinPartitions("trigger", "slice").mapInArrow(
+        "row", "trigger", at.alias("at"), (count + length - 1).alias("size"), (F.col("phrases") > COMPARED).alias("common"))
+    fields = ("trigger", "at", "size")
+
+    def with_texts(phrases: DataFrame) -> DataFrame:
+        wanted = phrases.groupBy("row").agg(F.collect_list(F.struct(*fields)).alias("wanted"))
+        wanted = wanted.join(parsed.select("row", "id", "tie"), "row").groupBy("id", "tie").agg(
+            F.flatten(F.collect_list(F.transform("wanted", lambda w: F.struct(F.col("row").alias("row"), *[w[c].alias(c) for c in fields])))).alias("wanted"))
+        return texts.join(wanted, ["id", "tie"])
+
+    pieces = with_texts(differing.filter("not common")).mapInArrow(_wanted_pieces, "row long, trigger long, at long, text binary")
+    compared = pieces.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(
         _repeated_suffixes(length), "row long, from long, to long")
+    strings = with_texts(differing.filter("common")).mapInArrow(_hashed_strings(length), "row long, from long, string long")
+    repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("string")
+    common = strings.join(repeated, "string").select("row", "from", (F.col("from") + length).alias("to"))
 
-    spans = settled.unionAll(compared).groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
-    # Every document has an entry here, so this join can share the shuffled texts of the one above.
+    spans = settled.unionAll(compared).unionAll(common).groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    # Every document has an entry here, so this join can share the shuffled texts of those above.
     spans = parsed.select("row", "id", "tie").join(spans, "row", "left").groupBy("id", "tie").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     cut = texts.join(spans, ["id", "tie"]).select("id", "text", "spans").mapInArrow(
         _cut, "id long, n_bytes long, n_removed long, spans array<array<bigint>>, rest binary")

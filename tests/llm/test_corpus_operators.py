@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ import corpus_pipeline
 from beatwise.llm import (
     fingerprints, license_scan, main_text, mixing, near_duplicates, packing, quality_rules, repeated_paragraphs, repeated_passages, url_rules,
 )
+from beatwise.llm.text_arrays import packed
 
 FIELDS = "doc_id long, text string, lang string, source string, n_chars long, id string, row long, key string"
 
@@ -88,7 +90,9 @@ def test_pipeline_drops_copies_from_80_percent(spark):
     assert [(near_duplicates.least_matches(p), near_duplicates.prefix_length(p)) for p in (80, 85, 100)] == [(35, 11), (40, 9), (64, 1)]
 
 
-def test_repeated_passages(docs, nothing):
+@pytest.mark.parametrize("compared", [5000, 1])  # no trigger is common, all are
+def test_repeated_passages(docs, nothing, monkeypatch, compared):
+    monkeypatch.setattr(repeated_passages, "COMPARED", compared)
     data = [(r[0], (r[1] or "").encode()) for r in corpus()]
     seen = collections.Counter(b[i:i + 400] for _, b in data for i in range(len(b) - 399))
     expected = []
@@ -122,6 +126,16 @@ def test_repeated_paragraphs(docs, nothing):
     assert repeated_paragraphs.cut_repeated_paragraphs(nothing).count() == 0
 
 
+def test_strings_of_common_triggers_are_sent_once():
+    rng = random.Random(11)
+    texts = [sentence(rng, 100)[:420].encode() for _ in range(4)]
+    wanted = [[{"row": i, "trigger": 1, "at": 10, "size": 405}] for i in range(4)]
+    batch = pa.RecordBatch.from_pydict({"text": [packed(t) for t in texts], "wanted": wanted})
+    sent = pa.Table.from_batches(repeated_passages._hashed_strings(400)([batch])).to_pydict()
+    assert list(zip(sent["row"], sent["from"])) == [(i, 10 + j) for i in range(4) for j in range(6)]
+    assert len(set(sent["string"])) == 24
+
+
 def test_passages_inside_paragraphs(spark):
     rng = random.Random(8)
     a, b, c, d, e, f = (sentence(rng, 30) for _ in range(6))
