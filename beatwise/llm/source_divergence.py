@@ -89,26 +89,28 @@ def _chunk_counts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.
 
 
 def chunk_terms(chunks: DataFrame) -> DataFrame:
-    """(chunk, term, times): the terms of each distinct chunk, with A to Z in lower case."""
+    """(name, term, times): the terms of each distinct chunk, with A to Z in lower case."""
     lowered = F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase)
     return (
-        chunks.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term"))
-        .groupBy("chunk", "term").agg(F.count(F.lit(1)).alias("times"))
+        chunks.groupBy("name").agg(F.first("chunk").alias("chunk"))
+        .select("name", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term"))
+        .groupBy("name", "term").agg(F.count(F.lit(1)).alias("times"))
     )
 
 
 def term_counts(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """(lang, source, term, n): occurrences of every term that stands in at least `least` documents of its language."""
     checkpoint_dir(docs.sparkSession)
-    counts = docs.select("lang", "source", "text").mapInArrow(partial(_chunk_counts, least=least), COUNTS).checkpoint()
-    by_source = counts.groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    terms = chunk_terms(counts)
-    uses = by_source.join(terms, "chunk").select("lang", "source", "chunk", "term", (F.col("n") * F.col("times")).alias("n"), "docs").checkpoint()
+    # 128 bits name a chunk, however long it is.
+    name = F.struct(F.xxhash64("chunk").alias("a"), F.xxhash64(F.lit(1), "chunk").alias("b"))
+    counts = docs.select("lang", "source", "text").mapInArrow(partial(_chunk_counts, least=least), COUNTS).withColumn("name", name).checkpoint()
+    by_source = counts.groupBy("lang", "source", "name").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    uses = by_source.join(chunk_terms(counts), "name").select("lang", "source", "name", "term", (F.col("n") * F.col("times")).alias("n"), "docs").checkpoint()
     bounds = uses.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).filter(F.col("most") >= least)
     # What is left open has only chunks whose few documents are all listed.
-    unclear = uses.join(bounds.filter(F.col("least") < least).select("lang", "term"), ["lang", "term"]).select("lang", "source", "chunk", "term")
+    unclear = uses.join(bounds.filter(F.col("least") < least).select("lang", "term"), ["lang", "term"]).select("lang", "source", "name", "term")
     confirmed = (
-        counts.select("lang", "source", "chunk", F.explode("places").alias("place")).join(unclear, ["lang", "source", "chunk"])
+        counts.select("lang", "source", "name", F.explode("places").alias("place")).join(unclear, ["lang", "source", "name"])
         .select("lang", "term", "place").distinct().groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs"))
         .filter(F.col("docs") >= least).select("lang", "term")
     )
