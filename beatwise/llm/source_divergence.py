@@ -10,6 +10,7 @@ or all of them together in too few, no document has to be looked at.
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -88,34 +89,48 @@ def _chunk_counts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.
         yield _counted(pa.Table.from_batches(held).combine_chunks().to_batches()[0], place, least)
 
 
-def chunk_terms(chunks: DataFrame) -> DataFrame:
-    """(name, term, times): the terms of each distinct chunk, with A to Z in lower case."""
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` as a compressed table in the shared folder. Its size is known, so that only small ones are broadcast."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+#: 128 bits that stand for a chunk, however long it is.
+NAME = ["name", "second_name"]
+
+
+def _named(chunks: DataFrame) -> DataFrame:
+    return chunks.withColumns({"name": F.xxhash64("chunk"), "second_name": F.xxhash64(F.lit(1), "chunk")})
+
+
+def chunk_terms(counts: DataFrame) -> DataFrame:
+    """(name, second_name, lang, docs, term): every term of every distinct chunk, A to Z in lower case, for each language that has the chunk."""
     lowered = F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase)
+    by_lang = counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"))
+    chunks = by_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs"))
     return (
-        chunks.groupBy("name").agg(F.first("chunk").alias("chunk"))
-        .select("name", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term"))
-        .groupBy("name", "term").agg(F.count(F.lit(1)).alias("times"))
+        _named(chunks).select(*NAME, "langs", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term"))
+        .select(*NAME, "term", F.inline("langs"))
     )
 
 
 def term_counts(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """(lang, source, term, n): occurrences of every term that stands in at least `least` documents of its language."""
-    checkpoint_dir(docs.sparkSession)
-    # 128 bits name a chunk, however long it is.
-    name = F.struct(F.xxhash64("chunk").alias("a"), F.xxhash64(F.lit(1), "chunk").alias("b"))
-    counts = docs.select("lang", "source", "text").mapInArrow(partial(_chunk_counts, least=least), COUNTS).withColumn("name", name).checkpoint()
-    by_source = counts.groupBy("lang", "source", "name").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    uses = by_source.join(chunk_terms(counts), "name").select("lang", "source", "name", "term", (F.col("n") * F.col("times")).alias("n"), "docs").checkpoint()
-    bounds = uses.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).filter(F.col("most") >= least)
+    counts = _stored(docs.select("lang", "source", "text").mapInArrow(partial(_chunk_counts, least=least), COUNTS), "chunk-counts")
+    terms = _stored(chunk_terms(counts), "chunk-terms")
+    bounds = _stored(
+        terms.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).filter(F.col("most") >= least), "term-bounds")
     # What is left open has only chunks whose few documents are all listed.
-    unclear = uses.join(bounds.filter(F.col("least") < least).select("lang", "term"), ["lang", "term"]).select("lang", "source", "name", "term")
+    unclear = _stored(terms.join(bounds.filter(F.col("least") < least), ["lang", "term"]).select("lang", *NAME, "term").distinct(), "unclear-terms")
     confirmed = (
-        counts.select("lang", "source", "name", F.explode("places").alias("place")).join(unclear, ["lang", "source", "name"])
-        .select("lang", "term", "place").distinct().groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs"))
-        .filter(F.col("docs") >= least).select("lang", "term")
+        _named(counts).join(unclear, ["lang", *NAME]).select("lang", "term", F.explode("places").alias("place"))
+        .distinct().groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") >= least)
     )
-    kept = bounds.filter(F.col("least") >= least).select("lang", "term").unionAll(confirmed)
-    return uses.join(kept, ["lang", "term"]).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    kept = bounds.filter(F.col("least") >= least).select("lang", "term").unionAll(confirmed.select("lang", "term"))
+    used = _stored(terms.join(kept, ["lang", "term"]).groupBy("lang", *NAME, "term").agg(F.count(F.lit(1)).alias("times")), "used-chunks")
+    return _named(counts).join(used, ["lang", *NAME]).groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
 
 
 def _share(n: str, total: str, terms: str) -> Column:
@@ -158,9 +173,11 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     Null text, language and source count as empty. Every row is a document, so
     repeated rows count repeatedly. Further columns are ignored, and an empty
     table gives an empty result.
+
+    Intermediate tables stay in the session's checkpoint folder.
     """
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = term_counts(docs, least).checkpoint()
+    counts = _stored(term_counts(docs, least), "term-counts")
     by_source = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     by_lang = counts.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_distinct("term").alias("terms"))
     sources = docs.select("lang", "source").distinct().join(by_source, ["lang", "source"], "left").select(

@@ -139,7 +139,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEAREST) ->
     dealt = vectors.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("is_query"), "id", "weights")
     asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_query"), "id", "weights")
     found = (
-        dealt.unionAll(asked).repartition(shards, "shard").sortWithinPartitions("shard", "is_query", "id")
+        dealt.unionAll(asked).repartitionById(shards, "shard").sortWithinPartitions("shard", "is_query", "id")
         .mapInArrow(lambda batches: _search(batches, k), "query_id long, vec_id long, score long")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
