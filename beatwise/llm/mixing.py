@@ -113,9 +113,10 @@ def round_fractions(units: DataFrame) -> DataFrame:
 #: Documents of one length class that may still be taken once more, or once less.
 OFFERS = 8
 #: Changes to a source's copies, from the longest document to the shortest: each is made if it brings the words nearer to the target.
+#: The inner sort orders documents of one length, so that the same ones are changed however the rows arrive.
 CHANGES = """
 aggregate(
-  array_sort(options, (a, b) -> CAST(sign(if(abs(a.words) <> abs(b.words), abs(b.words) - abs(a.words), a.words - b.words)) AS INT)),
+  array_sort(array_sort(options), (a, b) -> CAST(sign(if(abs(a.words) <> abs(b.words), abs(b.words) - abs(a.words), a.words - b.words)) AS INT)),
   named_struct('missing', missing, 'made', filter(options, o -> false)),
   (state, o) -> if(abs(state.missing - o.words) < abs(state.missing),
                    named_struct('missing', state.missing - o.words, 'made', array_append(state.made, o)), state),
@@ -187,7 +188,7 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFr
     repeated = taken.filter("size(_takes) > 1").withColumn("_nth", nth)
     rows = taken.filter("size(_takes) = 1").withColumn("_nth", F.lit(1)).unionAll(repeated)
     copies = F.expr("filter(_takes, t -> t.nth = _nth)[0].copies")
-    return rows.withColumn("_copies", copies).filter("_copies > 0").select("_row.*", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    return rows.withColumn("_copies", copies).filter("_copies > 0").select(F.explode(F.array_repeat("_row", F.col("_copies"))).alias("_row")).select("_row.*")
 
 
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

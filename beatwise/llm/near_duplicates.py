@@ -141,12 +141,14 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     classes = near_duplicate_classes(docs, percent).filter("kept and doc_id is not null")
     kept = classes.groupBy(F.col("doc_id").alias("_kept")).agg(F.count(F.lit(1)).alias("_rows"))
-    matched = docs.join(kept, docs["doc_id"] == kept["_kept"])
-    first = Window.partitionBy("_kept").orderBy(F.xxhash64(*[docs[c] for c in docs.columns]))
-    repeated = matched.filter("_rows > 1").withColumn("_nth", F.row_number().over(first)).filter("_nth = 1").drop("_nth")
+    # A row travels as one column, so that names of its own can't clash with those used here.
+    rows = docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_row"))
+    matched = rows.join(kept, F.col("_id") == F.col("_kept"))
+    first = Window.partitionBy("_kept").orderBy(F.xxhash64("_row"))
+    repeated = matched.filter("_rows > 1").withColumn("_nth", F.row_number().over(first)).filter("_nth = 1")
     return (
-        matched.filter("_rows = 1").unionAll(repeated).drop("_kept", "_rows")
-        .unionAll(docs.filter("doc_id is null"))
+        matched.filter("_rows = 1").select("_row").unionAll(repeated.select("_row"))
+        .unionAll(rows.filter("_id is null").select("_row")).select("_row.*")
     )
 
 

@@ -156,9 +156,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, all columns kept. Rows without doc_id are judged by the fixed limits alone."""
     judged = judge_quality(docs).filter("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.min("kept").alias("_kept"))
-    good = docs.join(judged.filter("_kept"), docs["doc_id"] == F.col("_id"), "left_semi")
-    unnamed = text_statistics(docs.filter("doc_id is null")).filter("n_words >= 20 and 100 * n_repeat_words <= 30 * n_words")
-    return good.unionAll(unnamed.select(*docs.columns))
+    # A row travels as one column, so that names of its own can't clash with those used here.
+    rows = docs.select(F.col("doc_id").alias("_own"), "text", F.struct("*").alias("_row"))
+    good = rows.join(judged.filter("_kept"), F.col("_own") == F.col("_id"), "left_semi")
+    unnamed = text_statistics(rows.filter("_own is null")).filter("n_words >= 20 and 100 * n_repeat_words <= 30 * n_words")
+    return good.select("_row").unionAll(unnamed.select("_row")).select("_row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

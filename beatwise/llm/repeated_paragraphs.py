@@ -1,11 +1,12 @@
 """Remove paragraphs and passages that a corpus repeats.
 
-Equal paragraphs are grouped by their words. One of each is banded by MinHash,
-paragraphs that collide in a band are compared on their exact shingles, and
-connected components over the confirmed links say which paragraphs are one and
-the same. The first of each stays where it is; all later ones are cut out.
+Equal paragraphs are grouped by their words. One of each is banded by MinHash.
+Paragraphs that collide in a band and have similar signatures make up a
+cluster, in which they are compared on their exact shingles, and connected
+components over the confirmed links say which paragraphs are one and the same.
+The first of each stays where it is; all later ones are cut out.
 
-Passages may also repeat inside paragraphs that differ otherwise. Every run of
+Passages may also repeat inside the paragraphs that stay. Every run of
 LEAST_WORDS words is named by its smallest shingle, as equal runs have the same
 one. Runs around one shingle make up a phrase: equal phrases repeat as a whole,
 and only phrases that share their shingle but differ further out are compared
@@ -36,7 +37,9 @@ NAMING = 5
 PERCENT = 80
 #: Two paragraphs at 80% similarity meet in one of 8 bands of 2 with a probability of 0.9997.
 BANDS, ROWS = 8, 2
-PARAGRAPHS = "doc_id long, line int, n_lines int, key binary, bands array<long>"
+#: Coordinates of the signatures that two paragraphs at 80% share, with a probability of 0.9997.
+MATCHES = 7
+PARAGRAPHS = "doc_id long, line int, n_lines int, key binary, signature array<int>"
 PHRASES = "doc_id long, line int, trigger long, phrase long, at int, runs int"
 
 
@@ -75,10 +78,7 @@ def _paragraph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             # Only the shingles of long enough paragraphs count; each of those has some.
             inside = np.repeat(np.diff(rows) >= LEAST_WORDS, np.diff(first))
             counts = np.diff(first)[long]
-            least = grouped_min_hashes(hashes[inside], np.cumsum(counts) - counts, multipliers).astype(np.uint64)
-            bands = np.arange(BANDS, dtype=np.uint64)[None, :] + np.zeros((len(long), 1), np.uint64)
-            for j in range(ROWS):
-                bands = mix(bands * np.uint64(BASE) + least[:, j * BANDS:(j + 1) * BANDS] + np.uint64(1))
+            signatures = grouped_min_hashes(hashes[inside], np.cumsum(counts) - counts, multipliers)
             # 128 bits name a sequence of words.
             order = np.arange(len(word_hash), dtype=np.uint64) - np.repeat(rows[:-1], np.diff(rows)).astype(np.uint64)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(word_hash + order * np.uint64(m)))]) for m in (BASE, 0xD6E8FEB86659FD93)]
@@ -87,8 +87,16 @@ def _paragraph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc_ids[first_row + owner[long]]), pa.array(line[long].astype(np.int32)), pa.array(n_lines[long].astype(np.int32)),
                  pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(np.arange(0, 16 * n + 1, 16, dtype=np.int32)), pa.py_buffer(keys.tobytes())]),
-                 pa.ListArray.from_arrays(np.arange(0, BANDS * n + 1, BANDS, dtype=np.int32), pa.array(bands.ravel().view(np.int64)))],
-                ["doc_id", "line", "n_lines", "key", "bands"])
+                 pa.ListArray.from_arrays(np.arange(0, BANDS * ROWS * n + 1, BANDS * ROWS, dtype=np.int32), pa.array(signatures.ravel().view(np.int32)))],
+                ["doc_id", "line", "n_lines", "key", "signature"])
+
+
+def _similar_signatures(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    signatures = table["signature"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    agree = np.zeros((len(table), len(table)), np.uint8)
+    for coordinate in signatures.T:
+        agree += coordinate[:, None] == coordinate[None, :]
+    return np.nonzero(np.triu(agree >= MATCHES, 1))
 
 
 def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,14 +185,16 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _first_places(found: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """(key, first): where the first paragraph of its kind stands, for each key that stands for more than one paragraph."""
     distinct = found.groupBy("key").agg(
-        F.min(F.struct("doc_id", "line", "n_lines")).alias("place"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("times"))
+        F.min(F.struct("doc_id", "line", "n_lines")).alias("place"), F.first("signature").alias("signature"), F.count(F.lit(1)).alias("times"))
     distinct = distinct.withColumn("id", F.xxhash64("key"))
-    banded = distinct.select("id", F.explode("bands").alias("band"))
+    bands = F.array(*[F.xxhash64(F.lit(i), *[F.col("signature")[i + j * BANDS] for j in range(ROWS)]) for i in range(BANDS)])
+    banded = distinct.select("id", F.explode(bands).alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
-    meeting = banded.join(shared, "band").join(distinct.select("id", "key", "place"), "id")
-    meeting = meeting.select("id", "key", "place", "band").checkpoint()
+    meeting = banded.join(shared, "band").join(distinct.select("id", "signature"), "id")
+    clusters = connected_components(links_within(meeting, "band", "id", _similar_signatures))
+    clustered = distinct.join(clusters, "id").select("id", "key", "place", "component").checkpoint()
 
-    wanted = meeting.select("place", "id").distinct().groupBy(F.col("place.doc_id").alias("doc_id")).agg(
+    wanted = clustered.groupBy(F.col("place.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("place.line", "place.n_lines", "id")).alias("lines"))
     texts = docs.select("doc_id", "text").mapInArrow(packed_texts, "doc_id long, text binary").join(wanted, "doc_id")
     # Rows that share a doc_id may name a paragraph twice; either will do.
@@ -196,30 +206,31 @@ def _first_places(found: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         values = column.values.to_numpy()
         return jaccard_links([values[a:b] for a, b in zip(at[:-1], at[1:])], percent)
 
-    links = links_within(meeting.select("id", "band").join(sets, "id"), "band", "id", similar)
-    near = connected_components(links)
-    kinds = meeting.select("id", "key", "place").distinct().join(near, "id")
+    near = connected_components(links_within(clustered.select("id", "component").join(sets, "id"), "component", "id", similar))
+    kinds = clustered.select("id", "key", "place").join(near, "id")
     firsts = kinds.groupBy("component").agg(F.min("place").alias("first"))
     near_places = kinds.join(firsts, "component").select("key", "first")
     exact_places = distinct.filter("times > 1").select("key", F.col("place").alias("first"))
     return exact_places.unionAll(near_places).groupBy("key").agg(F.min("first").alias("first"))
 
 
-def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, line): the numbers, from 0, of the lines of paragraphs that repeat an earlier one.
+def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(doc_id, line, n_lines): the first line, from 0, and the number of lines of paragraphs that repeat an earlier one.
 
     Earlier means a smaller doc_id, or a smaller line number in the same document.
     """
     found = docs.select("doc_id", "text").mapInArrow(_paragraph_rows, PARAGRAPHS).checkpoint()
     later = found.select("doc_id", "line", "n_lines", "key").join(_first_places(found, docs, percent), "key")
-    later = later.filter(F.struct("doc_id", "line") != F.struct("first.doc_id", "first.line"))
-    return later.select("doc_id", F.explode(F.sequence("line", F.col("line") + F.col("n_lines") - 1)).alias("line"))
+    return later.filter(F.struct("doc_id", "line") != F.struct("first.doc_id", "first.line")).select("doc_id", "line", "n_lines").distinct()
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, from, to): words, counted from 0, of runs of LEAST_WORDS or more that an earlier paragraph has."""
+def repeated_runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """(doc_id, from, to): words, counted from 0, of runs of LEAST_WORDS or more that an earlier paragraph has.
+
+    Paragraphs that are `gone` (doc_id, line) take no part, so what only they have in common with others stays there.
+    """
     place = F.struct("doc_id", "line")
-    phrases = docs.select("doc_id", "text").mapInArrow(_phrase_rows, PHRASES)
+    phrases = docs.select("doc_id", "text").mapInArrow(_phrase_rows, PHRASES).join(gone.select("doc_id", "line"), ["doc_id", "line"], "left_anti")
     dictionary = phrases.groupBy("trigger", "phrase").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
     triggers = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("variants"), F.sum("times").alias("seen")).filter("seen > 1")
     shared = dictionary.join(triggers.select("trigger", "variants"), "trigger").filter("times > 1 or variants > 1")
@@ -234,8 +245,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return whole.unionAll(single.select("doc_id", F.col("at").alias("from"), (F.col("at") + LEAST_WORDS).alias("to")))
 
 
-def cut_repeated_paragraphs(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """`docs` with repeated paragraphs and passages cut out of `text`, and a column `removed_lines` with the lines of the paragraphs.
+def cut_repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, lines_column: str | None = "removed_lines") -> DataFrame:
+    """`docs` with repeated paragraphs and passages cut out of `text`, and a column with the line numbers of the paragraphs.
 
     A paragraph is a line of at least LEAST_WORDS words, or shorter neighbouring
     lines that have as many together. Two are the same where their sets of
@@ -243,25 +254,33 @@ def cut_repeated_paragraphs(docs: DataFrame, percent: int = PERCENT) -> DataFram
     `percent` or more, directly or over others; the one with the smallest doc_id
     and line number stays.
 
-    From the other paragraphs, every run of at least LEAST_WORDS words goes that
-    also stands in an earlier paragraph, word for word with A-Z lower-cased. A
-    run that only repeats within its own paragraph stays. All else is left as it is.
+    From the paragraphs that stay, every run of at least LEAST_WORDS words goes
+    that also stands in an earlier one of them, word for word with A-Z
+    lower-cased; so one copy of each is left. A run that only repeats within its
+    own paragraph stays. All else is left as it is.
 
     Null and empty texts stay so. Rows without doc_id take no part; rows that
     share a doc_id count as one place. An empty table gives an empty result.
-    A column `n_chars` is brought up to date.
+    A column `n_chars` is brought up to date, and all other columns are kept,
+    whatever their names. `lines_column` None leaves the line numbers out.
     """
     checkpoint_dir(docs.sparkSession)
-    named = docs.filter("doc_id is not null")
-    lines = repeated_lines(named, percent).select("doc_id", "line", F.lit(None).cast("struct<from: int, to: int>").alias("run"))
-    runs = repeated_runs(named).select("doc_id", F.lit(None).cast("int").alias("line"), F.struct("from", "to").alias("run"))
+    named = docs.filter("doc_id is not null").select("doc_id", "text")
+    gone = repeated_paragraphs(named, percent).checkpoint()
+    lines = gone.select("doc_id", F.explode(F.sequence("line", F.col("line") + F.col("n_lines") - 1)).alias("line"),
+                        F.lit(None).cast("struct<from: int, to: int>").alias("run"))
+    runs = repeated_runs(named, gone).select("doc_id", F.lit(None).cast("int").alias("line"), F.struct("from", "to").alias("run"))
     repeated = lines.unionAll(runs).groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set("line").alias("removed_lines"), F.collect_list("run").alias("_passages"))
-    columns = docs.schema.fields
-    packed = T.StructType([T.StructField("text", T.BinaryType()) if f.name == "text" else f for f in columns])
-    joined = docs.mapInArrow(packed_texts, packed).join(repeated, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    cut = joined.mapInArrow(_without_repeats, T.StructType([*columns, T.StructField("removed_lines", T.ArrayType(T.IntegerType()))]))
-    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
+    # The other columns travel in one, so that their names can't clash with those used here.
+    rows = docs.select("doc_id", "text", F.struct(F.lit(0).alias(""), *[F.col(c) for c in docs.columns if c not in ("doc_id", "text")]).alias("_others"))
+    packed, cut = (T.StructType([rows.schema["doc_id"], T.StructField("text", kind), rows.schema["_others"], *more]) for kind, more in (
+        (T.BinaryType(), []), (T.StringType(), [T.StructField("_lines", T.ArrayType(T.IntegerType()))])))
+    joined = rows.mapInArrow(packed_texts, packed).join(repeated, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    left = joined.mapInArrow(_without_repeats, cut)
+    renewed = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    columns = [renewed.get(c, F.col("_others").getField(c).alias(c)) for c in docs.columns]
+    return left.select(*columns, *([F.col("_lines").alias(lines_column)] if lines_column else []))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

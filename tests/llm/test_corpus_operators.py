@@ -311,3 +311,40 @@ def test_long_comments_stay_out():
     comments = '<div id="comments" class="comments-area"><p>' + "a long comment " * 40 + "</p></div>"
     blocks = main_text.read_blocks(f'<html><body><div class="post"><p>A short article.</p>{comments}</div></body></html>')
     assert main_text.text_at(blocks, None) == "A short article."
+
+
+def test_passages_of_cut_paragraphs_stay_elsewhere(spark):
+    rng = random.Random(12)
+    start, end, passage, other = sentence(rng, 300), sentence(rng, 300), sentence(rng, 30), sentence(rng, 60)
+    rows = [(1, f"{start} {end}"), (2, f"{start} {passage} {end}"), (3, f"{other} {passage}"), (4, f"{passage} {other[:40]}")]
+    cut = repeated_paragraphs.cut_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    texts = {r.doc_id: r.text for r in cut.collect()}
+    # The second document is a near copy of the first; its passage stays where it stands next.
+    assert texts == {1: rows[0][1], 2: "", 3: rows[2][1], 4: other[:40]}
+
+
+def test_equal_documents_are_mixed_alike(spark):
+    docs = spark.createDataFrame([(i, "w " * 155, f"s{i % 3}") for i in range(200)], "doc_id long, text string, source string")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in (*settings, "spark.sql.shuffle.partitions")}
+    plans = []
+    try:
+        for partitions in ("3", "8", "13"):
+            for key, value in (settings | {"spark.sql.shuffle.partitions": partitions}).items():
+                spark.conf.set(key, value)
+            plans.append(sorted(map(tuple, mixing.mixing_plan(docs).collect())))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert plans[0] == plans[1] == plans[2]
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    rng = random.Random(13)
+    names = ["n_words", "_id", "_kept", "_rows", "_row", "removed_lines", "_copy", "_others", "component", "key"]
+    rows = [(i, sentence(rng, 60), "en", "s", *[f"{n} {i}" for n in names]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} <= set(rows) and kept.count() >= 35
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= 40
