@@ -27,7 +27,7 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def paragraph_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the paragraphs that an earlier one has."""
-    return repeated_paragraphs.cut_repeated_paragraphs(docs).select(*docs.columns)
+    return repeated_paragraphs.cut_repeated_paragraphs(docs, lines_column=None)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
