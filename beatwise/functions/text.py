@@ -22,11 +22,11 @@ def capitalise_words(c: Column) -> Column:
     whose upper-case form is longer, like ``ß``, stays as it is, so the result
     does not change when it is capitalised again.
     """
-    lowered = F.lower(c)
-    pieces = F.regexp_extract_all(lowered, F.lit(r"([\p{L}\p{N}]+|[^\p{L}\p{N}]+)"), 1)
+    # Words are split before their case changes: the lower-case form of a letter may end in a mark that is no letter.
+    pieces = F.regexp_extract_all(c, F.lit(r"([\p{L}\p{N}]+|[^\p{L}\p{N}]+)"), 1)
     first = lambda p: F.substring(p, 1, 1)
     titled = F.transform(pieces, lambda p: F.concat(
-        F.when(F.length(F.upper(first(p))) == 1, F.upper(first(p))).otherwise(first(p)), F.substring(p, 2, 1 << 30)))
+        F.when(F.length(F.upper(first(p))) == 1, F.upper(first(p))).otherwise(first(p)), F.lower(F.substring(p, 2, 1 << 30))))
     return F.when(c.isNotNull(), F.array_join(titled, ""))
 
 

@@ -23,7 +23,7 @@ from beatwise.plans import marts, reports
 from beatwise.plans.ingest import KEY, KEPT_INCIDENTS_CTE, kept_from_raw, load_kept_incidents
 from beatwise.session import checkpoint_dir
 from beatwise.sources import schemas
-from beatwise.sources.tables import new_location, read_incidents, write_parquet
+from beatwise.sources.tables import new_location, read_incidents, stored, write_parquet
 
 UNDER_INVESTIGATION = "Under investigation"
 STATUS_UNAVAILABLE = "Status update unavailable"
@@ -33,11 +33,6 @@ def _scratch(spark: SparkSession, prefix: str) -> str:
     return new_location(os.path.join(checkpoint_dir(spark), "beatwise"), prefix)
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write the table's next state to a new location, ready to be published, and read it from there."""
-    return spark.read.schema(df.schema).parquet(write_parquet(df, _scratch(spark, name)))
-
-
 def _row_digest(df: DataFrame):
     return row_fingerprint(df.columns)
 
@@ -238,12 +233,12 @@ def assign_incident_serials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_stale_investigations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept incidents with old open investigations set to 'Status update unavailable'."""
-    return _stored(spark, expire_stale(load_kept_incidents(spark, data_dir)), "incidents-expired")
+    return stored(expire_stale(load_kept_incidents(spark, data_dir)), "incidents-expired")
 
 
 def delete_out_of_window_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept incidents without the months before the reporting window."""
-    return _stored(spark, delete_before_window(load_kept_incidents(spark, data_dir)), "incidents-in-window")
+    return stored(delete_before_window(load_kept_incidents(spark, data_dir)), "incidents-in-window")
 
 
 def archive_old_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +273,7 @@ def merge_monthly_fetch(spark: SparkSession, data_dir: str, cutoff: datetime.dat
     raw = read_incidents(spark, data_dir)
     # A row without a load time counts as an old one.
     fresh = F.coalesce(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
-    return _stored(spark, merge_batch(kept_from_raw(raw.filter(~fresh)), kept_from_raw(raw.filter(fresh))), "incidents-merged")
+    return stored(merge_batch(kept_from_raw(raw.filter(~fresh)), kept_from_raw(raw.filter(fresh))), "incidents-merged")
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.dates import month_start, parse_day_month_year
 from beatwise.functions.text import split_items
-from beatwise.operators.hierarchy import hierarchy_levels, subtree_totals
+from beatwise.operators.hierarchy import UNKNOWN_PARENT, hierarchy_levels, outside_hierarchy, subtree_totals
 from beatwise.plans.quality import distinct_messages
 from beatwise.sources.tables import read_officers, read_outcome_updates
 
@@ -24,6 +24,13 @@ def officer_levels(officers: DataFrame) -> DataFrame:
     return hierarchy_levels(officers, "officer_id", "supervisor_id")
 
 
+def outside_officer_hierarchy(officers: DataFrame) -> DataFrame:
+    """Officers that :func:`officer_levels` leaves out, with the place where their chain of supervisors breaks."""
+    found = outside_hierarchy(officers, "officer_id", "supervisor_id")
+    cause = F.when(F.col("cause") == UNKNOWN_PARENT, "unknown_supervisor").otherwise(F.col("cause"))
+    return found.select("officer_id", cause.alias("cause"), "broken_at", "links")
+
+
 def team_caseload(officers: DataFrame, updates: DataFrame) -> DataFrame:
     """Team size and messages recorded by each reachable officer and everyone below them."""
     levels = officer_levels(officers)
@@ -165,6 +172,11 @@ def officer_hierarchy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return officer_levels(read_officers(spark, data_dir))
 
 
+def officers_outside_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Officers whom no chain of supervisors links to the top of a force, and where the chain breaks."""
+    return outside_officer_hierarchy(read_officers(spark, data_dir))
+
+
 def officer_team_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages recorded by each officer and everyone below them."""
     return team_caseload(read_officers(spark, data_dir), read_outcome_updates(spark, data_dir))
@@ -226,6 +238,21 @@ WITH RECURSIVE h(officer_id, level) AS (
 )
 SELECT officer_id, level FROM h"""
 
+OFFICERS_OUTSIDE_HIERARCHY_SQL = """
+WITH RECURSIVE climb AS (
+  SELECT officer_id, supervisor_id AS up, CAST(1 AS BIGINT) AS links, [officer_id] AS path FROM officers WHERE supervisor_id IS NOT NULL
+  UNION ALL
+  SELECT c.officer_id, o.supervisor_id, c.links + 1, list_append(c.path, o.officer_id)
+  FROM climb c JOIN officers o ON o.officer_id = c.up
+  WHERE o.supervisor_id IS NOT NULL AND NOT list_contains(c.path, o.officer_id)
+),
+furthest AS (SELECT * FROM climb QUALIFY row_number() OVER (PARTITION BY officer_id ORDER BY links DESC) = 1)
+SELECT officer_id, 'unknown_supervisor' AS cause, up AS broken_at, links
+FROM furthest WHERE up NOT IN (SELECT officer_id FROM officers)
+UNION ALL
+SELECT officer_id, 'cycle', list_min(path[list_position(path, up):]), CAST(list_position(path, up) - 1 AS BIGINT)
+FROM furthest WHERE list_contains(path, up)"""
+
 OFFICER_TEAM_CASELOAD_SQL = f"""
 WITH RECURSIVE h(officer_id) AS (
   SELECT officer_id FROM officers WHERE supervisor_id IS NULL

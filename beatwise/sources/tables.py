@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatwise.session import checkpoint_dir
 from beatwise.sources import schemas
 
 
@@ -64,3 +65,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the session's checkpoint folder and read it from there.
+
+    Like a checkpoint this cuts lineage. But the size of what is read is known,
+    so a small table can be broadcast; a checkpoint keeps the estimate of the
+    plan behind it, which grows out of all bounds when a loop joins a table with itself.
+    """
+    path = write_parquet(df, new_location(os.path.join(checkpoint_dir(df.sparkSession), "beatwise"), name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)

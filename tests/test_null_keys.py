@@ -53,9 +53,9 @@ def test_final_line_break_is_invalid(spark):
 
 def test_clean_street_names_stay_clean(spark):
     clean = lambda c: capitalise_words(collapse_spaces(c))
-    names = spark.createDataFrame([(" 　ßa  HIGH street ",), ("a/b",), (None,)], "s string")
+    names = spark.createDataFrame([(" 　ßa  HIGH street ",), ("a/b",), ("İstanbul ROAD",), (None,)], "s string")
     once = names.select(clean(F.col("s")).alias("s"))
-    assert [r[0] for r in once.collect()] == ["ßa High Street", "A/B", None]
+    assert [r[0] for r in once.collect()] == ["ßa High Street", "A/B", "İstanbul Road", None]
     assert once.select(clean(F.col("s"))).collect() == once.collect()
 
 
