@@ -27,9 +27,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from beatwise.llm.components import connected_components
 from beatwise.llm.groups import jaccard_links, links_within
 from beatwise.llm.text_arrays import min_hashes, permutations, row_shingle_sets
+from beatwise.operators.components import connected_components
 from beatwise.session import checkpoint_dir
 
 COORDINATES = 64

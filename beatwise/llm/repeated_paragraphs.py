@@ -21,13 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from beatwise.llm.components import connected_components
 from beatwise.llm.groups import jaccard_links, links_within
 from beatwise.llm.repeated_passages import parse
 from beatwise.llm.text_arrays import (
     BASE, grouped_min_hashes, lower_ascii, mix, packed_texts, permutations, prefix_hash, row_shingle_sets, shingles, span_hash,
     text_slices, unpacked, words,
 )
+from beatwise.operators.components import connected_components
 from beatwise.session import checkpoint_dir
 
 #: Shorter paragraphs and passages, such as headings and licence lines, may repeat.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from beatwise.llm.components import connected_components
+from beatwise.operators.components import connected_components
 
 #: (host, start of the path, verdict); a host stands for its subdomains too.
 DEFAULT_RULES = [
