@@ -9,6 +9,7 @@ keys pass uniqueness and reference checks.
 from __future__ import annotations
 
 import functools
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,3 +103,48 @@ def enforce(report: DataFrame, fail_on: Sequence[str]) -> DataFrame:
         detail = ", ".join(f"{r['rule']}={r['violations']}" for r in failing)
         raise ValueError(f"load rejected by rules: {detail}")
     return report
+
+
+def read_table_rules(spark: SparkSession, path: str) -> list[dict]:
+    """An ordered rule set for :func:`with_broken_rule` from one JSON file: a list of objects, each a rule."""
+    text = spark.read.text(path, wholetext=True).first()[0]
+    return json.loads(text)
+
+
+def with_broken_rule(df: DataFrame, rules: Sequence[Mapping], key: str, stored: DataFrame | None = None, name: str = "broken_rule") -> DataFrame:
+    """``df`` with the name of the first rule that each row breaks, or null.
+
+    Each rule has a ``rule`` name and one of
+
+    * ``violated_when``: a SQL condition on the row, null counting as passed;
+    * ``column`` and ``exists_in``: the column's value must stand in that column of
+      ``df`` or of ``stored``, in any row, whether or not it breaks a rule; null passes;
+    * ``unique``: of the rows that break no earlier rule and share a value, the one
+      with the lowest ``key`` passes, unless ``stored`` has the value already; null passes.
+
+    Values are reduced to distinct ones before they are joined, so one that
+    fills much of the table is no burden.
+    """
+    checked = df.withColumn(name, F.lit(None).cast("string"))
+    for rule in rules:
+        passed = F.col(name).isNull()
+        if "violated_when" in rule:
+            broken, extra = F.expr(rule["violated_when"]), []
+        elif "exists_in" in rule:
+            column, target = rule["column"], rule["exists_in"]
+            known = df.select(target) if stored is None else df.select(target).unionAll(stored.select(target))
+            known = known.filter(F.col(target).isNotNull()).distinct().select(F.col(target).alias("_known"))
+            checked = checked.join(known, F.col(column) == F.col("_known"), "left")
+            broken, extra = F.col(column).isNotNull() & F.col("_known").isNull(), ["_known"]
+        else:
+            column = rule["unique"]
+            first = checked.filter(passed).groupBy(F.col(column).alias("_value")).agg(F.min(key).alias("_first"))
+            if stored is not None:
+                taken = stored.select(F.col(column).alias("_taken")).distinct()
+                first = first.join(taken, F.col("_value") == F.col("_taken"), "left").select(
+                    "_value", F.when(F.col("_taken").isNull(), F.col("_first")).alias("_first"))
+            checked = checked.join(first, F.col(column) == F.col("_value"), "left")
+            broken, extra = F.col(column).isNotNull() & ~F.col(key).eqNullSafe(F.col("_first")), ["_value", "_first"]
+        hit = passed & F.coalesce(broken, F.lit(False))
+        checked = checked.withColumn(name, F.when(hit, rule["rule"]).otherwise(F.col(name))).drop(*extra)
+    return checked

@@ -18,12 +18,15 @@ need four columns shuffle only those four plus the key.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.fingerprint import row_fingerprint
 from beatwise.functions.validation import coordinate_value, is_valid_coordinate, is_year_month
 from beatwise.operators.checks import constraint_report, enforce, read_row_rules
+from beatwise.session import checkpoint_dir
 from beatwise.sources import schemas
 from beatwise.sources.tables import new_location, read_incidents, write_parquet
 
@@ -131,7 +134,8 @@ def run_ingest(spark: SparkSession, data_dir: str, output_root: str, rules: str
 
 def ingest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, de-duplicated incident table, without invalid rows."""
-    return load_kept_incidents(spark, data_dir)
+    paths = run_ingest(spark, data_dir, os.path.join(checkpoint_dir(spark), "beatwise"))
+    return spark.read.schema(schemas.INCIDENTS).parquet(paths["table"]).select(*schemas.INCIDENT_COLUMNS)
 
 
 def incident_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

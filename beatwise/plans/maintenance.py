@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,13 @@ def merge_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     return replace_by_key(target, batch, KEY, keyed)
 
 
+def touched_months(target: DataFrame, batch: DataFrame) -> list[str]:
+    """Months of the batch, and months in which the target has a row that the batch replaces."""
+    keyed = batch.filter("crime_id <> ''").select(*KEY).distinct()
+    replaced = target.join(keyed, KEY, "left_semi").select("month")
+    return sorted(r["month"] for r in batch.select("month").unionAll(replaced).distinct().collect())
+
+
 # --- jobs that store data --------------------------------------------------------------
 
 def append_snapshot(spark: SparkSession, monthly: DataFrame, history_path: str,
@@ -87,6 +95,25 @@ def append_snapshot(spark: SparkSession, monthly: DataFrame, history_path: str,
     return spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
 
 
+def merge_into_months(spark: SparkSession, table: str, batch: DataFrame) -> list[str]:
+    """Upsert a batch into a catalog table that is partitioned by month, and return the months that were replaced.
+
+    Only those months are read in full, shuffled and written; the files of all
+    others stay as they are. The merged months are stored before the first is
+    replaced, so the table is never read while it changes, and merging the same
+    batch again after a stop gives the same table. A month that loses all its
+    rows is emptied.
+    """
+    target = spark.table(table)
+    months = touched_months(target, batch)
+    merged = stored(merge_batch(target.filter(F.col("month").isin(months)), batch.select(*target.columns)), "months-merged")
+    for month in months:
+        merged.filter(F.col("month") == month).drop("month").createOrReplaceTempView("merged_month")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (month = '{month}') SELECT * FROM merged_month")
+    spark.catalog.dropTempView("merged_month")
+    return months
+
+
 EXPORT_OPTIONS = {
     "compression": "gzip",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -106,18 +133,13 @@ def restore_table(spark: SparkSession, path: str, schema: T.StructType) -> DataF
             .option("mode", "FAILFAST").json(path))
 
 
-def store_with_new_column(spark: SparkSession, kept: DataFrame, location: str, column: str,
-                          data_type: T.DataType) -> DataFrame:
-    """Store the table, then read it with the column added to the declared schema.
-
-    Parquet resolves columns by name, so files written before the change read
-    the new column as null and nothing is rewritten. For a catalog table the
-    same change is ``ALTER TABLE t ADD COLUMNS (column type)``.
-    """
-    write_parquet(kept, location, partition_by=["month"])
-    evolved = T.StructType(schemas.INCIDENTS.fields + [T.StructField(column, data_type)])
-    stored = spark.read.schema(evolved).parquet(location)
-    return stored.select(*[f.name for f in evolved.fields])
+def own_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+    """Store ``df`` as a new catalog table of its own, in a database under the checkpoint folder, and return its name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS beatwise LOCATION '{checkpoint_dir(spark)}/beatwise/warehouse'")
+    table = f"beatwise.{name}_{uuid.uuid4().hex[:12]}"
+    writer = df.write.format("parquet")
+    (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(table)
+    return table
 
 
 def archive_table(spark: SparkSession, staging_table: str, output_root: str,
@@ -137,7 +159,7 @@ def archive_table(spark: SparkSession, staging_table: str, output_root: str,
     return {"archive": archive, "live": live}
 
 
-def _publish_view(spark: SparkSession, view: str, path: str) -> None:
+def publish_view(spark: SparkSession, view: str, path: str) -> None:
     """Point a catalog view at a stored snapshot; every session on the catalog reads it."""
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
 
@@ -155,7 +177,7 @@ def refresh_summaries(spark: SparkSession, kept: DataFrame, snapshot_root: str)
     snapshot = new_location(snapshot_root, "snapshot")
     paths = marts.write_summaries(kept, snapshot)
     for view, path in paths.items():
-        _publish_view(spark, view, path)
+        publish_view(spark, view, path)
     parts = [spark.read.parquet(paths[view]).agg(F.count(F.lit(1)).alias("row_count"),
                                                   F.coalesce(F.sum(col), F.lit(0)).alias("incident_total"))
              .select(F.lit(view).alias("mart"), "row_count", "incident_total")
@@ -164,7 +186,7 @@ def refresh_summaries(spark: SparkSession, kept: DataFrame, snapshot_root: str)
     return out.select("mart", F.col("row_count").cast("long"), F.col("incident_total").cast("long"))
 
 
-def _commit_folder(spark: SparkSession, staging: str, final: str) -> None:
+def commit_folder(spark: SparkSession, staging: str, final: str) -> None:
     """Move a finished folder into place with one file-system rename."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -210,7 +232,7 @@ def publish_reports(spark: SparkSession, kept: DataFrame, output_root: str,
         for name, build in reports.REPORTS.items():
             own.append(os.path.join(run, f"_staging-{name}"))
             write_parquet(build(inputs[reports.REPORT_INPUTS[name]]), own[-1])
-            _commit_folder(spark, own.pop(), os.path.join(run, name))
+            commit_folder(spark, own.pop(), os.path.join(run, name))
             counts.append((name, os.path.join(run, name)))
     finally:
         for folder in own:
@@ -242,8 +264,12 @@ def delete_out_of_window_incidents(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def archive_old_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept incidents labelled with their destination, archive or live."""
-    return archive_split(load_kept_incidents(spark, data_dir))
+    """Kept incidents moved from a staging table to the archive or the live table, labelled with where they went."""
+    staging = own_table(spark, load_kept_incidents(spark, data_dir), "staging")
+    paths = archive_table(spark, staging, _scratch(spark, "archiving"))
+    spark.sql(f"DROP TABLE {staging}")
+    parts = [spark.read.schema(schemas.INCIDENTS).parquet(path).withColumn("destination", F.lit(name)) for name, path in paths.items()]
+    return parts[0].unionByName(parts[1])
 
 
 def append_trend_snapshot(spark: SparkSession, data_dir: str,
@@ -260,20 +286,23 @@ def export_restore_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def add_outcome_date_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored kept table read with a new, null outcome_date column."""
-    return store_with_new_column(spark, load_kept_incidents(spark, data_dir), _scratch(spark, "incidents"),
-                                 "outcome_date", T.DateType())
+    """The stored kept table after its schema got an outcome_date column, which is null in existing rows."""
+    table = own_table(spark, load_kept_incidents(spark, data_dir), "incidents")
+    spark.sql(f"ALTER TABLE {table} ADD COLUMNS (outcome_date DATE)")
+    return spark.table(table)
 
 
 MERGE_CUTOFF = datetime.datetime(2024, 11, 1)
 
 
 def merge_monthly_fetch(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = MERGE_CUTOFF) -> DataFrame:
-    """Kept rows loaded before the cut-off, upserted with the batch landed after it."""
+    """The stored rows loaded before the cut-off, after the batch landed since then was merged into the months that it touches."""
     raw = read_incidents(spark, data_dir)
     # A row without a load time counts as an old one.
     fresh = F.coalesce(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
-    return stored(merge_batch(kept_from_raw(raw.filter(~fresh)), kept_from_raw(raw.filter(fresh))), "incidents-merged")
+    table = own_table(spark, kept_from_raw(raw.filter(~fresh)), "incidents", partition_by=["month"])
+    merge_into_months(spark, table, stored(kept_from_raw(raw.filter(fresh)), "incidents-fetched"))
+    return spark.table(table).select(*schemas.INCIDENT_COLUMNS)
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,14 @@ street, category and month grain that all three are summed from.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.functions.numeric import exact_percent_decimal
 from beatwise.plans.ingest import KEPT_INCIDENTS_CTE, load_kept_incidents
-from beatwise.sources.tables import new_location, write_parquet
+from beatwise.sources.tables import stored, write_parquet
 
 UNDER_INVESTIGATION = "Under investigation"
 
@@ -77,17 +79,17 @@ def top_hotspots(groups: DataFrame, min_count: int = 5, limit: int | None = 100)
 
 def build_city_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """City, category and month summary of incident and unsolved counts."""
-    return city_category_month(load_kept_incidents(spark, data_dir))
+    return stored(city_category_month(load_kept_incidents(spark, data_dir)), "city-category-month")
 
 
 def build_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month and city summary of totals, distinct categories and unsolved counts."""
-    return monthly_trend(load_kept_incidents(spark, data_dir))
+    return stored(monthly_trend(load_kept_incidents(spark, data_dir)), "monthly-trend")
 
 
 def build_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 largest city, street and category groups with at least five incidents."""
-    return hotspots(load_kept_incidents(spark, data_dir))
+    return stored(hotspots(load_kept_incidents(spark, data_dir)), "hotspots")
 
 
 def street_category_month(kept: DataFrame, unsolved: Column | None = None) -> DataFrame:
@@ -136,8 +138,15 @@ def hotspots_from_streets(streets: DataFrame, min_count: int = 5, limit: int | N
     return top_hotspots(groups, min_count, limit)
 
 
+def summary_paths(output_root: str) -> dict[str, str]:
+    """Where :func:`write_summaries` puts the summaries of one run."""
+    return {"city_category_month": os.path.join(output_root, "city-category-month"),
+            "monthly_trend": os.path.join(output_root, "monthly-trend"),
+            "hotspots": os.path.join(output_root, "hotspots")}
+
+
 def write_summaries(kept: DataFrame, output_root: str) -> dict[str, str]:
-    """Write the three summaries to fresh folders and return their paths.
+    """Write the three summaries to folders under ``output_root``, which must not have them yet, and return their paths.
 
     The kept rows are read once: they are reduced to the street, category and
     month grain, which is stored, and the three summaries are sums over that
@@ -146,16 +155,12 @@ def write_summaries(kept: DataFrame, output_root: str) -> dict[str, str]:
     are, and a lost executor recomputes from the stored grain, not the rows.
     """
     spark = kept.sparkSession
-    streets_path = write_parquet(street_category_month(kept), new_location(output_root, "street-category-month"))
-    streets = spark.read.parquet(streets_path)
-    by_city_path = write_parquet(city_category_month_from_streets(streets),
-                                 new_location(output_root, "city-category-month"))
-    by_city = spark.read.parquet(by_city_path)
-    return {
-        "city_category_month": by_city_path,
-        "monthly_trend": write_parquet(monthly_trend_from_summary(by_city), new_location(output_root, "monthly-trend")),
-        "hotspots": write_parquet(hotspots_from_streets(streets), new_location(output_root, "hotspots")),
-    }
+    paths = summary_paths(output_root)
+    streets = spark.read.parquet(write_parquet(street_category_month(kept), os.path.join(output_root, "street-category-month")))
+    write_parquet(city_category_month_from_streets(streets), paths["city_category_month"])
+    write_parquet(monthly_trend_from_summary(spark.read.parquet(paths["city_category_month"])), paths["monthly_trend"])
+    write_parquet(hotspots_from_streets(streets), paths["hotspots"])
+    return paths
 
 
 # DuckDB statements of the three summaries, each extending the kept-rows CTE.

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import datetime
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from beatwise.functions.dates import month_start, parse_day_month_year
 from beatwise.functions.text import split_items
+from beatwise.operators.changes import fill_defaults
+from beatwise.operators.checks import read_table_rules, with_broken_rule
 from beatwise.operators.hierarchy import UNKNOWN_PARENT, hierarchy_levels, outside_hierarchy, subtree_totals
 from beatwise.plans.quality import distinct_messages
-from beatwise.sources.tables import read_officers, read_outcome_updates
+from beatwise.session import checkpoint_dir
+from beatwise.sources import schemas
+from beatwise.sources.tables import new_location, read_officers, read_outcome_updates, stored, write_parquet
 
 # Column defaults of the officer table, used when a row is added without them.
 OFFICER_DEFAULTS = {
@@ -20,6 +28,44 @@ OFFICER_DEFAULTS = {
 }
 
 
+#: The stored officer table: the landed columns and when a row was loaded.
+OFFICER_TABLE = T.StructType([*schemas.OFFICERS.fields, T.StructField("created_at", T.TimestampNTZType())])
+#: Rules of the officer table, in the order in which a row is tested. A file with such a list can take their place.
+OFFICER_RULES = [
+    {"rule": "email_not_null", "violated_when": "email IS NULL"},
+    {"rule": "salary_positive", "violated_when": "salary <= 0"},
+    {"rule": "supervisor_exists", "column": "supervisor_id", "exists_in": "officer_id"},
+    {"rule": "email_unique", "unique": "email"},
+]
+LOAD_TIME = datetime.datetime(2024, 12, 1)
+
+
+def run_officer_load(officers: DataFrame, table: str, output_root: str, load_time: datetime.datetime,
+                     rules: str | None = None, append_to_stored: bool = False) -> dict[str, str]:
+    """Append the officers that keep all rules to the stored table, and write the others apart, each with its rule.
+
+    Columns that ``officers`` lacks take their defaults, ``created_at`` that of
+    ``load_time``; nulls stay null. ``rules`` names a JSON file with an ordered
+    list of rules (see :func:`beatwise.operators.checks.with_broken_rule`);
+    a broken one with ``stops_load`` true ends the load before anything is
+    stored. With ``append_to_stored`` rows already in ``table`` count for
+    references and uniqueness; without it the table must not exist yet.
+    """
+    spark = officers.sparkSession
+    chosen = read_table_rules(spark, rules) if rules else OFFICER_RULES
+    present = spark.read.schema(OFFICER_TABLE).parquet(table) if append_to_stored else None
+    filled = fill_defaults(officers, OFFICER_TABLE.fields, OFFICER_DEFAULTS | {"created_at": load_time})
+    checked = stored(with_broken_rule(filled, chosen, "officer_id", present), "officers-checked")
+    stopping = [r["rule"] for r in chosen if r.get("stops_load")]
+    broken = checked.filter(F.col("broken_rule").isin(stopping)).groupBy("broken_rule").count().collect() if stopping else []
+    if broken:
+        raise ValueError("load rejected by rules: " + ", ".join(f"{r['broken_rule']}={r['count']}" for r in broken))
+    aside = checked.filter("broken_rule is not null").withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+    paths = {"table": table, "set_aside": write_parquet(aside, new_location(output_root, "officers-set-aside"))}
+    write_parquet(checked.filter("broken_rule is null").drop("broken_rule"), table, mode="append" if append_to_stored else "errorifexists")
+    return paths
+
+
 def officer_levels(officers: DataFrame) -> DataFrame:
     return hierarchy_levels(officers, "officer_id", "supervisor_id")
 
@@ -115,6 +161,15 @@ def unknown_officer_rows(officers: DataFrame, updates: DataFrame) -> DataFrame:
     return new_ids.select(*columns)
 
 
+def append_unknown_officers(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
+    """Append placeholders to the stored officer table at ``table``; its files stay as they are."""
+    read = spark.read.schema(schemas.OFFICERS)
+    # Stored first, so that the table is not read while it grows.
+    placeholders = stored(unknown_officer_rows(read.parquet(table), updates), "unknown-officers")
+    write_parquet(placeholders, table, mode="append")
+    return read.parquet(table)
+
+
 def outcome_latency(updates: DataFrame) -> DataFrame:
     """Per officer: messages with a valid outcome date, and the median, least and most days
     from the first day of the incident's month to that outcome date.
@@ -172,6 +227,14 @@ def officer_hierarchy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return officer_levels(read_officers(spark, data_dir))
 
 
+def load_officer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Officers loaded into an empty table, and those set aside with the first rule that they break."""
+    root = os.path.join(checkpoint_dir(spark), "beatwise")
+    paths = run_officer_load(read_officers(spark, data_dir), new_location(root, "officers"), root, LOAD_TIME)
+    return (spark.read.schema(OFFICER_TABLE).parquet(paths["table"]).withColumn("broken_rule", F.lit(None).cast("string"))
+            .unionByName(spark.read.parquet(paths["set_aside"])))
+
+
 def officers_outside_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Officers whom no chain of supervisors links to the top of a force, and where the chain breaks."""
     return outside_officer_hierarchy(read_officers(spark, data_dir))
@@ -214,8 +277,8 @@ def dedupe_officers_keep_lowest(spark: SparkSession, data_dir: str) -> DataFrame
 
 def insert_unknown_officers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The officer table with placeholder rows appended for unknown ids in the feed."""
-    officers = read_officers(spark, data_dir)
-    return officers.unionByName(unknown_officer_rows(officers, read_outcome_updates(spark, data_dir)))
+    table = write_parquet(read_officers(spark, data_dir), new_location(os.path.join(checkpoint_dir(spark), "beatwise"), "officers"))
+    return append_unknown_officers(spark, table, read_outcome_updates(spark, data_dir))
 
 
 def officer_outcome_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,6 +301,20 @@ WITH RECURSIVE h(officer_id, level) AS (
 )
 SELECT officer_id, level FROM h"""
 
+LOAD_OFFICER_TABLE_SQL = """
+WITH early AS (
+  SELECT *, CASE WHEN email IS NULL THEN 'email_not_null' WHEN salary <= 0 THEN 'salary_positive'
+                 WHEN supervisor_id IS NOT NULL AND supervisor_id NOT IN (SELECT officer_id FROM officers) THEN 'supervisor_exists' END AS early_rule
+  FROM officers
+),
+checked AS (
+  SELECT * EXCLUDE early_rule,
+         CASE WHEN early_rule IS NULL AND officer_id > min(officer_id) OVER (PARTITION BY email, early_rule) THEN 'email_unique'
+              ELSE early_rule END AS broken_rule
+  FROM early
+)
+SELECT * EXCLUDE broken_rule, CASE WHEN broken_rule IS NULL THEN TIMESTAMP '2024-12-01' END AS created_at, broken_rule FROM checked"""
+
 OFFICERS_OUTSIDE_HIERARCHY_SQL = """
 WITH RECURSIVE climb AS (
   SELECT officer_id, supervisor_id AS up, CAST(1 AS BIGINT) AS links, [officer_id] AS path FROM officers WHERE supervisor_id IS NOT NULL

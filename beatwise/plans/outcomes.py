@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from beatwise.functions.fingerprint import row_fingerprint
 from beatwise.functions.dates import (
@@ -12,11 +15,14 @@ from beatwise.functions.dates import (
 from beatwise.operators.sequences import consecutive_step_counts
 from beatwise.plans.ingest import KEPT_INCIDENTS_CTE, load_kept_incidents
 from beatwise.plans.quality import distinct_messages
+from beatwise.session import checkpoint_dir
 from beatwise.sources import schemas
-from beatwise.sources.tables import new_location, read_outcome_updates, write_parquet
+from beatwise.sources.tables import new_location, read_outcome_updates, stored, write_parquet
 
 
 FINGERPRINT = "struct<h1: bigint, h2: bigint>"
+# What an applied message adds to an incident.
+UPDATE_COLUMNS = [T.StructField("outcome_date", T.DateType()), T.StructField("outcome_recorded_at", T.TimestampNTZType())]
 
 
 def with_outcome_day(messages: DataFrame) -> DataFrame:
@@ -96,7 +102,7 @@ def unmatched_messages(kept: DataFrame, messages: DataFrame) -> DataFrame:
 
 def run_apply_outcome_updates(spark: SparkSession, data_dir: str, output_root: str) -> dict[str, str]:
     """Write the updated incident table and the unmatched messages to fresh folders."""
-    kept = load_kept_incidents(spark, data_dir)
+    kept = stored(load_kept_incidents(spark, data_dir), "incidents")
     messages = distinct_messages(read_outcome_updates(spark, data_dir))
     table = write_parquet(apply_updates(kept, messages), new_location(output_root, "incidents-updated"),
                           partition_by=["month"])
@@ -153,7 +159,9 @@ def outcome_delay_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_outcome_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept incidents with outcomes brought up to date from the change feed."""
-    return apply_updates(load_kept_incidents(spark, data_dir), _messages(spark, data_dir))
+    paths = run_apply_outcome_updates(spark, data_dir, os.path.join(checkpoint_dir(spark), "beatwise"))
+    updated = T.StructType([*schemas.INCIDENTS.fields, *UPDATE_COLUMNS])
+    return spark.read.schema(updated).parquet(paths["table"]).select(*updated.names)
 
 
 def outcome_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatwise.functions.dates import parse_day_month_year
 from beatwise.functions.validation import DECIMAL_PATTERN, YEAR_MONTH_PATTERN
 from beatwise.operators.checks import (
-    constraint_report, key_violations, null_profile, orphans, predicate_violations, shared_values,
+    constraint_report, enforce, key_violations, null_profile, orphans, predicate_violations, read_row_rules, shared_values,
 )
 from beatwise.plans.ingest import KEPT_INCIDENTS_CTE, load_kept_incidents
 from beatwise.sources import schemas
@@ -61,9 +61,16 @@ def check_officer_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicate_violations(officers, F.col("salary") > 0).select("officer_id", "salary")
 
 
-def incident_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations per named incident rule over every landed row."""
-    return constraint_report(read_incidents(spark, data_dir), INCIDENT_ROW_RULES, INCIDENT_KEY_RULES)
+def incident_constraint_report(spark: SparkSession, data_dir: str, rules: str | None = None) -> DataFrame:
+    """Violations per named incident rule over every landed row.
+
+    ``rules`` names a file of row rules that takes the place of
+    INCIDENT_ROW_RULES (see :func:`beatwise.operators.checks.read_row_rules`);
+    a violated one that is marked to stop a load raises an error.
+    """
+    conditions, stopping = read_row_rules(spark, rules) if rules else (INCIDENT_ROW_RULES, [])
+    report = constraint_report(read_incidents(spark, data_dir), conditions, INCIDENT_KEY_RULES)
+    return enforce(report, stopping) if stopping else report
 
 
 def check_outcome_dates(spark: SparkSession, data_dir: str) -> DataFrame:
