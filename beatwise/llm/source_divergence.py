@@ -35,36 +35,35 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Bytes of text whose chunks are counted together.
 SLICE_BYTES = 16 << 20
 
-COUNTS = "lang string, source string, chunk string, n long, docs long, places array<long>"
+COUNTS = "lang string, chunk string, docs long, places array<long>, uses array<struct<source: string, n: long>>"
 
 
 def _counted(rows: pa.RecordBatch, place: int, least: int) -> pa.RecordBatch:
-    """Chunks of some documents with their number per language and source.
+    """Chunks of some documents by language, with their number in each source (`uses`).
 
     `docs` counts the documents with the chunk. Where they are fewer than
     `least`, `places` lists them; the first document has the number `place`.
     """
-    groups = pa.StructArray.from_arrays([rows.column("lang"), rows.column("source")], ["lang", "source"])
-    lang, source = (groups.field(i).dictionary_encode().indices.to_numpy().astype(np.int64) for i in (0, 1))
+    lang, source = (rows.column(c).dictionary_encode().indices.to_numpy().astype(np.int64) for c in ("lang", "source"))
     chunks = pc.ascii_split_whitespace(rows.column("text"))
     row = np.repeat(np.arange(len(rows)), pc.list_value_length(chunks).to_numpy(zero_copy_only=False))
     coded = chunks.flatten().dictionary_encode()
-    # One entry for each chunk of each document, then one for each chunk of each group.
+    # One entry for each chunk of each document, those of one chunk, language and source together.
     entry, n = np.unique(coded.indices.to_numpy().astype(np.int64) * len(rows) + row, return_counts=True)
     chunk, row = np.divmod(entry, len(rows))
-    group = (lang * (source.max(initial=0) + 1) + source)[row]
-    order = np.lexsort((group, chunk))
-    chunk, group, row, n = chunk[order], group[order], row[order], n[order]
-    first = np.flatnonzero((np.diff(chunk, prepend=-1) != 0) | (np.diff(group, prepend=-1) != 0))
+    order = np.lexsort((source[row], lang[row], chunk))
+    chunk, row, n = chunk[order], row[order], n[order]
+    by_lang = (np.diff(chunk, prepend=-1) != 0) | (np.diff(lang[row], prepend=-1) != 0)
+    first, use = np.flatnonzero(by_lang), np.flatnonzero(by_lang | (np.diff(source[row], prepend=-1) != 0))
     docs = np.diff(first, append=len(chunk))
     few = docs < least
     offsets = np.concatenate([[0], np.cumsum(np.where(few, docs, 0))]).astype(np.int32)
-    named = groups.take(pa.array(row[first]))
+    uses = pa.StructArray.from_arrays([rows.column("source").take(pa.array(row[use])), pa.array(np.add.reduceat(n, use) if len(use) else n)], ["source", "n"])
     return pa.RecordBatch.from_arrays(
-        [named.field(0), named.field(1), coded.dictionary.take(pa.array(chunk[first])),
-         pa.array(np.add.reduceat(n, first) if len(first) else n), pa.array(docs),
-         pa.ListArray.from_arrays(pa.array(offsets), pa.array(row[np.repeat(few, docs)] + place))],
-        ["lang", "source", "chunk", "n", "docs", "places"])
+        [rows.column("lang").take(pa.array(row[first])), coded.dictionary.take(pa.array(chunk[first])), pa.array(docs),
+         pa.ListArray.from_arrays(pa.array(offsets), pa.array(row[np.repeat(few, docs)] + place)),
+         pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(use, first), len(use)).astype(np.int32)), uses)],
+        ["lang", "chunk", "docs", "places", "uses"])
 
 
 def _chunk_counts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -130,7 +129,8 @@ def term_counts(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     )
     kept = bounds.filter(F.col("least") >= least).select("lang", "term").unionAll(confirmed.select("lang", "term"))
     used = _stored(terms.join(kept, ["lang", "term"]).groupBy("lang", *NAME, "term").agg(F.count(F.lit(1)).alias("times")), "used-chunks")
-    return _named(counts).join(used, ["lang", *NAME]).groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
+    in_sources = _named(counts).join(used, ["lang", *NAME]).select("lang", "term", "times", F.inline("uses"))
+    return in_sources.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
 
 
 def _share(n: str, total: str, terms: str) -> Column:
@@ -183,7 +183,8 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     sources = docs.select("lang", "source").distinct().join(by_source, ["lang", "source"], "left").select(
         "lang", "source", F.coalesce("total", F.lit(0)).alias("total"))
     # One row per language, as wide as it has sources.
-    languages = sources.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources")).join(by_lang, "lang", "left")
+    languages = sources.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources"))
+    languages = _stored(languages.join(by_lang, "lang", "left"), "languages")
 
     in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("uses"))
     shares = F.expr(
@@ -201,7 +202,8 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
         .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
     )
     likelier = (
-        counts.join(by_source, ["lang", "source"]).join(in_lang.select("lang", "term", "lang_n"), ["lang", "term"]).join(by_lang, "lang")
+        counts.join(by_source, ["lang", "source"]).join(in_lang.select("lang", "term", "lang_n"), ["lang", "term"])
+        .join(languages.select("lang", "lang_total", "terms"), "lang")
         .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                 (_share("n", "total", "terms") - _share("lang_n", "lang_total", "terms")).alias("value"))
         .filter("value > 0")
