@@ -29,6 +29,7 @@ from beatwise.llm.text_arrays import (
 )
 from beatwise.operators.components import connected_components
 from beatwise.session import checkpoint_dir
+from beatwise.sources.tables import stored
 
 #: Shorter paragraphs and passages, such as headings and licence lines, may repeat.
 LEAST_WORDS = 25
@@ -192,10 +193,10 @@ def _first_places(found: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
     meeting = banded.join(shared, "band").join(distinct.select("id", "signature"), "id")
     clusters = connected_components(links_within(meeting, "band", "id", _similar_signatures))
-    clustered = distinct.join(clusters, "id").select("id", "key", "place", "component").checkpoint()
+    clustered = stored(distinct.join(clusters, "id").select("id", "key", "place", "component"), "clustered-paragraphs")
 
-    wanted = clustered.groupBy(F.col("place.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("place.line", "place.n_lines", "id")).alias("lines"))
+    wanted = stored(clustered.groupBy(F.col("place.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("place.line", "place.n_lines", "id")).alias("lines")), "wanted-paragraphs")
     texts = docs.select("doc_id", "text").mapInArrow(packed_texts, "doc_id long, text binary").join(wanted, "doc_id")
     # Rows that share a doc_id may name a paragraph twice; either will do.
     sets = texts.mapInArrow(_paragraph_sets, "id long, shingles array<long>").dropDuplicates(["id"])
@@ -219,7 +220,7 @@ def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Earlier means a smaller doc_id, or a smaller line number in the same document.
     """
-    found = docs.select("doc_id", "text").mapInArrow(_paragraph_rows, PARAGRAPHS).checkpoint()
+    found = stored(docs.select("doc_id", "text").mapInArrow(_paragraph_rows, PARAGRAPHS), "paragraphs")
     later = found.select("doc_id", "line", "n_lines", "key").join(_first_places(found, docs, percent), "key")
     return later.filter(F.struct("doc_id", "line") != F.struct("first.doc_id", "first.line")).select("doc_id", "line", "n_lines").distinct()
 
@@ -228,18 +229,23 @@ def repeated_runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """(doc_id, from, to): words, counted from 0, of runs of LEAST_WORDS or more that an earlier paragraph has.
 
     Paragraphs that are `gone` (doc_id, line) take no part, so what only they have in common with others stays there.
+    Most triggers stand in one place only; their phrases are dropped before any other work.
     """
     place = F.struct("doc_id", "line")
     phrases = docs.select("doc_id", "text").mapInArrow(_phrase_rows, PHRASES).join(gone.select("doc_id", "line"), ["doc_id", "line"], "left_anti")
+    phrases = stored(phrases, "phrases")
+    repeated = stored(phrases.groupBy("trigger").agg(F.count(F.lit(1)).alias("seen")).filter("seen > 1").select("trigger"), "repeated-triggers")
+    phrases = phrases.join(repeated, "trigger", "left_semi")
     dictionary = phrases.groupBy("trigger", "phrase").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
-    triggers = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("variants"), F.sum("times").alias("seen")).filter("seen > 1")
-    shared = dictionary.join(triggers.select("trigger", "variants"), "trigger").filter("times > 1 or variants > 1")
-    met = phrases.join(shared, ["trigger", "phrase"]).select("doc_id", "line", "at", "runs", "variants", (place != F.col("first")).alias("later")).checkpoint()
+    variants = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("variants"))
+    shared = dictionary.join(variants, "trigger")
+    met = phrases.join(shared, ["trigger", "phrase"]).select("doc_id", "line", "at", "runs", "variants", (place != F.col("first")).alias("later"))
+    met = stored(met, "repeated-phrases")
     whole = met.filter("later").select("doc_id", F.col("at").alias("from"), (F.col("at") + F.col("runs") + (LEAST_WORDS - 1)).alias("to"))
 
     differing = met.filter("not later and variants > 1").groupBy("doc_id").agg(F.collect_set(F.struct("line", "at", "runs")).alias("phrases"))
     texts = docs.select("doc_id", "text").mapInArrow(packed_texts, "doc_id long, text binary")
-    runs = texts.join(differing, "doc_id").mapInArrow(_run_rows, "doc_id long, line int, at int, run long").checkpoint()
+    runs = stored(texts.join(differing, "doc_id").mapInArrow(_run_rows, "doc_id long, line int, at int, run long"), "runs")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").select("run", "first")
     single = runs.join(firsts, "run").filter(place != F.col("first"))
     return whole.unionAll(single.select("doc_id", F.col("at").alias("from"), (F.col("at") + LEAST_WORDS).alias("to")))
@@ -266,7 +272,7 @@ def cut_repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, lines_colum
     """
     checkpoint_dir(docs.sparkSession)
     named = docs.filter("doc_id is not null").select("doc_id", "text")
-    gone = repeated_paragraphs(named, percent).checkpoint()
+    gone = stored(repeated_paragraphs(named, percent), "repeated-paragraphs")
     lines = gone.select("doc_id", F.explode(F.sequence("line", F.col("line") + F.col("n_lines") - 1)).alias("line"),
                         F.lit(None).cast("struct<from: int, to: int>").alias("run"))
     runs = repeated_runs(named, gone).select("doc_id", F.lit(None).cast("int").alias("line"), F.struct("from", "to").alias("run"))
