@@ -74,5 +74,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     so a small table can be broadcast; a checkpoint keeps the estimate of the
     plan behind it, which grows out of all bounds when a loop joins a table with itself.
     """
-    path = write_parquet(df, new_location(os.path.join(checkpoint_dir(df.sparkSession), "beatwise"), name))
+    path = new_location(os.path.join(checkpoint_dir(df.sparkSession), "beatwise"), name)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
