@@ -10,7 +10,6 @@ or all of them together in too few, no document has to be looked at.
 from __future__ import annotations
 
 import string
-import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from beatwise.session import checkpoint_dir
+from beatwise.sources.tables import stored
 
 #: Documents of a language in which a term must occur.
 LEAST_DOCUMENTS = 30
@@ -88,14 +87,6 @@ def _chunk_counts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.
         yield _counted(pa.Table.from_batches(held).combine_chunks().to_batches()[0], place, least)
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """`df` as a compressed table in the shared folder. Its size is known, so that only small ones are broadcast."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 #: 128 bits that stand for a chunk, however long it is.
 NAME = ["name", "second_name"]
 
@@ -117,18 +108,18 @@ def chunk_terms(counts: DataFrame) -> DataFrame:
 
 def term_counts(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """(lang, source, term, n): occurrences of every term that stands in at least `least` documents of its language."""
-    counts = _stored(docs.select("lang", "source", "text").mapInArrow(partial(_chunk_counts, least=least), COUNTS), "chunk-counts")
-    terms = _stored(chunk_terms(counts), "chunk-terms")
-    bounds = _stored(
+    counts = stored(docs.select("lang", "source", "text").mapInArrow(partial(_chunk_counts, least=least), COUNTS), "chunk-counts")
+    terms = stored(chunk_terms(counts), "chunk-terms")
+    bounds = stored(
         terms.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).filter(F.col("most") >= least), "term-bounds")
     # What is left open has only chunks whose few documents are all listed.
-    unclear = _stored(terms.join(bounds.filter(F.col("least") < least), ["lang", "term"]).select("lang", *NAME, "term").distinct(), "unclear-terms")
+    unclear = stored(terms.join(bounds.filter(F.col("least") < least), ["lang", "term"]).select("lang", *NAME, "term").distinct(), "unclear-terms")
     confirmed = (
         _named(counts).join(unclear, ["lang", *NAME]).select("lang", "term", F.explode("places").alias("place"))
         .distinct().groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") >= least)
     )
     kept = bounds.filter(F.col("least") >= least).select("lang", "term").unionAll(confirmed.select("lang", "term"))
-    used = _stored(terms.join(kept, ["lang", "term"]).groupBy("lang", *NAME, "term").agg(F.count(F.lit(1)).alias("times")), "used-chunks")
+    used = stored(terms.join(kept, ["lang", "term"]).groupBy("lang", *NAME, "term").agg(F.count(F.lit(1)).alias("times")), "used-chunks")
     in_sources = _named(counts).join(used, ["lang", *NAME]).select("lang", "term", "times", F.inline("uses"))
     return in_sources.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
 
@@ -177,14 +168,14 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     Intermediate tables stay in the session's checkpoint folder.
     """
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = _stored(term_counts(docs, least), "term-counts")
+    counts = stored(term_counts(docs, least), "term-counts")
     by_source = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     by_lang = counts.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_distinct("term").alias("terms"))
     sources = docs.select("lang", "source").distinct().join(by_source, ["lang", "source"], "left").select(
         "lang", "source", F.coalesce("total", F.lit(0)).alias("total"))
     # One row per language, as wide as it has sources.
     languages = sources.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "total"))).alias("sources"))
-    languages = _stored(languages.join(by_lang, "lang", "left"), "languages")
+    languages = stored(languages.join(by_lang, "lang", "left"), "languages")
 
     in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("uses"))
     shares = F.expr(
