@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from beatwise.llm.groups import jaccard_links, links_within
 from beatwise.llm.repeated_passages import parse
 from beatwise.llm.text_arrays import (
-    BASE, grouped_min_hashes, lower_ascii, mix, packed_texts, permutations, prefix_hash, row_shingle_sets, shingles, span_hash,
-    text_slices, unpacked, words,
+    BASE, grouped_min_hashes, lower_ascii, mix, packed_texts, permutations, prefix_hash, row_shingle_sets, shingles, small_batches,
+    span_hash, text_slices, unpacked, words,
 )
 from beatwise.operators.components import connected_components
 from beatwise.session import checkpoint_dir
@@ -102,7 +102,7 @@ def _similar_signatures(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _paragraph_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingle sets of the wanted paragraphs of each text."""
-    for batch in batches:
+    for batch in small_batches(batches):
         ids, lines = [], []
         for text, wanted in zip(batch.column("text"), batch.column("lines")):
             rows = unpacked(text.as_py()).split(b"\n")
@@ -132,7 +132,7 @@ def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each run of the wanted phrases with its hash."""
-    for batch in batches:
+    for batch in small_batches(batches):
         found = [[np.zeros(0, t)] for t in (np.int64, np.int32, np.int32, np.int64)]
         for doc_id, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("phrases")):
             data = lower_ascii(np.frombuffer(unpacked(text.as_py()), np.uint8))
@@ -168,7 +168,7 @@ def _without_words(data: bytes, passages: list[dict], gone: set[int]) -> bytes:
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = []
         for text, removed, passages in zip(batch.column("text"), batch.column("removed_lines"), batch.column("_passages")):
             rest = unpacked(text.as_py()) if text.is_valid else None

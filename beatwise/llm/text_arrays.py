@@ -152,9 +152,21 @@ def unpacked(stored: bytes | None) -> bytes:
     return pa.decompress(stored[8:], decompressed_size=int.from_bytes(stored[:8], "little"), codec="zstd", asbytes=True)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of `text` (a longer text stands alone), so that few are held at once."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(batch):
+            limit = size + (ends[first - 1] if first else 0)
+            last = max(first + 1, int(np.searchsorted(ends, limit, side="right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches with `text` as compressed bytes, since texts make up most of what is shuffled. Null stays null."""
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = pa.array([packed(text.as_py().encode()) if text.is_valid else None for text in batch.column("text")], pa.binary())
         yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
