@@ -68,11 +68,13 @@ def spanning_forest(n: int, left: np.ndarray, right: np.ndarray) -> list[tuple[i
         return i
 
     kept = []
-    for a, b in zip(left.tolist(), right.tolist()):
-        ra, rb = root(a), root(b)
-        if ra != rb:
-            parent[rb] = ra
-            kept.append((a, b))
+    # Groups of copies have millions of links; as Python numbers they would take many times as much memory.
+    for i in range(0, len(left), 1 << 14):
+        for a, b in zip(left[i:i + (1 << 14)].tolist(), right[i:i + (1 << 14)].tolist()):
+            ra, rb = root(a), root(b)
+            if ra != rb:
+                parent[rb] = ra
+                kept.append((a, b))
     return kept
 
 
@@ -122,6 +124,8 @@ def jaccard_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
         block = np.zeros((n, width), np.float32)
         block[owner[a:b], column[a:b] - low] = 1
         common += block @ block.T
-    both = common.astype(np.int64)
-    hit = (both > 0) & (100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))
+    hit = np.zeros((n, n), bool)
+    for i in range(0, n, 128):
+        both = common[i:i + 128].astype(np.int64)
+        hit[i:i + 128] = (both > 0) & (100 * both >= percent * (sizes[i:i + 128, None] + sizes[None, :] - both))
     return np.nonzero(np.triu(hit, 1))
