@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes of text handled at once; temporary arrays take about forty times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
