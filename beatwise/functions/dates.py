@@ -49,3 +49,8 @@ def calendar_age(end: Column, start: Column) -> tuple[Column, Column, Column]:
     years = F.when(borrow_month, years - 1).otherwise(years)
     sign = F.when(forward, F.lit(1)).otherwise(F.lit(-1))
     return ((years * sign).cast("long"), (months * sign).cast("long"), (days * sign).cast("long"))
+
+
+def month_index(year_month: Column) -> Column:
+    """Number of a valid ``YYYY-MM`` month; the difference of two is the number of calendar months between them."""
+    return F.substring(year_month, 1, 4).cast("long") * 12 + F.substring(year_month, 6, 2).cast("long")

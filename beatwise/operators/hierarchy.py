@@ -100,6 +100,21 @@ def outside_hierarchy(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     return unknown.unionByName(cyclic).withColumnRenamed("node", node)
 
 
+def nearest_above(nodes: DataFrame, node: str, parent: str, wanted: DataFrame) -> DataFrame:
+    """(node, above, links) for every node that isn't wanted but has a wanted one above it.
+
+    ``wanted`` has the wanted nodes in a column named like ``node``. ``above``
+    is the first of them on the way up, ``links`` steps away.
+    """
+    wanted = wanted.select(F.col(node).alias("_wanted")).distinct()
+    edges = _edges(nodes, node, parent)
+    climbing = edges.join(wanted, F.col("node") == F.col("_wanted"), "left_anti")
+    # A pointer ends at whatever isn't climbing itself: a wanted node, no node at all or an unknown one.
+    checked = climbing.join(climbing.select(F.col("node").alias("_climbing")), F.col("up") == F.col("_climbing"), "left")
+    ends = _climb(checked.select("node", "up", F.lit(1).cast("long").alias("links"), F.col("_climbing").isNull().alias("ended")))
+    return ends.filter("ended").join(wanted, F.col("up") == F.col("_wanted")).select(F.col("node").alias(node), F.col("up").alias("above"), "links")
+
+
 def subtree_totals(levels: DataFrame, nodes: DataFrame, node: str, parent: str,
                    own: DataFrame, value: str) -> DataFrame:
     """Totals per reachable node: ``team_size`` and the sum of ``value`` over the subtree.

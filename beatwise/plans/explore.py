@@ -407,8 +407,28 @@ def persistent_street_categories_report(kept: DataFrame, min_months: int = 4) ->
     return grouped.filter(F.col("run_months") >= min_months).drop("_run")
 
 
+def city_unsolved_adjusted_report(summary: DataFrame) -> DataFrame:
+    """Each city's unsolved incidents against those that its mix of categories leads one to expect.
+
+    ``summary`` is the city, category and month summary. Expected are a
+    category's incidents times its unsolved share over all cities; a null
+    category is one of its own.
+    """
+    sums = summary.groupBy("city", "category").agg(F.sum("crime_count").alias("crimes"), F.sum("unsolved_count").alias("unsolved"))
+    everywhere = Window.partitionBy("category")
+    expected = F.col("crimes") * (F.sum("unsolved").over(everywhere) / F.sum("crimes").over(everywhere))
+    cities = sums.withColumn("expected", expected).groupBy("city").agg(
+        F.sum("crimes").alias("total_crimes"), F.sum("unsolved").alias("unsolved"), F.sum("expected").alias("expected_unsolved"))
+    return cities.withColumn("adjusted_ratio", F.when(F.col("expected_unsolved") > 0, F.col("unsolved") / F.col("expected_unsolved")))
+
+
 # --- (spark, data_dir) entry points --------------------------------------------------
 
+def city_unsolved_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities' unsolved incidents compared with their mix of categories."""
+    return city_unsolved_adjusted_report(marts.city_category_month(load_kept_incidents(spark, data_dir)))
+
+
 def _kept(spark, data_dir):
     return load_kept_incidents(spark, data_dir)
 
@@ -772,3 +792,11 @@ r AS (SELECT *, mn - row_number() OVER (PARTITION BY city, street_name, category
 SELECT city, street_name, category, min(month) AS run_start, max(month) AS run_end,
        CAST(count(*) AS BIGINT) AS run_months, CAST(sum(n) AS BIGINT) AS run_incidents
 FROM r GROUP BY city, street_name, category, grp HAVING count(*) >= 4"""
+
+CITY_UNSOLVED_ADJUSTED_SQL = f"""
+WITH summary AS ({marts.BUILD_CITY_CATEGORY_MONTH_SQL}),
+sums AS (SELECT city, category, sum(crime_count) AS crimes, sum(unsolved_count) AS unsolved FROM summary GROUP BY city, category),
+expected AS (SELECT *, crimes * (sum(unsolved) OVER c / sum(crimes) OVER c) AS expected FROM sums WINDOW c AS (PARTITION BY category))
+SELECT city, CAST(sum(crimes) AS BIGINT) AS total_crimes, CAST(sum(unsolved) AS BIGINT) AS unsolved, sum(expected) AS expected_unsolved,
+       sum(unsolved) / nullif(sum(expected), 0) AS adjusted_ratio
+FROM expected GROUP BY city"""

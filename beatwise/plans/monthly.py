@@ -28,15 +28,15 @@ from beatwise.sources.tables import new_location, read_incidents, read_outcome_u
 BEFORE_MONTH = "2024-07"
 
 
-def _finished(spark: SparkSession, path: str) -> bool:
+def finished(spark: SparkSession, path: str) -> bool:
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
 
 
-def _step(spark: SparkSession, run: str, name: str, write: Callable[[str], object]) -> str:
+def step(spark: SparkSession, run: str, name: str, write: Callable[[str], object]) -> str:
     """Let ``write`` fill a folder unless an earlier start of this run has finished it, and return its path."""
     final = os.path.join(run, name)
-    if not _finished(spark, final):
+    if not finished(spark, final):
         unfinished = new_location(run, f"_unfinished-{name}")
         write(unfinished)
         maintenance.commit_folder(spark, unfinished, final)
@@ -65,14 +65,14 @@ def monthly_update(spark: SparkSession, table: DataFrame, fetch: DataFrame, mess
             enforce(constraint_report(fetch, {name: conditions[name] for name in stopping}), stopping)
     messages = distinct_messages(messages)
     read = lambda name: spark.read.parquet(paths[name])
-    paths = {"quarantine": _step(spark, run, "quarantine", lambda to: write_parquet(quarantined_rows(fetch), to))}
-    paths["merged"] = _step(spark, run, "merged", lambda to: write_parquet(maintenance.merge_batch(table, kept_from_raw(fetch)), to))
-    paths["unmatched"] = _step(spark, run, "unmatched", lambda to: write_parquet(unmatched_messages(read("merged"), messages), to))
-    paths["updated"] = _step(spark, run, "updated", lambda to: write_parquet(apply_updates(read("merged"), messages), to))
+    paths = {"quarantine": step(spark, run, "quarantine", lambda to: write_parquet(quarantined_rows(fetch), to))}
+    paths["merged"] = step(spark, run, "merged", lambda to: write_parquet(maintenance.merge_batch(table, kept_from_raw(fetch)), to))
+    paths["unmatched"] = step(spark, run, "unmatched", lambda to: write_parquet(unmatched_messages(read("merged"), messages), to))
+    paths["updated"] = step(spark, run, "updated", lambda to: write_parquet(apply_updates(read("merged"), messages), to))
     old = F.coalesce(F.col("month") < before_month, F.lit(False))
-    paths["archive"] = _step(spark, run, "archive", lambda to: write_parquet(read("updated").filter(old), to))
-    paths["live"] = _step(spark, run, "live", lambda to: write_parquet(read("updated").filter(~old), to))
-    summaries = _step(spark, run, "summaries", lambda to: marts.write_summaries(read("live").select(*schemas.INCIDENT_COLUMNS), to))
+    paths["archive"] = step(spark, run, "archive", lambda to: write_parquet(read("updated").filter(old), to))
+    paths["live"] = step(spark, run, "live", lambda to: write_parquet(read("updated").filter(~old), to))
+    summaries = step(spark, run, "summaries", lambda to: marts.write_summaries(read("live").select(*schemas.INCIDENT_COLUMNS), to))
     paths |= marts.summary_paths(summaries)
     for name in maintenance.SUMMARY_VIEWS:
         maintenance.publish_view(spark, name, paths[name])

@@ -13,7 +13,10 @@ from beatwise.functions.dates import month_start, parse_day_month_year
 from beatwise.functions.text import split_items
 from beatwise.operators.changes import fill_defaults
 from beatwise.operators.checks import read_table_rules, with_broken_rule
-from beatwise.operators.hierarchy import UNKNOWN_PARENT, hierarchy_levels, outside_hierarchy, subtree_totals
+from beatwise.operators.hierarchy import UNKNOWN_PARENT, hierarchy_levels, nearest_above, outside_hierarchy, subtree_totals
+from beatwise.operators.patterns import label_bands
+from beatwise.plans.history import BUILD_OUTCOME_HISTORY_SQL, build_outcome_history
+from beatwise.plans.marts import default_unsolved
 from beatwise.plans.quality import distinct_messages
 from beatwise.session import checkpoint_dir
 from beatwise.sources import schemas
@@ -220,8 +223,60 @@ def force_workload(officers: DataFrame, updates: DataFrame) -> DataFrame:
         (F.col("messages") / F.col("active_officers")).alias("messages_per_active_officer"))
 
 
+#: Salary thresholds and the band above each; the lowest band has no threshold.
+PAY_BANDS, LOWEST_BAND = {50_000: "Senior", 30_000: "Mid"}, "Junior"
+
+
+def pay_bands(officers: DataFrame, bands: dict[float, str], lowest: str) -> DataFrame:
+    """Headcount, ranks and pay of each force by salary band, for any thresholds in any order.
+
+    An officer is in the band of the highest threshold that the salary exceeds;
+    without a salary, in the lowest. Pay is null where no officer of a band has a salary.
+    """
+    band = label_bands(F.col("salary"), sorted(bands.items(), reverse=True), lowest)
+    total = F.sum("salary")
+    return officers.groupBy("force_code", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("officers"), F.count_distinct("rank_title").alias("ranks"), total.alias("total_salary"),
+        F.try_divide(total.cast("double"), F.count("salary")).alias("avg_salary"), F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary"))
+
+
+def reassigned_cases(history: DataFrame, messages: DataFrame, officers: DataFrame) -> DataFrame:
+    """Open cases whose officer no longer serves, with the nearest serving supervisor above that officer.
+
+    A case's officer is the one of its latest message that names any. The new
+    officer and the links to them are null where the chain of supervisors ends,
+    breaks or runs in a cycle before it reaches a serving officer.
+    """
+    open_cases = history.filter(F.col("is_current") & default_unsolved()).select("crime_id")
+    latest = messages.filter("officer_id is not null").groupBy("crime_id").agg(F.max(F.struct("recorded_at", "update_id", "officer_id")).alias("_m"))
+    serving = officers.filter("is_active").select("officer_id")
+    cases = open_cases.join(latest, "crime_id").select("crime_id", F.col("_m.officer_id").alias("officer_id")).join(serving, "officer_id", "left_anti")
+    successors = nearest_above(officers, "officer_id", "supervisor_id", serving)
+    return cases.join(successors, "officer_id", "left").select(
+        "crime_id", F.col("officer_id").alias("old_officer_id"), F.col("above").alias("new_officer_id"), "links")
+
+
+def run_case_reassignment(history: DataFrame, messages: DataFrame, officers: DataFrame, output_root: str) -> dict[str, str]:
+    """Write all reassigned cases, and a report of those per old officer that no serving officer can take, to fresh folders."""
+    table = write_parquet(reassigned_cases(history, messages, officers), new_location(output_root, "reassigned-cases"))
+    left = history.sparkSession.read.parquet(table).filter("new_officer_id is null").groupBy("old_officer_id").agg(F.count(F.lit(1)).alias("cases"))
+    return {"cases": table, "without_successor": write_parquet(left, new_location(output_root, "cases-without-successor"))}
+
+
 # --- (spark, data_dir) entry points -------------------------------------------------
 
+def force_pay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and pay of each force by salary band."""
+    return pay_bands(read_officers(spark, data_dir), PAY_BANDS, LOWEST_BAND)
+
+
+def reassign_open_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open cases of officers who no longer serve, handed to the nearest serving supervisor."""
+    paths = run_case_reassignment(build_outcome_history(spark, data_dir), read_outcome_updates(spark, data_dir), read_officers(spark, data_dir),
+                                  os.path.join(checkpoint_dir(spark), "beatwise"))
+    return spark.read.parquet(paths["cases"])
+
+
 def officer_hierarchy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth of each officer reachable from the top of a force (level one)."""
     return officer_levels(read_officers(spark, data_dir))
@@ -408,3 +463,30 @@ SELECT w.force_code, w.recorded_month, w.messages, w.recording_officers,
        CAST(coalesce(a.active_officers, 0) AS BIGINT) AS active_officers,
        CAST(w.messages AS DOUBLE) / a.active_officers AS messages_per_active_officer
 FROM w LEFT JOIN a ON w.force_code IS NOT DISTINCT FROM a.force_code"""
+
+FORCE_PAY_BANDS_SQL = """
+SELECT force_code, CASE WHEN salary > 50000 THEN 'Senior' WHEN salary > 30000 THEN 'Mid' ELSE 'Junior' END AS band,
+       count(*) AS officers, count(DISTINCT rank_title) AS ranks, CAST(sum(salary) AS DECIMAL(20, 2)) AS total_salary,
+       CAST(sum(salary) AS DOUBLE) / count(salary) AS avg_salary, min(salary) AS min_salary, max(salary) AS max_salary
+FROM officers GROUP BY force_code, band"""
+
+REASSIGN_OPEN_CASES_SQL = f"""
+WITH RECURSIVE history AS ({BUILD_OUTCOME_HISTORY_SQL}),
+serving AS (SELECT DISTINCT officer_id FROM officers WHERE is_active AND officer_id IS NOT NULL),
+edges AS (
+  SELECT officer_id, CASE WHEN count(supervisor_id) = count(*) THEN min(supervisor_id) END AS up
+  FROM officers WHERE officer_id IS NOT NULL GROUP BY officer_id
+),
+chain AS (
+  SELECT officer_id AS old, up, 1 AS links, [officer_id] AS path FROM edges WHERE officer_id NOT IN (FROM serving)
+  UNION ALL
+  SELECT old, e.up, links + 1, list_append(path, e.officer_id) FROM chain c JOIN edges e ON e.officer_id = c.up
+  WHERE c.up NOT IN (FROM serving) AND NOT list_contains(path, c.up)
+),
+successors AS (SELECT * FROM chain WHERE up IN (FROM serving)),
+cases AS (
+  SELECT crime_id, arg_max(officer_id, (recorded_at, update_id)) AS officer_id FROM outcome_updates WHERE officer_id IS NOT NULL GROUP BY crime_id
+)
+SELECT crime_id, officer_id AS old_officer_id, s.up AS new_officer_id, CAST(s.links AS BIGINT) AS links
+FROM history JOIN cases USING (crime_id) LEFT JOIN successors s ON s.old = officer_id
+WHERE valid_to IS NULL AND (outcome_status IS NULL OR outcome_status = 'Under investigation') AND officer_id NOT IN (FROM serving)"""
