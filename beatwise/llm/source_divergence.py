@@ -1,22 +1,17 @@
-"""How differently the sources of a language use its words, by factorising texts into chunks.
+"""How differently the sources of a language use its words, by factorising texts into terms.
 
-A chunk is what stands between white space. Chunks are counted in each
-document; every chunk of the corpus is then cut into terms once, and its terms
-are joined back to the counts. A term's documents are told apart one by one
-only where that decides: if one of its chunks alone stands in enough documents,
-or all of them together in too few, no document has to be looked at.
+A document is counted in one task only. So each task can add up, for the terms
+of the documents it reads, both the occurrences and the documents they stand in;
+what travels between tasks are those sums, never the words of single documents.
 """
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from beatwise.sources.tables import stored
@@ -29,45 +24,46 @@ TOP_TERMS = 50
 SMOOTHING = 5
 #: Probabilities are whole numbers of this fraction.
 PARTS = 1_000_000_000
-#: Letters A to Z and all characters beyond ASCII make up terms.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: Bytes of text whose chunks are counted together.
+#: Bytes of text whose terms are counted together.
 SLICE_BYTES = 16 << 20
 
-COUNTS = "lang string, chunk string, docs long, places array<long>, uses array<struct<source: string, n: long>>"
+#: What each byte of a text becomes: letters A to Z and the bytes of characters beyond ASCII make up terms, the rest parts them.
+TERM_BYTES = np.array([ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(128)] + list(range(128, 256)), np.uint8)
 
+COUNTS = "lang string, source string, term string, n long, docs long"
 
-def _counted(rows: pa.RecordBatch, place: int, least: int) -> pa.RecordBatch:
-    """Chunks of some documents by language, with their number in each source (`uses`).
 
-    `docs` counts the documents with the chunk. Where they are fewer than
-    `least`, `places` lists them; the first document has the number `place`.
-    """
+def _terms(text: pa.StringArray) -> pa.ListArray:
+    """The terms of each text, A to Z in lower case, with empty strings between some of them."""
+    offsets = np.frombuffer(text.buffers()[1], np.int32)[text.offset:text.offset + len(text) + 1]
+    data = np.frombuffer(text.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(text), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(TERM_BYTES[data])))
+
+
+def _counted(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """How often the terms of some documents occur by language and source (`n`), and in how many of the documents (`docs`)."""
     lang, source = (rows.column(c).dictionary_encode().indices.to_numpy().astype(np.int64) for c in ("lang", "source"))
-    chunks = pc.ascii_split_whitespace(rows.column("text"))
-    row = np.repeat(np.arange(len(rows)), pc.list_value_length(chunks).to_numpy(zero_copy_only=False))
-    coded = chunks.flatten().dictionary_encode()
-    # One entry for each chunk of each document, those of one chunk, language and source together.
+    _, sample, group = np.unique(lang * len(rows) + source, return_index=True, return_inverse=True)
+    terms = _terms(rows.column("text"))
+    row = np.repeat(np.arange(len(rows)), pc.list_value_length(terms).to_numpy(zero_copy_only=False))
+    words = terms.flatten()
+    solid = pc.greater(pc.binary_length(words), 0)
+    coded, row = words.filter(solid).dictionary_encode(), row[solid.to_numpy(zero_copy_only=False)]
+    # One entry for each term of each document, then those of one term, language and source together.
     entry, n = np.unique(coded.indices.to_numpy().astype(np.int64) * len(rows) + row, return_counts=True)
-    chunk, row = np.divmod(entry, len(rows))
-    order = np.lexsort((source[row], lang[row], chunk))
-    chunk, row, n = chunk[order], row[order], n[order]
-    by_lang = (np.diff(chunk, prepend=-1) != 0) | (np.diff(lang[row], prepend=-1) != 0)
-    first, use = np.flatnonzero(by_lang), np.flatnonzero(by_lang | (np.diff(source[row], prepend=-1) != 0))
-    docs = np.diff(first, append=len(chunk))
-    few = docs < least
-    offsets = np.concatenate([[0], np.cumsum(np.where(few, docs, 0))]).astype(np.int32)
-    uses = pa.StructArray.from_arrays([rows.column("source").take(pa.array(row[use])), pa.array(np.add.reduceat(n, use) if len(use) else n)], ["source", "n"])
+    term, row = np.divmod(entry, len(rows))
+    key = term * len(sample) + group[row]
+    order = np.argsort(key, kind="stable")
+    key, n = key[order], n[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    term, group = np.divmod(key[first], len(sample))
     return pa.RecordBatch.from_arrays(
-        [rows.column("lang").take(pa.array(row[first])), coded.dictionary.take(pa.array(chunk[first])), pa.array(docs),
-         pa.ListArray.from_arrays(pa.array(offsets), pa.array(row[np.repeat(few, docs)] + place)),
-         pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(use, first), len(use)).astype(np.int32)), uses)],
-        ["lang", "chunk", "docs", "places", "uses"])
+        [*(rows.column(c).take(pa.array(sample[group])) for c in ("lang", "source")), coded.dictionary.take(pa.array(term)),
+         pa.array(np.add.reduceat(n, first) if len(first) else n, pa.int64()), pa.array(np.diff(first, append=len(key)), pa.int64())],
+        ["lang", "source", "term", "n", "docs"])
 
 
-def _chunk_counts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    # Each document is counted in one task only, so its place there names it.
-    place = TaskContext.get().partitionId() << 40
+def _slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
@@ -80,48 +76,20 @@ def _chunk_counts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.
             size += int(ends[min(last, len(batch)) - 1] - before)
             first = last
             if size >= SLICE_BYTES or first < len(batch):
-                rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                yield _counted(rows, place, least)
-                place, held, size = place + len(rows), [], 0
+                yield _counted(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+                held, size = [], 0
     if held and sum(map(len, held)):
-        yield _counted(pa.Table.from_batches(held).combine_chunks().to_batches()[0], place, least)
-
-
-#: 128 bits that stand for a chunk, however long it is.
-NAME = ["name", "second_name"]
-
-
-def _named(chunks: DataFrame) -> DataFrame:
-    return chunks.withColumns({"name": F.xxhash64("chunk"), "second_name": F.xxhash64(F.lit(1), "chunk")})
-
-
-def chunk_terms(counts: DataFrame) -> DataFrame:
-    """(name, second_name, lang, docs, term): every term of every distinct chunk, A to Z in lower case, for each language that has the chunk."""
-    lowered = F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase)
-    by_lang = counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"))
-    chunks = by_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs"))
-    return (
-        _named(chunks).select(*NAME, "langs", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term"))
-        .select(*NAME, "term", F.inline("langs"))
-    )
+        yield _counted(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
 
 
 def term_counts(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """(lang, source, term, n): occurrences of every term that stands in at least `least` documents of its language."""
-    counts = stored(docs.select("lang", "source", "text").mapInArrow(partial(_chunk_counts, least=least), COUNTS), "chunk-counts")
-    terms = stored(chunk_terms(counts), "chunk-terms")
-    bounds = stored(
-        terms.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).filter(F.col("most") >= least), "term-bounds")
-    # What is left open has only chunks whose few documents are all listed.
-    unclear = stored(terms.join(bounds.filter(F.col("least") < least), ["lang", "term"]).select("lang", *NAME, "term").distinct(), "unclear-terms")
-    confirmed = (
-        _named(counts).join(unclear, ["lang", *NAME]).select("lang", "term", F.explode("places").alias("place"))
-        .distinct().groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") >= least)
-    )
-    kept = bounds.filter(F.col("least") >= least).select("lang", "term").unionAll(confirmed.select("lang", "term"))
-    used = stored(terms.join(kept, ["lang", "term"]).groupBy("lang", *NAME, "term").agg(F.count(F.lit(1)).alias("times")), "used-chunks")
-    in_sources = _named(counts).join(used, ["lang", *NAME]).select("lang", "term", "times", F.inline("uses"))
-    return in_sources.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
+    # All sums of a term meet once, for its sources and for its language. Most terms are rare, so adding up before would save little.
+    sums = docs.select("lang", "source", "text").mapInArrow(_slice_counts, COUNTS).repartition("lang", "term")
+    by_source = sums.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # A document has one source, so the documents of a language are the sum of those of its sources.
+    in_lang = F.sum("docs").over(Window.partitionBy("lang", "term"))
+    return by_source.withColumn("docs", in_lang).filter(F.col("docs") >= least).drop("docs")
 
 
 def _share(n: str, total: str, terms: str) -> Column:

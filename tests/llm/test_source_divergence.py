@@ -2,8 +2,10 @@
 
 import os
 import random
+from urllib.parse import urlparse
 
 from beatwise.llm import source_divergence as divergence
+from beatwise.session import checkpoint_dir
 from tests.llm.compare import duck_table_rows
 
 FIELDS = "lang string, source string, text string, doc_id long, term string, n long, chunk string, total long"
@@ -36,5 +38,19 @@ def test_terms_spread_over_chunks_and_odd_rows(spark, sf001, scratch, monkeypatc
     assert "rare" in terms and "twice" not in terms
 
 
+def stored_bytes(spark):
+    folder = urlparse(checkpoint_dir(spark)).path
+    return sum(os.path.getsize(os.path.join(base, name)) for base, _, names in os.walk(folder) for name in names)
+
+
+def test_rare_terms_are_not_stored(spark):
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(400)) + " common" for _ in range(200)]
+    docs = spark.createDataFrame([("xx", f"s{i % 2}", text) for i, text in enumerate(texts)], "lang string, source string, text string")
+    before = stored_bytes(spark)
+    assert divergence.source_divergence(docs).filter("part = 'pair'").count() == 2
+    assert stored_bytes(spark) - before < 0.1 * sum(map(len, texts))
+
+
 def test_no_documents(spark):
     assert divergence.source_divergence(spark.createDataFrame([], FIELDS)).collect() == []
