@@ -83,11 +83,11 @@ def keep_latest(valid: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_previous").isNull()).drop("_previous")
 
 
-def typed(df: DataFrame) -> DataFrame:
-    """Coordinates as numbers (null where the text was empty); other columns as landed."""
+def typed(df: DataFrame, *more: str) -> DataFrame:
+    """Coordinates as numbers (null where the text was empty); other columns, and those named in ``more``, as landed."""
     return df.select(*[
         coordinate_value(F.col(c)).alias(c) if c in ("latitude", "longitude") else F.col(c)
-        for c in schemas.INCIDENT_COLUMNS
+        for c in (*schemas.INCIDENT_COLUMNS, *more)
     ])
 
 

@@ -14,14 +14,14 @@ import datetime
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatwise.functions.fingerprint import row_fingerprint
 from beatwise.operators.changes import assign_serials, delete_where, replace_by_key, split_where, update_where
 from beatwise.plans import marts, reports
-from beatwise.plans.ingest import KEY, KEPT_INCIDENTS_CTE, kept_from_raw, load_kept_incidents
+from beatwise.plans.ingest import KEY, KEPT_INCIDENTS_CTE, kept_from_raw, load_kept_incidents, row_digest, typed, valid_rows
 from beatwise.session import checkpoint_dir
 from beatwise.sources import schemas
 from beatwise.sources.tables import new_location, read_incidents, stored, write_parquet
@@ -79,6 +79,30 @@ def merge_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     return replace_by_key(target, batch, KEY, keyed)
 
 
+def merge_landed(landed: DataFrame, fetch: DataFrame) -> DataFrame:
+    """What :func:`merge_batch` gives for the kept rows of ``landed`` and of ``fetch``, from the landed rows of both.
+
+    Choosing the row to keep for each key and merging the two sides take one
+    shuffle of the rows together, where one after the other they take two.
+    """
+    def prepared(rows: DataFrame, new: bool) -> DataFrame:
+        valid = valid_rows(rows)
+        # The digest is that of the row as it landed: the same number may be written in several ways.
+        return typed(valid.withColumn("_digest", row_digest(valid)), "_digest").withColumn("_new", F.lit(new))
+
+    rows = prepared(landed, False).unionAll(prepared(fetch, True))
+    keyed = F.coalesce(F.col("crime_id"), F.lit("")) != ""
+    match = F.when(keyed, row_fingerprint(KEY)).otherwise(row_fingerprint(schemas.INCIDENT_COLUMNS))
+    same = Window.partitionBy("_keyed", "_match")
+    latest = same.orderBy(F.desc("_new"), F.col("loaded_at").desc_nulls_last(), F.desc("_digest"))
+    ranked = (rows.withColumn("_keyed", keyed).withColumn("_match", match)
+              .withColumn("_previous", F.lag(F.struct("_new", "_digest")).over(latest)).withColumn("_all_new", F.min("_new").over(same)))
+    # Of a key the latest new row stays, or else the latest old one; of rows without a key each different one, new ones only if no old one is like them.
+    first = F.col("_previous").isNull()
+    different = (F.col("_new") == F.col("_all_new")) & ~F.col("_previous").eqNullSafe(F.struct("_new", "_digest"))
+    return ranked.filter(F.when(F.col("_keyed"), first).otherwise(different)).select(*schemas.INCIDENT_COLUMNS)
+
+
 def touched_months(target: DataFrame, batch: DataFrame) -> list[str]:
     """Months of the batch, and months in which the target has a row that the batch replaces."""
     keyed = batch.filter("crime_id <> ''").select(*KEY).distinct()

@@ -44,7 +44,7 @@ def step(spark: SparkSession, run: str, name: str, write: Callable[[str], object
 
 
 def monthly_update(spark: SparkSession, table: DataFrame, fetch: DataFrame, messages: DataFrame, run: str,
-                   before_month: str = BEFORE_MONTH, rules: str | None = None) -> dict[str, str]:
+                   before_month: str = BEFORE_MONTH, rules: str | None = None, landed: bool = False) -> dict[str, str]:
     """Bring the stored incident table up to date and publish its summaries; returns the path of every result.
 
     ``table`` is the live table so far, ``fetch`` the landed rows of the new
@@ -57,7 +57,8 @@ def monthly_update(spark: SparkSession, table: DataFrame, fetch: DataFrame, mess
     ``run`` is the folder of this run: started again with the same folder it
     goes on where it stopped, and changes nothing once it is complete. ``rules``
     names a file of row rules; if the fetch violates one that is marked to stop
-    a load, the run ends before it writes anything.
+    a load, the run ends before it writes anything. With ``landed``, ``table``
+    holds the landed rows of earlier fetches, from which the live table is yet to be made.
     """
     if rules:
         conditions, stopping = read_row_rules(spark, rules)
@@ -66,7 +67,8 @@ def monthly_update(spark: SparkSession, table: DataFrame, fetch: DataFrame, mess
     messages = distinct_messages(messages)
     read = lambda name: spark.read.parquet(paths[name])
     paths = {"quarantine": step(spark, run, "quarantine", lambda to: write_parquet(quarantined_rows(fetch), to))}
-    paths["merged"] = step(spark, run, "merged", lambda to: write_parquet(maintenance.merge_batch(table, kept_from_raw(fetch)), to))
+    merged = maintenance.merge_landed(table, fetch) if landed else maintenance.merge_batch(table, kept_from_raw(fetch))
+    paths["merged"] = step(spark, run, "merged", lambda to: write_parquet(merged, to))
     paths["unmatched"] = step(spark, run, "unmatched", lambda to: write_parquet(unmatched_messages(read("merged"), messages), to))
     paths["updated"] = step(spark, run, "updated", lambda to: write_parquet(apply_updates(read("merged"), messages), to))
     old = F.coalesce(F.col("month") < before_month, F.lit(False))
@@ -85,7 +87,7 @@ def run_monthly_update(spark: SparkSession, data_dir: str, cutoff: datetime.date
     raw = read_incidents(spark, data_dir)
     fresh = F.coalesce(F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
     run = run or new_location(os.path.join(checkpoint_dir(spark), "beatwise"), "monthly-update")
-    monthly_update(spark, kept_from_raw(raw.filter(~fresh)), raw.filter(fresh), read_outcome_updates(spark, data_dir), run)
+    monthly_update(spark, raw.filter(~fresh), raw.filter(fresh), read_outcome_updates(spark, data_dir), run, landed=True)
     return spark.table("city_category_month")
 
 

@@ -96,8 +96,9 @@ def apply_updates(kept: DataFrame, messages: DataFrame) -> DataFrame:
 
 def unmatched_messages(kept: DataFrame, messages: DataFrame) -> DataFrame:
     """Messages whose crime_id matches no kept incident; they change nothing and are reported."""
-    ids = kept.filter(F.col("crime_id") != "").select(F.col("crime_id").alias("_id")).distinct()
-    return messages.join(ids, messages["crime_id"] == ids["_id"], "left_anti")
+    # Fingerprints are a quarter as long as the ids.
+    ids = kept.filter(F.col("crime_id") != "").select(row_fingerprint(["crime_id"]).alias("_id")).distinct()
+    return messages.withColumn("_id", row_fingerprint(["crime_id"])).join(ids, "_id", "left_anti").select(*messages.columns)
 
 
 def run_apply_outcome_updates(spark: SparkSession, data_dir: str, output_root: str) -> dict[str, str]:

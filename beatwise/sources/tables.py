@@ -60,7 +60,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """
     if sort_by:
         df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -25,6 +25,21 @@ def test_matches_duckdb(spark, sf001):
     assert_matches(monthly.run_monthly_update(spark, sf001), sf001, monthly.RUN_MONTHLY_UPDATE_SQL)
 
 
+def test_landed_rows_merge_in_one_shuffle(spark, odd_dir, sf0001):
+    for folder in (odd_dir, sf0001):
+        raw = read_incidents(spark, folder)
+        fresh = F.coalesce(F.col("loaded_at") >= F.lit(maintenance.MERGE_CUTOFF).cast("timestamp_ntz"), F.lit(False))
+        some = raw.limit(50)
+        # The same rows again with coordinates written differently, and rows that come with both fetches.
+        old = raw.filter(~fresh).unionAll(some.withColumn("latitude", F.concat("latitude", F.lit("0"))))
+        new = raw.filter(fresh).unionAll(some).unionAll(some.withColumn("category", F.lit("other")))
+        old, new = (spark.createDataFrame(rows.collect(), raw.schema) for rows in (old, new))
+        merged = maintenance.merge_landed(old, new)
+        expected = maintenance.merge_batch(kept_from_raw(old), kept_from_raw(new))
+        assert merged.count() == expected.count() and merged.exceptAll(expected).isEmpty()
+        assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_stopped_after_every_step(spark, sf0001, scratch, monkeypatch):
     expected = monthly.run_monthly_update(spark, sf0001, run=os.path.join(scratch, "whole")).collect()
     run, commit, stops = os.path.join(scratch, "stopped"), maintenance.commit_folder, 0
