@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from beatwise.llm.groups import jaccard_links, links_within
-from beatwise.llm.text_arrays import min_hashes, permutations, row_shingle_sets
+from beatwise.llm.text_arrays import min_hashes, packed_texts, permutations, row_shingle_sets, unpacked
 from beatwise.operators.components import connected_components
 from beatwise.session import checkpoint_dir
 
@@ -38,6 +38,8 @@ DEVIATIONS = 5.04
 #: Probability at which two documents at the similarity looked for may miss each other in the prefix.
 MISSED = 4e-8
 PERCENT = 85
+#: Bits that mark which documents have a candidate. They are sent to every executor, 4 MB at most.
+MARKS = 1 << 25
 
 
 def least_matches(percent: int) -> int:
@@ -93,6 +95,19 @@ def candidate_clusters(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(links_within(prefix, "posting", "id", partial(_similar_signatures, matches=matches)))
 
 
+def marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `id` is among `ids`, and a few others: enough to leave most texts where they are before a join."""
+    spot = F.pmod(F.xxhash64("id"), F.lit(MARKS)) + 1
+    marks = ids.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("_marks"))
+    position = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        rows.join(F.broadcast(marks), F.bitmap_bucket_number(spot) == F.col("_bucket"))
+        .filter(F.getbit(byte, (position % 8).cast("int")) == 1).select(*rows.columns)
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per row of `docs`: doc_id, n_shingles, component_id, kept.
 
@@ -118,10 +133,11 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame
     clusters = candidate_clusters(sets.select("id", "signature"), percent).checkpoint()
 
     def similar(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return jaccard_links(list(row_shingle_sets(table["text"])), percent)
+        texts = pa.array([unpacked(text) for text in table["text"].to_pylist()], pa.binary())
+        return jaccard_links(list(row_shingle_sets(texts)), percent)
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(clusters, "id")
-    links = links_within(texts, "component", "id", similar)
+    texts = marked(docs.select(F.col("doc_id").alias("id"), "text"), clusters).mapInArrow(packed_texts, "id long, text binary")
+    links = links_within(clusters, "component", "id", similar, details=texts)
     smallest = connected_components(links)
     # Documents with equal sets share their smallest doc_id; from there the links lead on.
     own = rows.filter("doc_id is not null and set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"))

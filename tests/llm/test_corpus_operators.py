@@ -13,6 +13,8 @@ from beatwise.llm import (
     fingerprints, license_scan, main_text, mixing, near_duplicates, packing, quality_rules, repeated_paragraphs, repeated_passages, url_rules,
 )
 from beatwise.llm.text_arrays import packed
+from beatwise.operators import components
+from beatwise.sources.tables import stored
 
 FIELDS = "doc_id long, text string, lang string, source string, n_chars long, id string, row long, key string"
 
@@ -348,3 +350,17 @@ def test_stages_keep_columns_of_any_name(spark):
         kept = stage(spark, docs, "")
         assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} <= set(rows) and kept.count() >= 35
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= 40
+
+
+def test_few_texts_travel_to_their_candidates(spark):
+    rows, ids = spark.range(-3000, 20_000).withColumn("text", F.lit("a")), spark.range(-3000, 20_000, 7)
+    found = near_duplicates.marked(rows, ids)
+    assert ids.join(found, "id", "left_anti").isEmpty() and found.count() < ids.count() + 50
+
+
+def test_stars_need_no_rounds(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(components, "stored", lambda df, name: tables.append(name) or stored(df, name))
+    links = spark.createDataFrame([(1, i) for i in range(2, 9)] + [(10, 11), (12, 12)], "src long, dst long")
+    found = {r.id: r.component for r in components.connected_components(links).collect()}
+    assert found == {i: 1 for i in range(1, 9)} | {10: 10, 11: 10, 12: 12} and len(tables) == 1
