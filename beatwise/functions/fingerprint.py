Shuffle fingerprints instead of whole rows (explain_revised_figures)

Symptom: explain_revised_figures shuffled many times the size of its input, and more than fits on a modest disk.
Evidence: whole incident rows, context text included, went through three shuffles for both states of the table, only so that rows without a crime id could be told apart at the end; on 0.10 GB the run was stopped at 0.73 GB of disk with 729 MB written.
Fix: rows without an id get their fingerprint before the first shuffle, and incidents, messages and the two states meet by 16-byte fingerprints; messages are grouped by the value they are joined on, which saves them a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 936 -> 928 s, shuffle 11.64 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 338 -> 445 MB; at 6 GB of input CPU 4148 -> 3877 s, shuffle 69.83 -> 38.37 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 10.72 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 352 -> 445 MB; with hot keys, at 1 GB of input CPU 966 -> 897 s, shuffle 11.60 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 338 -> 445 MB.

@@ -16,9 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def row_fingerprint(columns: Sequence[str]) -> Column:
+def row_fingerprint(columns: Sequence[str | Column]) -> Column:
     parts = []
     for c in columns:
-        parts += [F.col(c), F.isnull(F.col(c))]
+        value = F.col(c) if isinstance(c, str) else c
+        parts += [value, F.isnull(value)]
     return F.struct(F.xxhash64(F.lit("beatwise-a"), *parts).alias("h1"),
                     F.xxhash64(F.lit("beatwise-b"), *parts).alias("h2"))

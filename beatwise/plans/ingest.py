@@ -83,17 +83,19 @@ def keep_latest(valid: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_previous").isNull()).drop("_previous")
 
 
+def typed_columns() -> list[Column]:
+    """The columns of a landed row with coordinates as numbers (null where the text was empty)."""
+    return [coordinate_value(F.col(c)).alias(c) if c in ("latitude", "longitude") else F.col(c) for c in schemas.INCIDENT_COLUMNS]
+
+
 def typed(df: DataFrame, *more: str) -> DataFrame:
     """Coordinates as numbers (null where the text was empty); other columns, and those named in ``more``, as landed."""
-    return df.select(*[
-        coordinate_value(F.col(c)).alias(c) if c in ("latitude", "longitude") else F.col(c)
-        for c in (*schemas.INCIDENT_COLUMNS, *more)
-    ])
+    return df.select(*typed_columns(), *more)
 
 
-def kept_from_raw(raw: DataFrame) -> DataFrame:
-    """The rows the ingest keeps, typed, from landed rows."""
-    return typed(keep_latest(valid_rows(raw)))
+def kept_from_raw(raw: DataFrame, *more: str) -> DataFrame:
+    """The rows the ingest keeps, typed, from landed rows; further columns named in ``more`` stay with their rows."""
+    return typed(keep_latest(valid_rows(raw)), *more)
 
 
 def load_kept_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +21,6 @@ from beatwise.sources import schemas
 from beatwise.sources.tables import new_location, read_outcome_updates, stored, write_parquet
 
 
-FINGERPRINT = "struct<h1: bigint, h2: bigint>"
 # What an applied message adds to an incident.
 UPDATE_COLUMNS = [T.StructField("outcome_date", T.DateType()), T.StructField("outcome_recorded_at", T.TimestampNTZType())]
 
@@ -72,26 +72,37 @@ def latest_per_crime(messages: DataFrame) -> DataFrame:
     return latest.select("crime_id", "_m.update_id", "_m.outcome_status", "_m.outcome_date", "_m.recorded_at")
 
 
-def apply_updates(kept: DataFrame, messages: DataFrame) -> DataFrame:
+def keyless_row(columns: Sequence[str | Column]) -> Column:
+    """A fingerprint of the whole row for incidents with an empty or null crime_id, null for others."""
+    return F.when(F.coalesce(F.col("crime_id"), F.lit("")) == "", row_fingerprint(columns))
+
+
+def crime_or_row(row: Column) -> Column:
+    """By what incidents are matched: ``row`` (see :func:`keyless_row`), or else a fingerprint of the crime id."""
+    return F.coalesce(row, row_fingerprint(["crime_id"]))
+
+
+def apply_updates(kept: DataFrame, messages: DataFrame, match: str | None = None) -> DataFrame:
     """Bring kept incident outcomes up to date from each crime's latest message.
 
     Rows with an empty or null crime_id match no message. They join on a
     fingerprint of the row instead, so they spread evenly and none is lost.
+    ``match`` names a column of ``kept`` that holds :func:`crime_or_row` already; the result keeps it.
     """
-    latest = latest_per_crime(messages.filter(F.col("crime_id") != "")).select(
-        F.struct(F.col("crime_id").alias("id"), F.lit(None).cast(FINGERPRINT).alias("row")).alias("_match"),
+    # Grouped by the fingerprint that they join on, messages are shuffled by crime once.
+    latest = latest_per_crime(messages.filter(F.col("crime_id") != "").withColumn("crime_id", row_fingerprint(["crime_id"]))).select(
+        F.col("crime_id").alias("_crime"),
         F.col("outcome_status").alias("_status"), F.col("outcome_date").alias("_date"), F.col("recorded_at").alias("_recorded_at"))
-    keyless = F.coalesce(F.col("crime_id"), F.lit("")) == ""
-    own = F.struct(F.when(~keyless, F.col("crime_id")).alias("id"),
-                   F.when(keyless, row_fingerprint(kept.columns)).alias("row"))
-    joined = kept.withColumn("_own", own).join(latest, F.col("_own") == F.col("_match"), "left")
+    matched = kept if match else kept.withColumn("_match", crime_or_row(keyless_row(kept.columns)))
+    joined = matched.join(latest, F.col(match or "_match") == F.col("_crime"), "left")
     newer = F.coalesce(F.col("_recorded_at") > F.col("loaded_at"), F.lit(False))
     return joined.select(
         *[F.col(c) for c in schemas.INCIDENT_COLUMNS if c != "outcome_status"],
         F.when(newer, F.col("_status")).otherwise(F.col("outcome_status")).alias("outcome_status"),
         F.when(newer, parse_day_month_year(F.col("_date"))).alias("outcome_date"),
         F.when(newer, F.col("_recorded_at")).alias("outcome_recorded_at"),
-    ).select(*schemas.INCIDENT_COLUMNS, "outcome_date", "outcome_recorded_at")
+        *([match] if match else []),
+    ).select(*schemas.INCIDENT_COLUMNS, "outcome_date", "outcome_recorded_at", *([match] if match else []))
 
 
 def unmatched_messages(kept: DataFrame, messages: DataFrame) -> DataFrame:

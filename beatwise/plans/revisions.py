@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.dates import month_index
 from beatwise.functions.fingerprint import row_fingerprint
-from beatwise.plans.ingest import INGEST_INCIDENTS_SQL, KEPT_INCIDENTS_CTE, KEY, kept_from_raw, load_kept_incidents, run_ingest
+from beatwise.plans.ingest import INGEST_INCIDENTS_SQL, KEPT_INCIDENTS_CTE, KEY, kept_from_raw, load_kept_incidents, run_ingest, typed_columns
 from beatwise.plans.maintenance import MERGE_CUTOFF
 from beatwise.plans.marts import default_unsolved
 from beatwise.plans.monthly import finished, step
-from beatwise.plans.outcomes import APPLY_OUTCOME_UPDATES_SQL, apply_updates
+from beatwise.plans.outcomes import APPLY_OUTCOME_UPDATES_SQL, apply_updates, crime_or_row, keyless_row
 from beatwise.plans.quality import distinct_messages
 from beatwise.session import checkpoint_dir
 from beatwise.sources import schemas
@@ -45,18 +45,31 @@ def expected_totals(kept: DataFrame) -> DataFrame:
                            (F.col("reported") * F.aggregate(ahead, F.lit(1.0), lambda product, f: product * f["factor"])).alias("expected"))
 
 
-def revised_figures(before: DataFrame, after: DataFrame) -> DataFrame:
+def known_outcomes(landed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The incident table that landed rows and messages give, with ``_match`` for :func:`revised_figures`.
+
+    Rows without an id get their fingerprint before they are first shuffled,
+    so that no later step needs the columns that only tell such rows apart.
+    """
+    kept = kept_from_raw(landed.withColumn("_row", keyless_row(typed_columns())), "_row")
+    return apply_updates(kept.withColumn("_match", crime_or_row(F.col("_row"))), messages, "_match")
+
+
+def revised_figures(before: DataFrame, after: DataFrame, match: str | None = None) -> DataFrame:
     """Why the unsolved count of each city, category and month differs between two states of the incident table.
 
     Rows of both states meet by their key, rows without an id by all their
-    values, in one shuffle. Every row of the earlier state must have a partner
-    in the later one, as when rows were only added or replaced.
+    values, in one shuffle of fingerprints. Every row of the earlier state must
+    have a partner in the later one, as when rows were only added or replaced.
+    ``match`` names a column that holds :func:`beatwise.plans.outcomes.crime_or_row`
+    in both states already.
     """
-    keyless = F.coalesce(F.col("crime_id"), F.lit("")) == ""
+    own = F.col(match) if match else crime_or_row(keyless_row(schemas.INCIDENT_COLUMNS))
+    partner = row_fingerprint([own, "fetch_month", "city"])
     state = F.struct("category", "month", default_unsolved().alias("unsolved"))
-    rows = [df.select(*KEY, F.when(keyless, row_fingerprint(schemas.INCIDENT_COLUMNS)).alias("_row"), state.alias("_state"), F.lit(later).alias("_later"))
+    rows = [df.select("city", partner.alias("_partner"), state.alias("_state"), F.lit(later).alias("_later"))
             for df, later in ((before, False), (after, True))]
-    partners = rows[0].unionByName(rows[1]).groupBy(*KEY, "_row").agg(
+    partners = rows[0].unionByName(rows[1]).groupBy("city", "_partner").agg(
         F.max(F.when(~F.col("_later"), F.col("_state"))).alias("b"), F.max(F.when(F.col("_later"), F.col("_state"))).alias("a"))
     was, now = F.coalesce("b.unsolved", F.lit(False)), F.coalesce("a.unsolved", F.lit(False))
     new = F.col("b").isNull()
@@ -132,8 +145,8 @@ def explain_revised_figures(spark: SparkSession, data_dir: str, cutoff: datetime
     """Why unsolved counts changed between what was known at the cut-off and what is known now."""
     raw, messages = read_incidents(spark, data_dir), distinct_messages(read_outcome_updates(spark, data_dir))
     until = F.lit(cutoff).cast("timestamp_ntz")
-    before = apply_updates(kept_from_raw(raw.filter(F.col("loaded_at") < until)), messages.filter(F.col("recorded_at") < until))
-    return revised_figures(before, apply_updates(kept_from_raw(raw), messages))
+    before = known_outcomes(raw.filter(F.col("loaded_at") < until), messages.filter(F.col("recorded_at") < until))
+    return revised_figures(before, known_outcomes(raw, messages), "_match")
 
 
 def withdraw_faulty_fetch(spark: SparkSession, data_dir: str, city: str = "Aldmere", start: datetime.datetime = datetime.datetime(2024, 9, 1),

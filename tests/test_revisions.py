@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import re
 from urllib.parse import urlparse
 
 import pytest
@@ -78,6 +79,33 @@ def test_revised_figures_by_hand(spark):
     assert found == {"theft": (2, 1, 1, 1, 0, 1, 2), "drugs": (0, 0, 0, 0, 1, 0, 1), None: (1, 0, 0, 0, 0, 0, 1)}
 
 
+def test_revised_figures_of_odd_rows(spark, scratch):
+    day = datetime.datetime
+    row = lambda i, **more: dict.fromkeys(schemas.INCIDENT_COLUMNS) | {"crime_id": i, "fetch_month": "2024-05", "city": "x", "month": "2024-05", "category": "theft", "loaded_at": day(2024, 6, 1)} | more
+    landed = [
+        # Without an id: a copy, the same place written differently, and rows that differ in one column only.
+        row("", latitude="1.5"), row("", latitude="1.5"), row("", latitude="1.50"), row("", latitude="1.6"), row(None, latitude="1.5"), row("", context="late", loaded_at=day(2024, 12, 1)),
+        # One id in two cities and two fetches; the second fetch came late and moved it.
+        row("a"), row("a", city="y"), row("a", fetch_month="2024-06", category="drugs", loaded_at=day(2024, 12, 1)),
+        row("b"), row("b", category=None, loaded_at=day(2024, 12, 1)), row("c", loaded_at=None)]
+    message = lambda n, i, status, at: dict.fromkeys(schemas.OUTCOME_UPDATES.names) | {"update_id": n, "crime_id": i, "outcome_status": status, "recorded_at": at}
+    messages = [message(1, "a", "Charged", day(2024, 11, 5)), message(1, "a", "Charged", day(2024, 11, 5)), message(2, "", "Charged", day(2025, 1, 1)), message(3, None, "Charged", day(2025, 1, 1))]
+    spark.createDataFrame(landed, schemas.RAW_INCIDENTS).write.parquet(os.path.join(scratch, "incidents.parquet"))
+    spark.createDataFrame(messages, schemas.OUTCOME_UPDATES).write.parquet(os.path.join(scratch, "outcome_updates.parquet"))
+    found = {(r.city, r.category): tuple(r)[3:] for r in revisions.explain_revised_figures(spark, scratch).collect()}
+    assert found == {("x", "theft"): (5, 2, 1, 0, 0, 1, 5), ("y", "theft"): (1, 0, 1, 0, 0, 0, 0), ("x", "drugs"): (0, 1, 0, 0, 0, 0, 1), ("x", None): (0, 0, 0, 0, 1, 0, 1)}
+
+
+def test_revised_figures_shuffle_no_whole_rows(spark, sf0001):
+    def shuffled(node):
+        children = node.children()
+        below = [shuffled(children.apply(i)) for i in range(children.size())]
+        return set().union(*below, re.findall(r"[a-z_]+(?=#)", node.output().mkString(" ")) if node.nodeName() == "Exchange" else [])
+
+    columns = shuffled(revisions.explain_revised_figures(spark, sf0001)._jdf.queryExecution().executedPlan().initialPlan())
+    assert "crime_id" in columns and not columns & {"context", "street_name", "location_type", "latitude", "longitude"}
+
+
 class Stopped(Exception):
     pass
 
