@@ -64,12 +64,12 @@ def monthly_update(spark: SparkSession, table: DataFrame, fetch: DataFrame, mess
         conditions, stopping = read_row_rules(spark, rules)
         if stopping:
             enforce(constraint_report(fetch, {name: conditions[name] for name in stopping}), stopping)
-    messages = distinct_messages(messages)
     read = lambda name: spark.read.parquet(paths[name])
     paths = {"quarantine": step(spark, run, "quarantine", lambda to: write_parquet(quarantined_rows(fetch), to))}
     merged = maintenance.merge_landed(table, fetch) if landed else maintenance.merge_batch(table, kept_from_raw(fetch))
     paths["merged"] = step(spark, run, "merged", lambda to: write_parquet(merged, to))
-    paths["unmatched"] = step(spark, run, "unmatched", lambda to: write_parquet(unmatched_messages(read("merged"), messages), to))
+    # Copies of a message have the same update_id and crime, and the latest of equal messages is the same one: only those reported need be told apart.
+    paths["unmatched"] = step(spark, run, "unmatched", lambda to: write_parquet(distinct_messages(unmatched_messages(read("merged"), messages)), to))
     paths["updated"] = step(spark, run, "updated", lambda to: write_parquet(apply_updates(read("merged"), messages), to))
     old = F.coalesce(F.col("month") < before_month, F.lit(False))
     paths["archive"] = step(spark, run, "archive", lambda to: write_parquet(read("updated").filter(old), to))

@@ -107,8 +107,8 @@ def apply_updates(kept: DataFrame, messages: DataFrame, match: str | None = None
 
 def unmatched_messages(kept: DataFrame, messages: DataFrame) -> DataFrame:
     """Messages whose crime_id matches no kept incident; they change nothing and are reported."""
-    # Fingerprints are a quarter as long as the ids.
-    ids = kept.filter(F.col("crime_id") != "").select(row_fingerprint(["crime_id"]).alias("_id")).distinct()
+    # Fingerprints are a quarter as long as the ids. A crime has at most a row for each fetch and city, so searching for repeated ones would save nothing.
+    ids = kept.filter(F.col("crime_id") != "").select(row_fingerprint(["crime_id"]).alias("_id"))
     return messages.withColumn("_id", row_fingerprint(["crime_id"])).join(ids, "_id", "left_anti").select(*messages.columns)
 
 

@@ -68,6 +68,24 @@ def test_stopped_after_every_step(spark, sf0001, scratch, monkeypatch):
     assert other.table("city_category_month").agg(F.sum("crime_count")).first()[0] == spark.read.parquet(os.path.join(run, "live")).count()
 
 
+def test_copied_messages_count_once(spark, sf0001, scratch, monkeypatch):
+    raw, messages = read_incidents(spark, sf0001), read_outcome_updates(spark, sf0001)
+    fresh, distinct, given = F.coalesce(F.col("loaded_at") >= F.lit(maintenance.MERGE_CUTOFF).cast("timestamp_ntz"), F.lit(False)), monthly.distinct_messages, []
+    monkeypatch.setattr(monthly, "distinct_messages", lambda rows: distinct(given.append(rows) or rows))
+    # Made up for the test: one message about an unknown crime, and one without an id.
+    one = messages.limit(1)
+    messages = messages.unionAll(one.withColumns({"update_id": F.lit(-1).cast("long"), "crime_id": F.lit("unknown")})).unionAll(one.withColumns({"update_id": F.lit(-2).cast("long"), "crime_id": F.lit(None).cast("string")}))
+    once, twice = (monthly.monthly_update(spark, raw.filter(~fresh), raw.filter(fresh), feed, os.path.join(scratch, name), landed=True)
+                   for name, feed in (("once", distinct(messages)), ("twice", messages.unionAll(messages))))
+    for name in ("unmatched", "updated"):
+        one, other = (spark.read.parquet(paths[name]) for paths in (once, twice))
+        assert one.count() == other.count() and one.exceptAll(other).isEmpty()
+    reported = spark.read.parquet(twice["unmatched"])
+    assert {-1, -2} <= {r.update_id for r in reported.collect()} and reported.count() == distinct(reported).count()
+    # Only the few messages to be reported go through the search for copies, not the whole feed.
+    assert [rows.count() for rows in given][-1] < messages.count()
+
+
 def test_broken_rule_stops_before_any_change(spark, sf0001, scratch):
     rules, run = os.path.join(scratch, "rules.json"), os.path.join(scratch, "run")
     with open(rules, "w") as file:
