@@ -113,12 +113,16 @@ def unmatched_messages(kept: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def run_apply_outcome_updates(spark: SparkSession, data_dir: str, output_root: str) -> dict[str, str]:
-    """Write the updated incident table and the unmatched messages to fresh folders."""
+    """Write the updated incident table and the unmatched messages to fresh folders.
+
+    Copies of a message can't change which one is a crime's latest, so they are
+    dropped among the unmatched ones only.
+    """
     kept = stored(load_kept_incidents(spark, data_dir), "incidents")
-    messages = distinct_messages(read_outcome_updates(spark, data_dir))
+    messages = read_outcome_updates(spark, data_dir)
     table = write_parquet(apply_updates(kept, messages), new_location(output_root, "incidents-updated"),
                           partition_by=["month"])
-    unmatched = write_parquet(unmatched_messages(kept, messages), new_location(output_root, "unmatched-messages"))
+    unmatched = write_parquet(distinct_messages(unmatched_messages(kept, messages)), new_location(output_root, "unmatched-messages"))
     return {"table": table, "unmatched": unmatched}
 
 

@@ -52,3 +52,27 @@ def test_apply_updates_is_idempotent(spark, sf001):
     assert once.count() == kept.count()
     assert again.drop("outcome_date", "outcome_recorded_at").exceptAll(
         once.drop("outcome_date", "outcome_recorded_at")).count() == 0
+
+
+def test_copied_messages_are_reported_once(spark, sf0001, scratch, monkeypatch):
+    from beatwise.plans.ingest import load_kept_incidents
+    from beatwise.plans.quality import distinct_messages
+    from beatwise.sources.tables import read_outcome_updates
+    feed = read_outcome_updates(spark, sf0001)
+    # Made up for the test: messages about an unknown crime and about none, and every message twice.
+    other = feed.limit(1)
+    feed = feed.unionAll(other.withColumns({"update_id": F.lit(-1).cast("long"), "crime_id": F.lit("unknown")})).unionAll(
+        other.withColumns({"update_id": F.lit(-2).cast("long"), "crime_id": F.lit(None).cast("string")}))
+    monkeypatch.setattr(outcomes, "read_outcome_updates", lambda *_: feed.unionAll(feed))
+    given = []
+    monkeypatch.setattr(outcomes, "distinct_messages", lambda rows: distinct_messages(given.append(rows) or rows))
+    paths = outcomes.run_apply_outcome_updates(spark, sf0001, scratch)
+    # Only the few messages to be reported go through the search for copies, not the whole feed.
+    assert [rows.count() < feed.count() for rows in given] == [True]
+    kept, messages = load_kept_incidents(spark, sf0001), distinct_messages(feed)
+    expected = outcomes.apply_updates(kept, messages)
+    found = spark.read.schema(expected.schema).parquet(paths["table"]).select(*expected.columns)
+    assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
+    reported, unmatched = spark.read.parquet(paths["unmatched"]), outcomes.unmatched_messages(kept, messages)
+    assert reported.count() == unmatched.count() and reported.exceptAll(unmatched).isEmpty()
+    assert {-1, -2} <= {r.update_id for r in reported.collect()}
